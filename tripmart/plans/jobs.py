@@ -56,18 +56,17 @@ def land_all_months(records: DataFrame, root: str) -> DataFrame:
     )
 
 
-def build_marts(spark: SparkSession, landing_root: str, marts_root: str) -> DataFrame:
-    """Rebuild every model from all landed months, test, publish on success.
-
-    Staging and observations stay lazy views; the four marts are written to
-    a new run folder and read back, the 39 tests run over them, and the run
-    is published only if every test passes. A failed build leaves the
-    previously published marts in place.
+def write_marts(
+    spark: SparkSession, landed: DataFrame, marts_root: str, run_id: str
+) -> dict[str, DataFrame]:
+    """Build all models from landed rows; write the four marts of one run.
+
+    Staging and observations stay lazy; each mart is written once and read
+    back, so later marts and the tests scan stored files instead of
+    recomputing their inputs.
     """
-    landed = landing.read_landing(spark, landing_root)
     stg = models.stg_trips(landed)
     obs = models.int_station_observations(stg)
-    run_id = publish.new_run_id()
     fct = publish.write_mart(models.fct_trips(stg), marts_root, run_id, "fct_trips")
     dim_s = publish.write_mart(models.dim_station(obs), marts_root, run_id, "dim_station")
     dim_rows = dim_s.count()
@@ -75,7 +74,41 @@ def build_marts(spark: SparkSession, landing_root: str, marts_root: str) -> Data
     agg = publish.write_mart(
         models.agg_daily_station(fct, dim_s, dim_rows), marts_root, run_id, "agg_daily_station"
     )
-    results = quality.run_checks(landed, stg, obs, fct, dim_s, dim_d, agg).collect()
+    return {
+        "landed": landed,
+        "stg_trips": stg,
+        "int_station_observations": obs,
+        "fct_trips": fct,
+        "dim_station": dim_s,
+        "dim_date": dim_d,
+        "agg_daily_station": agg,
+    }
+
+
+def check_marts(built: dict[str, DataFrame]) -> DataFrame:
+    """The 39 tests over the landed rows and a built set of models."""
+    return quality.run_checks(
+        built["landed"],
+        built["stg_trips"],
+        built["int_station_observations"],
+        built["fct_trips"],
+        built["dim_station"],
+        built["dim_date"],
+        built["agg_daily_station"],
+    )
+
+
+def build_marts(spark: SparkSession, landing_root: str, marts_root: str) -> DataFrame:
+    """Rebuild every model from all landed months, test, publish on success.
+
+    Staging and observations stay lazy views; the four marts are written to
+    a new run folder and read back, the 39 tests run over them, and the run
+    is published only if every test passes. A failed build leaves the
+    previously published marts in place.
+    """
+    landed = landing.read_landing(spark, landing_root)
+    run_id = publish.new_run_id()
+    results = check_marts(write_marts(spark, landed, marts_root, run_id)).collect()
     if all(r["passed"] for r in results):
         publish.publish_run(spark, marts_root, run_id)
     return spark.createDataFrame(

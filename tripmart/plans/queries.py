@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.functions import arith, text, timefns
 from tripmart.operators import aggregates, cleaning, joins, landing_ops, sets, windows
-from tripmart.plans import jobs, models, quality
+from tripmart.plans import analytics, jobs, models, quality
 from tripmart.session import new_work_dir
 from tripmart.sources import landing, publish, tables
 
@@ -416,18 +416,14 @@ def check_station_name_collisions(spark: SparkSession, source_dir: str) -> DataF
 
 
 def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 39 tests over landed rows and the six models, computed lazily."""
-    landed = _landed(spark, source_dir)
-    m = models.build_models(landed)
-    return quality.run_checks(
-        landed,
-        m["stg_trips"],
-        m["int_station_observations"],
-        m["fct_trips"],
-        m["dim_station"],
-        m["dim_date"],
-        m["agg_daily_station"],
-    )
+    """The 39 tests over landed rows and the six models built from them.
+
+    The marts are written to a fresh run folder (not published) so that
+    the tests scan stored tables rather than recompute them.
+    """
+    marts_root = new_work_dir(spark, "checks")
+    built = jobs.write_marts(spark, _landed(spark, source_dir), marts_root, publish.new_run_id())
+    return jobs.check_marts(built)
 
 
 # Jobs -----------------------------------------------------------------------
@@ -466,3 +462,33 @@ def incremental_fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     for month in INCREMENTAL_MONTHS:
         out = jobs.update_fact_months(landed, fact_root, [month])
     return out
+
+
+# Reports --------------------------------------------------------------------
+
+
+def defect_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.defect_rate_by_month(_stg(spark, source_dir))
+
+
+def source_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.source_quality_profile(_records(spark, source_dir))
+
+
+def station_month_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    fct = _fct(spark, source_dir)
+    agg = models.agg_daily_station(fct, _dim_station(spark, source_dir))
+    return analytics.station_month_flow(agg, models.dim_date(fct))
+
+
+def station_monthly_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.station_monthly_snapshot(_stg(spark, source_dir))
+
+
+def station_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station versions from monthly snapshots (rename or a move over 100 m)."""
+    return analytics.station_history(analytics.station_monthly_snapshot(_stg(spark, source_dir)))
+
+
+def hourly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hourly_demand(_fct(spark, source_dir))
