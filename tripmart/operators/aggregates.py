@@ -200,14 +200,11 @@ def daily_arrivals(fct: DataFrame) -> DataFrame:
     )
 
 
-def daily_station_flows(fct: DataFrame) -> DataFrame:
-    """Departures, arrivals and the departure mix per station and date.
+def station_day_events(fct: DataFrame) -> DataFrame:
+    """Each trip as a departure row and an arrival row keyed by station-day.
 
-    Each trip is stacked into a departure row and an arrival row, and both
-    are summed in a single aggregation: one shuffle instead of two
-    aggregations and a full outer join. Counts are already zero-filled; the
-    mean of valid minutes is rounded exactly and is null when no departure
-    of the day is valid.
+    Arrivals carry the trip's start date. Departure rows carry the rider and
+    bike mix and, for valid trips, the minutes in whole hundredths.
     """
     valid = F.coalesce(F.col("is_valid_duration"), F.lit(False))
     one, zero = F.lit(1), F.lit(0)
@@ -233,29 +230,49 @@ def daily_station_flows(fct: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("h"),
         zero.alias("k"),
     )
-    ends = fct.select(F.inline(F.array(dep, arr)))
-    summed = ends.groupBy("station_key", "trip_date").agg(
+    return fct.select(F.inline(F.array(dep, arr)))
+
+
+def sum_station_day_events(events: DataFrame) -> DataFrame:
+    """Running sums per station-day; decomposable, so combined map-side."""
+    return events.groupBy("station_key", "trip_date").agg(
         F.sum("s").cast("bigint").alias("trips_started"),
         F.sum("e").cast("bigint").alias("trips_ended"),
-        F.sum("h").alias("_h"),
-        F.sum("k").alias("_k"),
+        F.sum("h").cast("bigint").alias("valid_hundredths"),
+        F.sum("k").cast("bigint").alias("valid_trips"),
         F.sum("m").cast("bigint").alias("member_trips"),
         F.sum("c").cast("bigint").alias("casual_trips"),
         F.sum("el").cast("bigint").alias("electric_trips"),
     )
-    return summed.select(
+
+
+def finish_station_days(sums: DataFrame) -> DataFrame:
+    """Net flow and the exactly rounded mean of valid minutes from the sums."""
+    return sums.select(
         "station_key",
         "trip_date",
         "trips_started",
         "trips_ended",
         (F.col("trips_ended") - F.col("trips_started")).alias("net_flow"),
-        arith.rounded_mean("_h", "_k").alias("avg_duration_minutes"),
+        arith.rounded_mean("valid_hundredths", "valid_trips").alias("avg_duration_minutes"),
         "member_trips",
         "casual_trips",
         "electric_trips",
     )
 
 
+def daily_station_flows(fct: DataFrame) -> DataFrame:
+    """Departures, arrivals and the departure mix per station and date.
+
+    Each trip is stacked into a departure row and an arrival row, and both
+    are summed in a single aggregation: one shuffle instead of two
+    aggregations and a full outer join. Counts are already zero-filled; the
+    mean of valid minutes is rounded exactly and is null when no departure
+    of the day is valid.
+    """
+    return finish_station_days(sum_station_day_events(station_day_events(fct)))
+
+
 def date_bounds(df: DataFrame, col: str = "trip_date") -> DataFrame:
     """Smallest and largest non-null date; both null when there is none."""
     return df.agg(F.min(col).alias("min_date"), F.max(col).alias("max_date"))

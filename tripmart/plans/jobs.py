@@ -16,7 +16,7 @@ from tripmart import schemas
 from tripmart.functions.timefns import in_month, parse_month
 from tripmart.operators import landing_ops
 from tripmart.plans import models, quality
-from tripmart.sources import landing, publish
+from tripmart.sources import csv_lines, landing, publish
 
 AUDIT_SCHEMA = "month string, rows_read bigint, rows_landed bigint, rows_outside_month bigint"
 
@@ -259,3 +259,31 @@ def read_fact(spark: SparkSession, fact_root: str) -> DataFrame:
     except Exception:
         return spark.createDataFrame([], FACT_SCHEMA)
     return df.select(*FACT_SCHEMA.fieldNames())
+
+
+def land_month_from_csv(lines: DataFrame, root: str, month: str) -> DataFrame:
+    """Land one month from the lines of its zip archive.
+
+    The whole month is rejected, and nothing is written, when the archive
+    has no CSV member or any data line is malformed. Otherwise the parsed
+    rows are trimmed to the month, tagged and written as its partition.
+    Returns (month, status, rows_read, rows_landed).
+    """
+    m = parse_month(month)
+    spark = lines.sparkSession
+    schema = "month string, status string, rows_read bigint, rows_landed bigint"
+    try:
+        rows = csv_lines.read_csv_pinned(lines, m)
+    except csv_lines.MonthRejected as rejected:
+        return spark.createDataFrame([(m, rejected.reason, None, None)], schema)
+    seen = Observation(f"land_csv_{m}")
+    rows = rows.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(in_month("started_at", m)).alias("rows_landed"),
+    )
+    landing.write_month(landing_ops.tag_partition(landing_ops.trim_to_month(rows, m), m), root, m)
+    got = seen.get
+    return spark.createDataFrame(
+        [(m, "landed", int(got.get("rows_read", 0) or 0), int(got.get("rows_landed", 0) or 0))], schema
+    )

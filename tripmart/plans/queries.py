@@ -19,7 +19,8 @@ from tripmart.functions import arith, text, timefns
 from tripmart.operators import aggregates, cleaning, joins, landing_ops, sets, windows
 from tripmart.plans import analytics, jobs, models, quality
 from tripmart.session import new_work_dir
-from tripmart.sources import landing, publish, tables
+from tripmart.streaming import trip_streams
+from tripmart.sources import csv_lines, landing, publish, tables
 
 
 def _records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -492,3 +493,71 @@ def station_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.hourly_demand(_fct(spark, source_dir))
+
+
+# CSV archives ---------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.read_csv_lines(spark, source_dir)
+
+
+def read_zip_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data lines of the CSV members of archive 202404, unparsed."""
+    try:
+        return csv_lines.read_zip_csv(_lines(spark, source_dir), "202404")
+    except csv_lines.MonthRejected:
+        return spark.createDataFrame([], "member string, line_no bigint, line string")
+
+
+def read_csv_pinned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of the CSV members of archive 202403."""
+    try:
+        return csv_lines.read_csv_pinned(_lines(spark, source_dir), "202403")
+    except csv_lines.MonthRejected:
+        return spark.createDataFrame([], schemas.TRIP)
+
+
+def land_month_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land month 202402 from its archive lines and read the partition back."""
+    root = new_work_dir(spark, "landing")
+    status = jobs.land_month_from_csv(_lines(spark, source_dir), root, "202402").collect()[0]
+    if status["status"] != "landed":
+        return spark.createDataFrame([], schemas.LANDED)
+    return landing.read_landing(spark, root, "202402")
+
+
+def csv_archive_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_lines.archive_audit(_lines(spark, source_dir))
+
+
+def validate_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_lines.malformed_lines(_lines(spark, source_dir))
+
+
+# Streams --------------------------------------------------------------------
+
+
+def stream_land_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the trip file rows into month partitions, then read them back."""
+    work = new_work_dir(spark, "stream-landing")
+    stream = trip_streams.read_trip_stream(spark, source_dir)
+    query = trip_streams.land_stream(stream, f"{work}/landing", f"{work}/checkpoint")
+    query.awaitTermination()
+    return trip_streams.read_streamed_landing(spark, f"{work}/landing")
+
+
+def stream_agg_daily_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream trips into running station-day sums; label from landed rows."""
+    work = new_work_dir(spark, "stream-flows")
+    flows_q = trip_streams.daily_flow_stream(
+        trip_streams.read_trip_stream(spark, source_dir), f"{work}/changes", f"{work}/flows-checkpoint"
+    )
+    land_q = trip_streams.land_stream(
+        trip_streams.read_trip_stream(spark, source_dir), f"{work}/landing", f"{work}/landing-checkpoint"
+    )
+    flows_q.awaitTermination()
+    land_q.awaitTermination()
+    flows = trip_streams.current_flows(spark, f"{work}/changes")
+    landed = trip_streams.read_streamed_landing(spark, f"{work}/landing")
+    return trip_streams.daily_station_table(flows, landed)

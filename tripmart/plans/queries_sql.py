@@ -645,3 +645,7 @@ SELECT day_name, start_hour, rider_type, count(*) AS trips,
        count(*) FILTER (WHERE is_valid_duration) AS valid_trips,
        count(*) FILTER (WHERE is_round_trip) AS round_trips
 FROM fct WHERE started_at IS NOT NULL GROUP BY 1, 2, 3"""
+
+# Streams end in the same tables as their batch counterparts.
+STREAM_LAND_TRIPS_SQL = LANDED_ROWS_SQL
+STREAM_AGG_DAILY_STATION_SQL = AGG_DAILY_STATION_SQL
