@@ -11,9 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode space separators (general category Zs) at either end of a value.
+# The Unicode space separators (general category Zs), in code point order:
+# U+0020, U+00A0, U+1680, U+2000 to U+200A, U+202F, U+205F and U+3000.
 # Tabs and other control characters are not in that class and are kept.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+SPACE_SEPARATORS = (
+    "\u0020\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u202f\u205f\u3000"
+)
 
 SENTINEL_KEY = "UNKNOWN"
 
@@ -27,8 +32,11 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_spaces(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode space separators; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACES, "")
+    """Remove leading and trailing Unicode space separators; null stays null.
+
+    A character-set trim, which runs without a regular expression.
+    """
+    return F.trim(_col(c), F.lit(SPACE_SEPARATORS))
 
 
 def null_if_empty(c: str | Column) -> Column:

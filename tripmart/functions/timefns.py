@@ -66,8 +66,14 @@ def month_of(ts: str | Column) -> Column:
 
 
 def in_own_month(ts: str | Column, yyyymm: str | Column) -> Column:
-    """True when the time falls in the month named by a ``YYYYMM`` column."""
-    return F.coalesce(month_of(ts) == _col(yyyymm), F.lit(False))
+    """True when the time falls in the month named by a ``YYYYMM`` column.
+
+    Compares calendar year and month as one integer, so no text is built per
+    row; a null time or an unreadable month gives false.
+    """
+    t = _col(ts)
+    own = F.year(t) * 100 + F.month(t)
+    return F.coalesce(own == _col(yyyymm).try_cast("int"), F.lit(False))
 
 
 def whole_seconds(ts: str | Column) -> Column:

@@ -103,16 +103,39 @@ def exact_median(
     )
 
 
-def median_position(
-    obs: DataFrame, keys: Sequence[str] = ("station_id",), lat: str = "lat", lng: str = "lng"
-) -> DataFrame:
-    """Exact median latitude and longitude, each taken separately, per key.
+# Keys with at most this many distinct values are reduced with Spark's exact
+# percentile aggregate, whose state per key holds one entry per distinct
+# value. Keys above it are ranked across partitions instead.
+HOLISTIC_MAX_DISTINCT = 1_000_000
+
 
-    Both coordinates are ranked in one pass by stacking them under a tag.
-    ``observation_count`` counts the rows with a latitude; the input is
-    expected to hold complete observations only.
+def heavy_keys(
+    df: DataFrame, keys: Sequence[str], values: Sequence[str], max_distinct: int
+) -> tuple[DataFrame, int]:
+    """Keys having more than ``max_distinct / 2`` distinct values in a column.
+
+    Distinct values are estimated with a mergeable sketch (a few percent
+    error), so every key left out is far below ``max_distinct``. Returns the
+    keys and their number.
     """
-    keys = list(keys)
+    stats = df.groupBy(*keys).agg(
+        *[F.approx_count_distinct(v).alias(f"_d{i}") for i, v in enumerate(values)]
+    )
+    over = F.lit(False)
+    for i in range(len(values)):
+        over = over | (F.col(f"_d{i}") > max_distinct // 2)
+    heavy = stats.where(over).select(*keys)
+    return heavy, heavy.count()
+
+
+def _split_by_keys(df: DataFrame, heavy: DataFrame, n_heavy: int, keys: list[str]):
+    from tripmart.operators.joins import BROADCAST_MAX_ROWS
+
+    side = F.broadcast(heavy) if n_heavy <= BROADCAST_MAX_ROWS else heavy
+    return df.join(side, keys, "left_anti"), df.join(side, keys, "left_semi")
+
+
+def _ranked_position(obs: DataFrame, keys: list[str], lat: str, lng: str) -> DataFrame:
     stacked = obs.select(
         *keys,
         F.inline(
@@ -130,6 +153,38 @@ def median_position(
     )
 
 
+def median_position(
+    obs: DataFrame,
+    keys: Sequence[str] = ("station_id",),
+    lat: str = "lat",
+    lng: str = "lng",
+    max_distinct: int = HOLISTIC_MAX_DISTINCT,
+) -> DataFrame:
+    """Exact median latitude and longitude, each taken separately, per key.
+
+    The input is expected to hold complete observations;
+    ``observation_count`` counts its rows per key. Keys whose number of
+    distinct coordinates is bounded by ``max_distinct`` use the built-in
+    exact median in one aggregation; larger keys (a hub station, say) are
+    ranked across partitions by ``exact_median``, so no task ever holds an
+    unbounded set of values.
+    """
+    keys = list(keys)
+    heavy, n_heavy = heavy_keys(obs, keys, [lat, lng], max_distinct)
+
+    def holistic(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(
+            F.median(lat).alias("latitude"),
+            F.median(lng).alias("longitude"),
+            F.count(F.lit(1)).alias("observation_count"),
+        )
+
+    if n_heavy == 0:
+        return holistic(obs)
+    light, big = _split_by_keys(obs, heavy, n_heavy, keys)
+    return holistic(light).unionByName(_ranked_position(big, keys, lat, lng))
+
+
 def approx_median_position(
     obs: DataFrame,
     keys: Sequence[str] = ("station_id",),
