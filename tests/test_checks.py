@@ -150,3 +150,15 @@ def test_suite_counts_failures_per_test(spark):
         "unique:stg_trips:ride_id": 1,
         "unique:fct_trips:ride_id": 1,
     }
+
+
+def test_fused_suite_equals_one_query_per_test(spark, data_dir):
+    from tripmart.plans import queries as q
+
+    landed = q._landed(spark, f"{data_dir}/odd")
+    m = models.build_models(landed)
+    args = (landed, m["stg_trips"], m["int_station_observations"], m["fct_trips"],
+            m["dim_station"], m["dim_date"], m["agg_daily_station"])
+    fused = {r.test_name: r.failures for r in quality.run_checks(*args).collect()}
+    single = {r.test_name: r.failures for r in quality.run_checks_per_test(*args).collect()}
+    assert fused == single and len(fused) == 39 and any(fused.values())

@@ -32,12 +32,12 @@ def _expected(rows):
     return out
 
 
-@pytest.mark.parametrize("max_distinct", [aggregates.HOLISTIC_MAX_DISTINCT, 20, 2])
-def test_median_position_matches_numpy(spark, max_distinct):
+@pytest.mark.parametrize("max_rows", [aggregates.HOLISTIC_MAX_ROWS, 100, 1])
+def test_median_position_matches_numpy(spark, max_rows):
     rows = _data()
     df = spark.createDataFrame(rows, "station_id string, lat double, lng double").repartition(7)
     got = {r.station_id: (r.latitude, r.longitude, r.observation_count)
-           for r in aggregates.median_position(df, max_distinct=max_distinct).collect()}
+           for r in aggregates.median_position(df, max_rows=max_rows).collect()}
     want = _expected(rows)
     assert set(got) == set(want)
     for k, (lat, lng, n) in want.items():
@@ -62,7 +62,7 @@ def test_ranked_counts_cover_every_rank_once(spark):
 
 def test_heavy_keys_are_found(spark):
     df = spark.createDataFrame(_data(), "station_id string, lat double, lng double")
-    heavy, n = aggregates.heavy_keys(df, ["station_id"], ["lat", "lng"], 1000)
+    heavy, n = aggregates.heavy_keys(aggregates.key_counts(df, ["station_id"]), ["station_id"], 1000)
     assert n == 1 and heavy.collect()[0].station_id == "hub"
 
 

@@ -103,31 +103,27 @@ def exact_median(
     )
 
 
-# Keys with at most this many distinct values are reduced with Spark's exact
-# percentile aggregate, whose state per key holds one entry per distinct
-# value. Keys above it are ranked across partitions instead.
-HOLISTIC_MAX_DISTINCT = 1_000_000
+# Keys with at most this many rows are reduced with Spark's exact percentile
+# aggregate, whose state per key holds at most one entry per row. Keys above
+# it are ranked across partitions instead.
+HOLISTIC_MAX_ROWS = 1_000_000
 
 
-def heavy_keys(
-    df: DataFrame, keys: Sequence[str], values: Sequence[str], max_distinct: int
-) -> tuple[DataFrame, int]:
-    """Keys having more than ``max_distinct / 2`` distinct values in a column.
+def heavy_keys(key_counts: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, int]:
+    """Keys of a (keys, n) table with more than ``max_rows`` rows, and how many.
 
-    Distinct values are estimated with a mergeable sketch (a few percent
-    error), so every key left out is far below ``max_distinct``. Returns the
-    keys and their number.
+    A key's distinct values cannot outnumber its rows, so every other key is
+    safe for a one-task exact aggregate. Only keys can reach the driver here,
+    and at most (total rows / max_rows) of them.
     """
-    stats = df.groupBy(*keys).agg(
-        *[F.approx_count_distinct(v).alias(f"_d{i}") for i, v in enumerate(values)]
-    )
-    over = F.lit(False)
-    for i in range(len(values)):
-        over = over | (F.col(f"_d{i}") > max_distinct // 2)
-    heavy = stats.where(over).select(*keys)
+    heavy = key_counts.where(F.col("n") > max_rows).select(*keys)
     return heavy, heavy.count()
 
 
+def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
 def _split_by_keys(df: DataFrame, heavy: DataFrame, n_heavy: int, keys: list[str]):
     from tripmart.operators.joins import BROADCAST_MAX_ROWS
 
@@ -158,19 +154,20 @@ def median_position(
     keys: Sequence[str] = ("station_id",),
     lat: str = "lat",
     lng: str = "lng",
-    max_distinct: int = HOLISTIC_MAX_DISTINCT,
+    max_rows: int = HOLISTIC_MAX_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Exact median latitude and longitude, each taken separately, per key.
 
     The input is expected to hold complete observations;
-    ``observation_count`` counts its rows per key. Keys whose number of
-    distinct coordinates is bounded by ``max_distinct`` use the built-in
-    exact median in one aggregation; larger keys (a hub station, say) are
-    ranked across partitions by ``exact_median``, so no task ever holds an
-    unbounded set of values.
+    ``observation_count`` counts its rows per key. Keys with at most
+    ``max_rows`` rows use the built-in exact median in one aggregation;
+    larger keys (a hub station, say) are ranked across partitions by
+    ``exact_median``, so no task ever holds an unbounded set of values.
+    ``counts`` may pass precomputed (keys, n) row counts.
     """
     keys = list(keys)
-    heavy, n_heavy = heavy_keys(obs, keys, [lat, lng], max_distinct)
+    heavy, n_heavy = heavy_keys(counts if counts is not None else key_counts(obs, keys), keys, max_rows)
 
     def holistic(df: DataFrame) -> DataFrame:
         return df.groupBy(*keys).agg(
@@ -203,23 +200,34 @@ def approx_median_position(
     )
 
 
-def modal_name(
-    obs: DataFrame, keys: Sequence[str] = ("station_id",), name: str = "station_name"
-) -> DataFrame:
-    """Most frequent non-null name per key; ties go to the lowest name.
+def name_counts(obs: DataFrame, keys: Sequence[str] = ("station_id",), name: str = "station_name") -> DataFrame:
+    """Rows per (keys, name), nulls included; combined map-side."""
+    return obs.groupBy(*keys, name).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def pick_modal_name(counted: DataFrame, keys: Sequence[str] = ("station_id",), name: str = "station_name") -> DataFrame:
+    """From (keys, name, _c): the most frequent non-null name, ties to the lowest.
 
-    Names are counted per (key, name) with map-side combining, then the best
-    is picked with a ``min`` over (is null, -count, name), which is itself
-    decomposable. The result is null only if every name of the key is null.
+    A ``min`` over (is null, -count, name) is decomposable, so no key's names
+    are gathered in one place. Null only if every name of the key is null.
     """
-    keys = list(keys)
-    counted = obs.groupBy(*keys, name).agg(F.count(F.lit(1)).alias("_c"))
     best = counted.groupBy(*keys).agg(
-        F.min(F.struct(F.col(name).isNull().alias("_null"), (-F.col("_c")).alias("_neg"), F.col(name).alias("_name"))).alias("_best")
+        F.min(
+            F.struct(
+                F.col(name).isNull().alias("_null"), (-F.col("_c")).alias("_neg"), F.col(name).alias("_name")
+            )
+        ).alias("_best")
     )
     return best.select(*keys, F.col("_best._name").alias(name))
 
 
+def modal_name(
+    obs: DataFrame, keys: Sequence[str] = ("station_id",), name: str = "station_name"
+) -> DataFrame:
+    """Most frequent non-null name per key; ties go to the lowest name."""
+    return pick_modal_name(name_counts(obs, keys, name), keys, name)
+
+
 def daily_departures(fct: DataFrame) -> DataFrame:
     """Per start station and date: trips, valid-trip mean minutes and mix."""
     valid = F.col("is_valid_duration")

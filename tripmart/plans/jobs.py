@@ -75,6 +75,7 @@ def write_marts(
         models.agg_daily_station(fct, dim_s, dim_rows), marts_root, run_id, "agg_daily_station"
     )
     return {
+        "dim_rows": dim_rows,
         "landed": landed,
         "stg_trips": stg,
         "int_station_observations": obs,
@@ -95,6 +96,7 @@ def check_marts(built: dict[str, DataFrame]) -> DataFrame:
         built["dim_station"],
         built["dim_date"],
         built["agg_daily_station"],
+        built.get("dim_rows"),
     )
 
 

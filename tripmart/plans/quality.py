@@ -339,7 +339,7 @@ def check_suite(
     ]
 
 
-def run_checks(
+def run_checks_per_test(
     landed: DataFrame,
     stg: DataFrame,
     obs: DataFrame,
@@ -348,7 +348,7 @@ def run_checks(
     dim_date: DataFrame,
     agg: DataFrame,
 ) -> DataFrame:
-    """One row per test: test_name, failures, passed."""
+    """The 39 tests, each computed from its own check query."""
     results = sets.collect_violations(
         check_suite(landed, stg, obs, fct, dim_station, dim_date, agg)
     )
@@ -359,6 +359,224 @@ def run_checks(
     )
 
 
+SUITE_ORDER = (
+    "unique:landing:ride_id",
+    "not_null:landing:ride_id",
+    "unique:stg_trips:ride_id",
+    *[f"not_null:stg_trips:{c}" for c in STG_NOT_NULL],
+    "accepted_values:stg_trips:rider_type",
+    "accepted_values:stg_trips:bike_type",
+    "not_null:int_station_observations:station_id",
+    "unique:fct_trips:ride_id",
+    "not_null:fct_trips:ride_id",
+    "not_null:fct_trips:start_station_key",
+    "not_null:fct_trips:end_station_key",
+    "not_null:fct_trips:duration_seconds",
+    "relationships:fct_trips:start_station_key",
+    "relationships:fct_trips:end_station_key",
+    "accepted_values:fct_trips:rider_type",
+    "accepted_values:fct_trips:bike_type",
+    "unique:dim_station:station_id",
+    "not_null:dim_station:station_id",
+    "not_null:dim_station:latitude",
+    "not_null:dim_station:longitude",
+    "accepted_values:dim_station:station_group",
+    "unique:dim_date:date_day",
+    "not_null:dim_date:date_day",
+    "accepted_values:dim_date:iso_day_of_week",
+    "unique_combination:agg_daily_station:station_key+trip_date",
+    *CROSS_CHECKS,
+)
+
+
+def _violations(df: DataFrame, tests: Sequence[tuple[str, Column, Column | None]]) -> DataFrame:
+    """(t, rows, values) for every test some row violates, in one scan.
+
+    Each row emits one small entry per test it violates (the test name and
+    the offending value, if any); only violations are shuffled, and they are
+    counted per value and then per test.
+    """
+    entries = F.array(
+        *[
+            F.when(
+                F.coalesce(cond, F.lit(False)),
+                F.struct(
+                    F.lit(name).alias("t"),
+                    (value.cast("string") if value is not None else F.lit(None).cast("string")).alias("v"),
+                ),
+            )
+            for name, cond, value in tests
+        ]
+    )
+    found = df.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+    per_value = found.groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    return per_value.groupBy("t").agg(
+        F.sum("c").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("values")
+    )
+
+
+def _not_null(model: str, cols: Sequence[str], scope: Column | None = None):
+    return [
+        (f"not_null:{model}:{c}", F.col(c).isNull() if scope is None else scope & F.col(c).isNull(), None)
+        for c in cols
+    ]
+
+
+def _accepted(model: str, col: str, values: Sequence):
+    c = F.col(col)
+    return (f"accepted_values:{model}:{col}", c.isNotNull() & ~c.isin(list(values)), c)
+
+
+def _unique_failures(name: str, df: DataFrame, cols: Sequence[str], skip_nulls: bool = True) -> DataFrame:
+    rows = df
+    if skip_nulls:
+        for c in cols:
+            rows = rows.where(F.col(c).isNotNull())
+    dupes = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return dupes.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        F.lit(name).alias("test_name"), "failures"
+    )
+
+
+def run_checks(
+    landed: DataFrame,
+    stg: DataFrame,
+    obs: DataFrame,
+    fct: DataFrame,
+    dim_station: DataFrame,
+    dim_date: DataFrame,
+    agg: DataFrame,
+    dim_rows: int | None = None,
+) -> DataFrame:
+    """One row per test of the 39: test_name, failures, passed.
+
+    Row-level tests of each relation (not-null, accepted values, flag rules,
+    relationships and the row count) share one scan of it; uniqueness tests
+    group on their key; the calendar checks work on distinct dates. The
+    station keys of the fact meet the dimension's keys through joins that
+    broadcast the dimension when its row count is known to be small.
+    """
+    spark = landed.sparkSession
+    flag_rules = _flag_rules()
+    stg_flags = [(f"flag:{r}", F.coalesce(f != rule, F.lit(False)), None) for src, r, f, rule in flag_rules if src == "stg"]
+    fct_flags = [(f"flag:{r}", F.coalesce(f != rule, F.lit(False)), None) for src, r, f, rule in flag_rules if src == "fct"]
+
+    keys = dim_station.select(F.col("station_id").alias("_k")).distinct()
+    start_keys = keys.select(F.col("_k").alias("_start_k"))
+    end_keys = keys.select(F.col("_k").alias("_end_k"))
+    linked = joins.join_dimension(
+        fct, start_keys, fct["start_station_key"] == start_keys["_start_k"], "left", dim_rows
+    )
+    linked = joins.join_dimension(
+        linked, end_keys, linked["end_station_key"] == end_keys["_end_k"], "left", dim_rows
+    )
+
+    def orphan(col: str, key: str) -> Column:
+        return F.col(col).isNotNull() & F.col(key).isNull()
+
+    not_sentinel = F.col("station_id") != F.lit("UNKNOWN")
+    violations = sets.collect_violations(
+        [
+            _violations(landed, [*_not_null("landing", ["ride_id"]), ("_rows:landing", F.lit(True), None)]),
+            _violations(
+                stg,
+                [
+                    *_not_null("stg_trips", STG_NOT_NULL),
+                    _accepted("stg_trips", "rider_type", RIDER_TYPES),
+                    _accepted("stg_trips", "bike_type", BIKE_TYPES),
+                    *stg_flags,
+                ],
+            ),
+            _violations(obs, _not_null("int_station_observations", ["station_id"])),
+            _violations(
+                linked,
+                [
+                    *_not_null("fct_trips", ["ride_id", "start_station_key", "end_station_key", "duration_seconds"]),
+                    ("relationships:fct_trips:start_station_key", orphan("start_station_key", "_start_k"), None),
+                    ("relationships:fct_trips:end_station_key", orphan("end_station_key", "_end_k"), None),
+                    _accepted("fct_trips", "rider_type", RIDER_TYPES),
+                    _accepted("fct_trips", "bike_type", BIKE_TYPES),
+                    *fct_flags,
+                    ("_rows:fct", F.lit(True), None),
+                ],
+            ),
+            _violations(
+                dim_station,
+                [
+                    *_not_null("dim_station", ["station_id"]),
+                    *_not_null("dim_station", ["latitude", "longitude"], not_sentinel),
+                    _accepted("dim_station", "station_group", STATION_GROUPS),
+                ],
+            ),
+            _violations(
+                dim_date,
+                [*_not_null("dim_date", ["date_day"]), _accepted("dim_date", "iso_day_of_week", ISO_DAYS)],
+            ),
+            agg.agg(F.sum("trips_started").cast("bigint").alias("rows")).select(
+                F.lit("_rows:agg_started").alias("t"), "rows", F.lit(1).cast("bigint").alias("values")
+            ),
+        ]
+    )
+    t = F.col("t")
+    generic = violations.where(
+        t.startswith("not_null:") | t.startswith("relationships:") | t.startswith("accepted_values:")
+    ).select(
+        t.alias("test_name"),
+        F.when(t.startswith("accepted_values:"), F.col("values")).otherwise(F.col("rows")).alias("failures"),
+    )
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.max(F.when(t == name, F.col("rows"))), F.lit(0))
+
+    cross = violations.agg(
+        total("_rows:landing").alias("_landed"),
+        total("_rows:fct").alias("_fct"),
+        total("_rows:agg_started").alias("_started"),
+        F.count_if(t.startswith("flag:") & (F.col("rows") > 0)).alias("_flags"),
+    ).select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("check_row_reconciliation").alias("test_name"),
+                    (F.col("_landed") != F.col("_fct")).cast("bigint").alias("failures"),
+                ),
+                F.struct(
+                    F.lit("check_aggregate_totals").alias("test_name"),
+                    (F.col("_started") != F.col("_fct")).cast("bigint").alias("failures"),
+                ),
+                F.struct(
+                    F.lit("check_flag_consistency").alias("test_name"),
+                    F.col("_flags").cast("bigint").alias("failures"),
+                ),
+            )
+        )
+    )
+    coverage = check_date_coverage(fct, dim_date).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        F.lit("check_date_coverage").alias("test_name"), "failures"
+    )
+    uniques = [
+        _unique_failures("unique:landing:ride_id", landed, ["ride_id"]),
+        _unique_failures("unique:stg_trips:ride_id", stg, ["ride_id"]),
+        _unique_failures("unique:fct_trips:ride_id", fct, ["ride_id"]),
+        _unique_failures("unique:dim_station:station_id", dim_station, ["station_id"]),
+        _unique_failures("unique:dim_date:date_day", dim_date, ["date_day"]),
+        _unique_failures(
+            "unique_combination:agg_daily_station:station_key+trip_date",
+            agg,
+            ["station_key", "trip_date"],
+            skip_nulls=False,
+        ),
+    ]
+    found = sets.collect_violations([generic, cross, coverage, *uniques])
+    order = spark.createDataFrame(list(enumerate(SUITE_ORDER)), "_pos int, test_name string")
+    out = order.join(found, "test_name", "left").select(
+        "_pos", "test_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")
+    )
+    return out.orderBy("_pos").select("test_name", "failures", (F.col("failures") == 0).alias("passed"))
+
+
 def all_passed(results: DataFrame) -> bool:
     """True when every test in a ``run_checks`` result passed."""
     return results.where(~F.col("passed")).limit(1).count() == 0
