@@ -456,7 +456,9 @@ def run_checks(
     relationships and the row count) share one scan of it; uniqueness tests
     group on their key; the calendar checks work on distinct dates. The
     station keys of the fact meet the dimension's keys through joins that
-    broadcast the dimension when its row count is known to be small.
+    broadcast the dimension when its row count is known to be small. All
+    counts come back in one job as at most one row per test, and the result
+    is assembled from them.
     """
     spark = landed.sparkSession
     flag_rules = _flag_rules()
@@ -519,62 +521,42 @@ def run_checks(
             ),
         ]
     )
-    t = F.col("t")
-    generic = violations.where(
-        t.startswith("not_null:") | t.startswith("relationships:") | t.startswith("accepted_values:")
-    ).select(
-        t.alias("test_name"),
-        F.when(t.startswith("accepted_values:"), F.col("values")).otherwise(F.col("rows")).alias("failures"),
-    )
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.max(F.when(t == name, F.col("rows"))), F.lit(0))
-
-    cross = violations.agg(
-        total("_rows:landing").alias("_landed"),
-        total("_rows:fct").alias("_fct"),
-        total("_rows:agg_started").alias("_started"),
-        F.count_if(t.startswith("flag:") & (F.col("rows") > 0)).alias("_flags"),
-    ).select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit("check_row_reconciliation").alias("test_name"),
-                    (F.col("_landed") != F.col("_fct")).cast("bigint").alias("failures"),
-                ),
-                F.struct(
-                    F.lit("check_aggregate_totals").alias("test_name"),
-                    (F.col("_started") != F.col("_fct")).cast("bigint").alias("failures"),
-                ),
-                F.struct(
-                    F.lit("check_flag_consistency").alias("test_name"),
-                    F.col("_flags").cast("bigint").alias("failures"),
-                ),
+    coverage = check_date_coverage(fct, dim_date).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    counted = [
+        coverage.select(F.lit("check_date_coverage").alias("t"), "rows", F.lit(None).cast("bigint").alias("values"))
+    ]
+    for name, df, cols, skip in (
+        ("unique:landing:ride_id", landed, ["ride_id"], True),
+        ("unique:stg_trips:ride_id", stg, ["ride_id"], True),
+        ("unique:fct_trips:ride_id", fct, ["ride_id"], True),
+        ("unique:dim_station:station_id", dim_station, ["station_id"], True),
+        ("unique:dim_date:date_day", dim_date, ["date_day"], True),
+        ("unique_combination:agg_daily_station:station_key+trip_date", agg, ["station_key", "trip_date"], False),
+    ):
+        counted.append(
+            _unique_failures(name, df, cols, skip).select(
+                F.col("test_name").alias("t"), F.col("failures").alias("rows"), F.lit(None).cast("bigint").alias("values")
             )
         )
-    )
-    coverage = check_date_coverage(fct, dim_date).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit("check_date_coverage").alias("test_name"), "failures"
-    )
-    uniques = [
-        _unique_failures("unique:landing:ride_id", landed, ["ride_id"]),
-        _unique_failures("unique:stg_trips:ride_id", stg, ["ride_id"]),
-        _unique_failures("unique:fct_trips:ride_id", fct, ["ride_id"]),
-        _unique_failures("unique:dim_station:station_id", dim_station, ["station_id"]),
-        _unique_failures("unique:dim_date:date_day", dim_date, ["date_day"]),
-        _unique_failures(
-            "unique_combination:agg_daily_station:station_key+trip_date",
-            agg,
-            ["station_key", "trip_date"],
-            skip_nulls=False,
-        ),
-    ]
-    found = sets.collect_violations([generic, cross, coverage, *uniques])
-    order = spark.createDataFrame(list(enumerate(SUITE_ORDER)), "_pos int, test_name string")
-    out = order.join(found, "test_name", "left").select(
-        "_pos", "test_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")
-    )
-    return out.orderBy("_pos").select("test_name", "failures", (F.col("failures") == 0).alias("passed"))
+    # One job computes every count; the result has at most one row per test.
+    found = {r["t"]: (r["rows"], r["values"]) for r in sets.collect_violations([violations, *counted]).collect()}
+
+    def rows(name: str) -> int:
+        return int(found.get(name, (0, 0))[0] or 0)
+
+    def failures(name: str) -> int:
+        if name.startswith("accepted_values:"):
+            return int(found.get(name, (0, 0))[1] or 0)
+        if name == "check_row_reconciliation":
+            return int(rows("_rows:landing") != rows("_rows:fct"))
+        if name == "check_aggregate_totals":
+            return int(rows("_rows:agg_started") != rows("_rows:fct"))
+        if name == "check_flag_consistency":
+            return sum(1 for t, (n, _) in found.items() if t.startswith("flag:") and n)
+        return rows(name)
+
+    out = [(name, failures(name)) for name in SUITE_ORDER]
+    return spark.createDataFrame([(n, f, f == 0) for n, f in out], schemas.CHECK_RESULTS)
 
 
 def all_passed(results: DataFrame) -> bool:
