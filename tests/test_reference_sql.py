@@ -77,6 +77,8 @@ PAIRS = {
     "hourly_demand": qs.HOURLY_DEMAND_SQL,
     "stream_land_trips": qs.STREAM_LAND_TRIPS_SQL,
     "stream_agg_daily_station": qs.STREAM_AGG_DAILY_STATION_SQL,
+    "station_rebalancing_need": qs.STATION_REBALANCING_NEED_SQL,
+    "trip_duration_profile": qs.TRIP_DURATION_PROFILE_SQL,
 }
 
 # A mean of rounded minutes may land on an exact half and round either way.

@@ -191,3 +191,45 @@ def hourly_demand(fct: DataFrame) -> DataFrame:
             F.count_if(F.col("is_round_trip")).alias("round_trips"),
         )
     )
+
+
+def station_rebalancing_need(agg: DataFrame) -> DataFrame:
+    """Per station and active day, the running net flow since the first day.
+
+    A station whose running net flow keeps rising collects bikes; one that
+    keeps falling runs dry. The window is per station over its active days,
+    which the calendar bounds. ``peak_surplus`` and ``peak_deficit`` are the
+    running extremes so far.
+    """
+    w = Window.partitionBy("station_key").orderBy("trip_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = F.sum("net_flow").over(w)
+    out = agg.select("station_key", "trip_date", "net_flow", running.cast("bigint").alias("running_net_flow"))
+    return out.withColumns(
+        {
+            "peak_surplus": F.max("running_net_flow").over(w),
+            "peak_deficit": F.min("running_net_flow").over(w),
+        }
+    )
+
+
+# Upper bounds of the duration bands, in minutes; the last band is open.
+DURATION_BANDS_MINUTES = (5, 10, 20, 30, 45, 60, 120)
+
+
+def trip_duration_profile(fct: DataFrame, bands=DURATION_BANDS_MINUTES) -> DataFrame:
+    """Valid trips per bike type, rider type and duration band.
+
+    ``band`` is the upper bound in minutes of the band a trip falls in
+    (a trip of exactly 10 minutes is in band 10), null for the open last band.
+    """
+    minutes = F.col("duration_minutes")
+    band = None
+    for b in bands:
+        band = F.when(minutes <= b, b) if band is None else band.when(minutes <= b, b)
+    valid = fct.where(F.col("is_valid_duration"))
+    return valid.groupBy("bike_type", "rider_type", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("duration_seconds").cast("bigint").alias("total_seconds"),
+    )

@@ -561,3 +561,11 @@ def stream_agg_daily_station(spark: SparkSession, source_dir: str) -> DataFrame:
     flows = trip_streams.current_flows(spark, f"{work}/changes")
     landed = trip_streams.read_streamed_landing(spark, f"{work}/landing")
     return trip_streams.daily_station_table(flows, landed)
+
+
+def station_rebalancing_need(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.station_rebalancing_need(_agg(spark, source_dir))
+
+
+def trip_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.trip_duration_profile(_fct(spark, source_dir))

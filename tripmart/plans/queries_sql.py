@@ -649,3 +649,23 @@ FROM fct WHERE started_at IS NOT NULL GROUP BY 1, 2, 3"""
 # Streams end in the same tables as their batch counterparts.
 STREAM_LAND_TRIPS_SQL = LANDED_ROWS_SQL
 STREAM_AGG_DAILY_STATION_SQL = AGG_DAILY_STATION_SQL
+
+STATION_REBALANCING_NEED_SQL = f"""{_WITH_AGG},
+r AS (
+    SELECT station_key, trip_date, net_flow,
+           CAST(sum(net_flow) OVER (PARTITION BY station_key ORDER BY trip_date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_net_flow
+    FROM agg
+)
+SELECT *, max(running_net_flow) OVER w AS peak_surplus, min(running_net_flow) OVER w AS peak_deficit
+FROM r
+WINDOW w AS (PARTITION BY station_key ORDER BY trip_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+TRIP_DURATION_PROFILE_SQL = f"""{_WITH_FCT}
+SELECT bike_type, rider_type,
+       CASE WHEN duration_minutes <= 5 THEN 5 WHEN duration_minutes <= 10 THEN 10
+            WHEN duration_minutes <= 20 THEN 20 WHEN duration_minutes <= 30 THEN 30
+            WHEN duration_minutes <= 45 THEN 45 WHEN duration_minutes <= 60 THEN 60
+            WHEN duration_minutes <= 120 THEN 120 END AS band,
+       count(*) AS trips, CAST(sum(duration_seconds) AS BIGINT) AS total_seconds
+FROM fct WHERE is_valid_duration GROUP BY 1, 2, 3"""
