@@ -157,3 +157,10 @@ def test_zip_archives_round_trip(spark, data_dir, workdir):
                 zf.writestr(member, "".join(line + "\n" for line in rows.line).encode("utf-8"))
     got = archives.read_zip_archives(spark, workdir, batch_rows=50).toPandas()
     assert_same_rows(got, src)
+
+
+def test_salted_header_join_gives_the_same_rows(lines, expected, monkeypatch):
+    monkeypatch.setattr(csv_lines, "HEADER_BROADCAST_MAX", 0)
+    got = csv_lines.read_csv_pinned(lines, "202402").toPandas()
+    want = expected[expected.archive == "202402-trips.zip"][schemas.TRIP_COLUMNS].reset_index(drop=True)
+    assert_same_rows(got, want)

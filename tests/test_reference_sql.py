@@ -92,3 +92,10 @@ def test_query_matches_reference_sql(spark, data_dir, name, scale):
     got = getattr(q, name)(spark, source).toPandas()
     want = duck(source).execute(PAIRS[name]).df()
     assert_same_rows(got, want, TOLERANCES)
+
+
+def test_materialize_reads_back_the_latest_publish(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    got = q.materialize(spark, source).toPandas()
+    want = duck(source).execute(qs.DIM_STATION_SQL).df()
+    assert_same_rows(got, want)

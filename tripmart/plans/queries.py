@@ -98,11 +98,10 @@ def land_all_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write month 202402 over a stale partition and read it back."""
+    """Write month 202402 twice beside 202403 and read the partition back."""
     root = new_work_dir(spark, "landing")
     records = _records(spark, source_dir)
-    stale = landing_ops.land_rows(records, "202403").withColumn("partition_month", F.lit("202402"))
-    landing.write_month(stale, root, "202402")
+    landing.write_month(landing_ops.land_rows(records, "202402"), root, "202402")
     landing.write_month(landing_ops.land_rows(records, "202403"), root, "202403")
     landing.write_month(landing_ops.land_rows(records, "202402"), root, "202402")
     return landing.read_landing(spark, root, "202402")
@@ -116,11 +115,19 @@ def read_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish dim_station as a table in the marts schema, twice; read it back."""
+    """Publish dim_station as a marts table: first from January, then from all months.
+
+    The second publish replaces the first whole; the table read back holds
+    only the stations of the full build.
+    """
     warehouse = new_work_dir(spark, "warehouse")
-    dim = _dim_station(spark, source_dir)
-    publish.materialize(dim.limit(1), "dim_station", "table", "marts", warehouse)
-    return publish.materialize(dim, "dim_station", "table", "marts", warehouse)
+    january = models.dim_station(
+        models.int_station_observations(
+            models.stg_trips(_landed(spark, source_dir).where(F.col("partition_month") == "202401"))
+        )
+    )
+    publish.materialize(january, "dim_station", "table", "marts", warehouse)
+    return publish.materialize(_dim_station(spark, source_dir), "dim_station", "table", "marts", warehouse)
 
 
 def trim_to_month(spark: SparkSession, source_dir: str) -> DataFrame:
