@@ -88,9 +88,9 @@ def brute_parse(lines: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
-@pytest.fixture(scope="module")
-def lines(spark, data_dir):
-    return tables.read_csv_lines(spark, f"{data_dir}/sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def lines(spark, data_dir, request):
+    return tables.read_csv_lines(spark, f"{data_dir}/{request.param}")
 
 
 @pytest.fixture(scope="module")
