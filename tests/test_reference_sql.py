@@ -79,6 +79,7 @@ PAIRS = {
     "stream_agg_daily_station": qs.STREAM_AGG_DAILY_STATION_SQL,
     "station_rebalancing_need": qs.STATION_REBALANCING_NEED_SQL,
     "trip_duration_profile": qs.TRIP_DURATION_PROFILE_SQL,
+    "resent_rides_by_month": qs.RESENT_RIDES_BY_MONTH_SQL,
 }
 
 # A mean of rounded minutes may land on an exact half and round either way.

@@ -233,3 +233,32 @@ def trip_duration_profile(fct: DataFrame, bands=DURATION_BANDS_MINUTES) -> DataF
         F.count(F.lit(1)).alias("trips"),
         F.sum("duration_seconds").cast("bigint").alias("total_seconds"),
     )
+
+
+def resent_rides_by_month(records: DataFrame) -> DataFrame:
+    """Per monthly file: rides it carries that other files carry too.
+
+    ``rides`` counts distinct ride IDs in the file; ``resent_later`` those
+    that appear again in a later file, ``seen_before`` those that appeared in
+    an earlier one, and ``corrected_later`` those whose latest end time in a
+    later file differs from this file's. Rows are first reduced to one per
+    (ride, file), so the window per ride sees at most one row per month.
+    """
+    per_file = records.where(F.col("ride_id").isNotNull()).groupBy("ride_id", "file_month").agg(
+        F.max("ended_at").alias("_end")
+    )
+    by_ride = Window.partitionBy("ride_id").orderBy("file_month")
+    later = by_ride.rowsBetween(1, Window.unboundedFollowing)
+    tagged = per_file.withColumns(
+        {
+            "_before": F.count(F.lit(1)).over(by_ride.rowsBetween(Window.unboundedPreceding, -1)) > 0,
+            "_later": F.count(F.lit(1)).over(later) > 0,
+            "_last_end": F.last("_end").over(later),
+        }
+    )
+    return tagged.groupBy("file_month").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(F.col("_later")).alias("resent_later"),
+        F.count_if(F.col("_before")).alias("seen_before"),
+        F.count_if(F.col("_later") & ~F.col("_last_end").eqNullSafe(F.col("_end"))).alias("corrected_later"),
+    )

@@ -576,3 +576,7 @@ def station_rebalancing_need(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.trip_duration_profile(_fct(spark, source_dir))
+
+
+def resent_rides_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.resent_rides_by_month(_records(spark, source_dir))

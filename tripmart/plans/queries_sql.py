@@ -669,3 +669,23 @@ SELECT bike_type, rider_type,
             WHEN duration_minutes <= 120 THEN 120 END AS band,
        count(*) AS trips, CAST(sum(duration_seconds) AS BIGINT) AS total_seconds
 FROM fct WHERE is_valid_duration GROUP BY 1, 2, 3"""
+
+RESENT_RIDES_BY_MONTH_SQL = """
+WITH per_file AS (
+    SELECT ride_id, file_month, max(ended_at) AS e FROM trip_records WHERE ride_id IS NOT NULL GROUP BY 1, 2
+),
+tagged AS (
+    SELECT file_month, e,
+           count(*) OVER (PARTITION BY ride_id ORDER BY file_month
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0 AS before,
+           count(*) OVER (PARTITION BY ride_id ORDER BY file_month
+                          ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) > 0 AS later,
+           last(e) OVER (PARTITION BY ride_id ORDER BY file_month
+                         ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS last_end
+    FROM per_file
+)
+SELECT file_month, count(*) AS rides,
+       count(*) FILTER (WHERE later) AS resent_later,
+       count(*) FILTER (WHERE before) AS seen_before,
+       count(*) FILTER (WHERE later AND last_end IS DISTINCT FROM e) AS corrected_later
+FROM tagged GROUP BY file_month"""
