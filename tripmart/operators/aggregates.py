@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import arith
+from tripmart.operators.joins import BROADCAST_MAX_ROWS
 
 
 def _partitions(df: DataFrame) -> int:
@@ -125,8 +126,7 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _split_by_keys(df: DataFrame, heavy: DataFrame, n_heavy: int, keys: list[str]):
-    from tripmart.operators.joins import BROADCAST_MAX_ROWS
-
+    """Rows of light keys and rows of heavy keys; the key list is broadcast when small."""
     side = F.broadcast(heavy) if n_heavy <= BROADCAST_MAX_ROWS else heavy
     return df.join(side, keys, "left_anti"), df.join(side, keys, "left_semi")
 

@@ -563,5 +563,3 @@ def all_passed(results: DataFrame) -> bool:
     """True when every test in a ``run_checks`` result passed."""
     return results.where(~F.col("passed")).limit(1).count() == 0
 
-
-RESULT_SCHEMA = schemas.CHECK_RESULTS
