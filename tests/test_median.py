@@ -85,3 +85,11 @@ def test_approx_median_is_within_the_rank_bound(spark):
         lo, hi = np.searchsorted(lat, got[key].latitude, "left"), np.searchsorted(lat, got[key].latitude, "right")
         assert got[key].observation_count == n
         assert lo - n / 100 - 1 <= n / 2 <= hi + n / 100 + 1
+
+
+def test_a_heavy_null_key_is_ranked_too(spark):
+    rows = [(None, float(i), float(-i)) for i in range(50)] + [("a", 1.0, 2.0), ("a", 3.0, 4.0)]
+    df = spark.createDataFrame(rows, "station_id string, lat double, lng double")
+    got = {r.station_id: (r.latitude, r.longitude, r.observation_count)
+           for r in aggregates.median_position(df, max_rows=10).collect()}
+    assert got == {None: (24.5, -24.5, 50), "a": (2.0, 3.0, 2)}

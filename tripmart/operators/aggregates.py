@@ -21,6 +21,15 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _same_keys(keys: Sequence[str], left: str = "_l", right: str = "_r"):
+    """Null-safe equality of two aliased sides on every key, so null is a key too."""
+    cond = None
+    for k in keys:
+        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def ranked_value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Distinct (keys, value) pairs with their counts and global ranks.
 
@@ -64,10 +73,10 @@ def ranked_value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataF
             "_n": F.sum("_ptot").over(by_key),
         }
     ).drop("_ptot")
-    ranked = ordered.join(slices, ["_pid", *keys])
+    ranked = ordered.alias("_l").join(slices.alias("_r"), _same_keys(["_pid", *keys]))
     return ranked.select(
-        *keys,
-        value,
+        *[F.col(f"_l.{k}").alias(k) for k in keys],
+        F.col(f"_l.{value}").alias(value),
         "_cnt",
         (F.col("_off") + F.col("_run") - F.col("_cnt")).alias("_lo"),
         (F.col("_off") + F.col("_run")).alias("_hi"),
@@ -128,7 +137,11 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _split_by_keys(df: DataFrame, heavy: DataFrame, n_heavy: int, keys: list[str]):
     """Rows of light keys and rows of heavy keys; the key list is broadcast when small."""
     side = F.broadcast(heavy) if n_heavy <= BROADCAST_MAX_ROWS else heavy
-    return df.join(side, keys, "left_anti"), df.join(side, keys, "left_semi")
+    left, cond = df.alias("_l"), _same_keys(keys)
+    return (
+        left.join(side.alias("_r"), cond, "left_anti").select("_l.*"),
+        left.join(side.alias("_r"), cond, "left_semi").select("_l.*"),
+    )
 
 
 def _ranked_position(obs: DataFrame, keys: list[str], lat: str, lng: str) -> DataFrame:
