@@ -60,22 +60,27 @@ def stg_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def int_station_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One (station_id, station_name, lat, lng) row per trip endpoint with a station ID."""
     return _obs(spark, source_dir)
 
 
 def dim_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station dimension: modal name, exact median position, count, group, plus UNKNOWN."""
     return _dim_station(spark, source_dir)
 
 
 def fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip fact over every landed month: keys, minutes, calendar attributes, flags."""
     return _fct(spark, source_dir)
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free calendar from the first to the last trip date."""
     return models.dim_date(_fct(spark, source_dir))
 
 
 def agg_daily_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily per-station departures, arrivals, net flow, valid-trip mean and mix."""
     return _agg(spark, source_dir)
 
 
@@ -157,20 +162,24 @@ def check_landed_partition(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rename_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows under the staging column names, values unchanged."""
     return cleaning.rename_columns(_landed(spark, source_dir))
 
 
 def blank_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station names and IDs of every raw row with edge spaces removed, '' as null."""
     df = _records(spark, source_dir).select("ride_id", *cleaning.STATION_TEXT_COLUMNS)
     return cleaning.blank_to_null(df)
 
 
 def flag_missing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing start station, end station and end position flags per landed row."""
     df = cleaning.flag_missing(cleaning.blank_to_null(_landed(spark, source_dir)))
     return df.select("ride_id", "is_missing_start_station", "is_missing_end_station", "is_missing_end_coords")
 
 
 def flag_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Implausible, non-positive and valid duration flags per staged trip."""
     df = cleaning.valid_duration(cleaning.flag_duration(_stg(spark, source_dir)))
     return df.select(
         "ride_id", "duration_seconds", "is_implausible_duration", "is_nonpositive_duration", "is_valid_duration"
@@ -178,20 +187,24 @@ def flag_duration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station observations that carry both coordinates."""
     return cleaning.drop_incomplete(_obs(spark, source_dir))
 
 
 def sentinel_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station keys per staged trip, UNKNOWN where the ID is missing."""
     return cleaning.sentinel_keys(_stg(spark, source_dir)).select(
         "ride_id", "start_station_key", "end_station_key"
     )
 
 
 def flag_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each staged trip starts and ends at the same known station."""
     return cleaning.flag_round_trip(_stg(spark, source_dir)).select("ride_id", "is_round_trip")
 
 
 def classify_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station group of every distinct observed station ID."""
     ids = _obs(spark, source_dir).select("station_id").distinct()
     return cleaning.classify_prefix(ids)
 
@@ -208,6 +221,7 @@ def _arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_departures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per start station and date: trips, unrounded valid mean, rider and bike mix."""
     return _departures(spark, source_dir).select(
         "station_key", "trip_date", "trips_started", "avg_duration_minutes",
         "member_trips", "casual_trips", "electric_trips",
@@ -215,14 +229,17 @@ def daily_departures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per end station and trip start date."""
     return _arrivals(spark, source_dir)
 
 
 def avg_valid_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded mean of valid-trip minutes per start station and date."""
     return aggregates.avg_valid_duration(_fct(spark, source_dir))
 
 
 def merge_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures and arrivals per station-day, full outer joined, not zero-filled."""
     return joins.merge_flows(_departures(spark, source_dir), _arrivals(spark, source_dir))
 
 
@@ -245,10 +262,12 @@ def net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zero-filled station-day flows labelled from the station dimension."""
     return joins.enrich_station(_net_flow(spark, source_dir), _dim_station(spark, source_dir))
 
 
 def missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip dates absent from the calendar (empty for a calendar built from the fact)."""
     fct = _fct(spark, source_dir)
     return joins.missing_keys(fct, models.dim_date(fct), "trip_date", "date_day", "offending_date")
 
@@ -262,10 +281,12 @@ def compare_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def modal_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most frequent name per station among complete observations."""
     return aggregates.modal_name(cleaning.drop_incomplete(_obs(spark, source_dir)))
 
 
 def median_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median latitude and longitude and observation count per station."""
     return aggregates.median_position(cleaning.drop_incomplete(_obs(spark, source_dir)))
 
 
@@ -275,6 +296,7 @@ def approx_station_position(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest trip date."""
     return aggregates.date_bounds(_fct(spark, source_dir))
 
 
@@ -296,26 +318,32 @@ def table_total(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct trip dates of the fact."""
     return aggregates.distinct_dates(_fct(spark, source_dir))
 
 
 def find_date_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar days followed by a gap or a repeat (empty for a gap-free calendar)."""
     return windows.find_date_gaps(models.dim_date(_fct(spark, source_dir)))
 
 
 def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per day from the first to the last trip date."""
     return windows.date_spine(_fct(spark, source_dir))
 
 
 def stack_endpoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start and end columns of every staged trip stacked under shared names."""
     return sets.stack_endpoints(_stg(spark, source_dir))
 
 
 def add_sentinel_member(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The aggregated stations with the UNKNOWN member appended."""
     return sets.add_sentinel_member(models.station_aggregates(_obs(spark, source_dir)))
 
 
 def collect_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar coverage violations of both kinds, stacked."""
     fct = _fct(spark, source_dir)
     return quality.check_date_coverage(fct, models.dim_date(fct))
 
@@ -324,6 +352,7 @@ def collect_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scalar_string(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The text functions of cleaning and grouping applied to every raw start ID."""
     df = _records(spark, source_dir)
     trimmed = text.strip_spaces("start_station_id")
     clean = text.null_if_empty(trimmed)
@@ -339,6 +368,7 @@ def scalar_string(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scalar_datetime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar parts, month formats and durations of every raw trip with a start."""
     df = _records(spark, source_dir).where(F.col("started_at").isNotNull())
     start, end = F.col("started_at"), F.col("ended_at")
     day = F.to_date(start)
@@ -358,6 +388,7 @@ def scalar_datetime(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scalar_math(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes, rounded minutes and validity of every staged trip."""
     df = _stg(spark, source_dir)
     secs = F.col("duration_seconds")
     return df.select(
@@ -394,32 +425,39 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station-days occurring more than once in the daily table."""
     return quality.check_unique_combination(_agg(spark, source_dir), ["station_key", "trip_date"])
 
 
 def check_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A row when the fact and the landed rows differ in count."""
     return quality.check_row_reconciliation(_landed(spark, source_dir), _fct(spark, source_dir))
 
 
 def check_aggregate_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A row when summed departures differ from the fact's row count."""
     return quality.check_aggregate_totals(_agg(spark, source_dir), _fct(spark, source_dir))
 
 
 def check_date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip dates missing from the calendar, and calendar gaps."""
     fct = _fct(spark, source_dir)
     return quality.check_date_coverage(fct, models.dim_date(fct))
 
 
 def check_flag_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reasons and counts where a defect flag disagrees with its rule."""
     stg = _stg(spark, source_dir)
     return quality.check_flag_consistency(stg, models.fct_trips(stg))
 
 
 def check_daily_flow_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dates whose net flow over all stations is not zero."""
     return quality.check_daily_flow_balance(_agg(spark, source_dir))
 
 
 def check_station_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station names used by more than one station ID."""
     return quality.check_station_name_collisions(_obs(spark, source_dir))
 
 
@@ -476,20 +514,24 @@ def incremental_fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def defect_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Defect counts per landed month."""
     return analytics.defect_rate_by_month(_stg(spark, source_dir))
 
 
 def source_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known defects of each raw monthly file, before landing."""
     return analytics.source_quality_profile(_records(spark, source_dir))
 
 
 def station_month_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly per-station departures, arrivals, net flow and weekend share."""
     fct = _fct(spark, source_dir)
     agg = models.agg_daily_station(fct, _dim_station(spark, source_dir))
     return analytics.station_month_flow(agg, models.dim_date(fct))
 
 
 def station_monthly_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and landed month: name, median position, count, group."""
     return analytics.station_monthly_snapshot(_stg(spark, source_dir))
 
 
@@ -499,6 +541,7 @@ def station_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips by weekday, start hour and rider type."""
     return analytics.hourly_demand(_fct(spark, source_dir))
 
 
@@ -535,10 +578,12 @@ def land_month_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_archive_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per archive: CSV members, data lines, landing status and counts."""
     return csv_lines.archive_audit(_lines(spark, source_dir))
 
 
 def validate_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Malformed data lines of every CSV member, with the reason."""
     return csv_lines.malformed_lines(_lines(spark, source_dir))
 
 
@@ -571,12 +616,15 @@ def stream_agg_daily_station(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def station_rebalancing_need(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running net flow per station over its active days."""
     return analytics.station_rebalancing_need(_agg(spark, source_dir))
 
 
 def trip_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid trips per bike type, rider type and duration band."""
     return analytics.trip_duration_profile(_fct(spark, source_dir))
 
 
 def resent_rides_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per monthly file, rides sent again later, seen before, or corrected."""
     return analytics.resent_rides_by_month(_records(spark, source_dir))
