@@ -51,7 +51,12 @@ def test_daily_flows_stream_counts_each_trip_once(spark, data_dir, workdir):
         os.rename(p, f"{src}/{os.path.basename(p)}")
         stream = trip_streams.read_trip_stream(spark, src, max_files_per_trigger=1)
         trip_streams.daily_flow_stream(stream, f"{workdir}/changes", f"{workdir}/ck").awaitTermination()
-    got = trip_streams.current_flows(spark, f"{workdir}/changes").toPandas()
+        if i == 1:
+            upto = trip_streams.compact_flows(spark, f"{workdir}/changes", f"{workdir}/snapshots")
+            assert upto >= 1
+            assert trip_streams.compact_flows(spark, f"{workdir}/changes", f"{workdir}/snapshots") == upto
     landed = landing_ops.land_all_rows(tables.read_trip_records(spark, f"{data_dir}/sf0.001"))
     want = aggregates.daily_station_flows(models.fct_trips(models.stg_trips(landed))).toPandas()
-    assert_same_rows(got, want)
+    for snapshots in (None, f"{workdir}/snapshots"):
+        got = trip_streams.current_flows(spark, f"{workdir}/changes", snapshots).toPandas()
+        assert_same_rows(got, want)

@@ -16,6 +16,7 @@ stopped query restarts where it left off:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -109,18 +110,68 @@ def daily_flow_stream(
     return _start(writer, available_now, once)
 
 
-def current_flows(spark: SparkSession, changes_root: str) -> DataFrame:
-    """The latest sums per station-day, finished into daily flow rows."""
-    schema = (
+def _changes_schema() -> str:
+    return (
         "station_key string, trip_date date, "
         + ", ".join(f"{c} bigint" for c in _FLOW_SUMS)
         + ", batch_id bigint"
     )
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """The newest (highest batch id) sums per station-day, with that batch id."""
+    return rows.groupBy("station_key", "trip_date").agg(
+        F.max_by(F.struct(*_FLOW_SUMS, "batch_id"), "batch_id").alias("_s")
+    ).select("station_key", "trip_date", "_s.*")
+
+
+def _read_parts(spark: SparkSession, root: str, column: str) -> DataFrame | None:
+    schema = _changes_schema().replace(", batch_id bigint", f", batch_id bigint, {column} bigint")
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(root)
+    except AnalysisException:
+        return None
+
+
+def _state(spark: SparkSession, changes_root: str, snapshots_root: str | None) -> DataFrame:
+    """Latest sums from the newest snapshot plus every micro-batch after it."""
+    snaps = _read_parts(spark, snapshots_root, "upto") if snapshots_root else None
+    upto = None
+    if snaps is not None:
+        row = snaps.agg(F.max("upto").alias("m")).collect()[0]
+        upto = row["m"]
+    schema = _changes_schema()
     changes = spark.read.schema(schema).option("basePath", changes_root).parquet(changes_root)
-    latest = changes.groupBy("station_key", "trip_date").agg(
-        F.max_by(F.struct(*_FLOW_SUMS), "batch_id").alias("_s")
+    if upto is None:
+        return _latest(changes)
+    newer = changes.where(F.col("batch_id") > upto)
+    base = snaps.where(F.col("upto") == upto).drop("upto")
+    return _latest(base.unionByName(newer))
+
+
+def compact_flows(spark: SparkSession, changes_root: str, snapshots_root: str) -> int:
+    """Write the current sums as a snapshot so later reads skip old batches.
+
+    The snapshot goes to a new folder named after the highest batch id it
+    covers; nothing already written is removed. Returns that batch id.
+    """
+    state = _state(spark, changes_root, snapshots_root)
+    upto = state.agg(F.max("batch_id")).collect()[0][0]
+    if upto is None:
+        return -1
+    snaps = _read_parts(spark, snapshots_root, "upto")
+    if snaps is not None and snaps.where(F.col("upto") == upto).limit(1).count():
+        return int(upto)
+    state.write.mode("errorifexists").option("compression", "zstd").parquet(
+        f"{snapshots_root.rstrip('/')}/upto={upto}"
     )
-    return aggregates.finish_station_days(latest.select("station_key", "trip_date", "_s.*"))
+    return int(upto)
+
+
+def current_flows(spark: SparkSession, changes_root: str, snapshots_root: str | None = None) -> DataFrame:
+    """The latest sums per station-day, finished into daily flow rows."""
+    latest = _state(spark, changes_root, snapshots_root).drop("batch_id")
+    return aggregates.finish_station_days(latest)
 
 
 def daily_station_table(flows: DataFrame, landed: DataFrame) -> DataFrame:
