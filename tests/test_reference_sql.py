@@ -100,3 +100,16 @@ def test_materialize_reads_back_the_latest_publish(spark, data_dir):
     got = q.materialize(spark, source).toPandas()
     want = duck(source).execute(qs.DIM_STATION_SQL).df()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", ["stg_trips", "fct_trips", "dim_date", "scalar_datetime", "land_month"])
+def test_results_do_not_depend_on_the_session_zone(spark, data_dir, name):
+    source = f"{data_dir}/odd"
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = getattr(q, name)(spark, source).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    want = duck(source).execute(PAIRS[name]).df()
+    assert_same_rows(got, want, TOLERANCES)
