@@ -1,9 +1,11 @@
 """Grouped aggregates of observations and trips.
 
-Every aggregate here is either decomposable (Spark combines it map-side
-before the shuffle) or, for the exact median, computed from globally ranked
-value counts, so that no single group's values are ever gathered into one
-task. A hub station holding a third of all rows is split across partitions.
+Every aggregate here is decomposable (Spark combines it map-side before the
+shuffle), except the exact median. That one uses Spark's exact percentile
+only for keys whose row count bounds its per-task state, and ranks the
+values of larger keys across partitions, so that no unbounded group is ever
+gathered into one task: a hub station holding a third of all rows is split
+across partitions.
 """
 
 from __future__ import annotations
