@@ -166,14 +166,11 @@ def replay_refresh_requests(
     order of ``requested_at`` and ``request_id``, from any point or twice.
     """
     reqs = requests.dropDuplicates(["request_id"]).withColumn("month", requested_month())
-    files = landing_ops.landing_audit(records).select("month", F.lit(True).alias("_has_file"))
+    file_months = [r["file_month"] for r in records.select("file_month").distinct().collect()]
+    files = spark.createDataFrame([(m, True) for m in file_months], "month string, _has_file boolean")
     wanted = [
         r["month"]
-        for r in reqs.where(F.col("month").isNotNull())
-        .join(files, "month")
-        .select("month")
-        .distinct()
-        .collect()
+        for r in reqs.where(F.col("month").isin(file_months)).select("month").distinct().collect()
     ]
     if wanted:
         rows = landing_ops.land_all_rows(records.where(F.col("file_month").isin(wanted)))
@@ -229,17 +226,13 @@ def update_fact_months(landed: DataFrame, fact_root: str, months: Sequence[str])
     named = list(dict.fromkeys(parse_month(m) for m in months))
     rows = landed.where(F.col("partition_month").isin(named))
     fct = models.fct_trips(models.stg_trips(rows), keep=("partition_month",))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            fct.write.mode("overwrite")
-            .option("compression", "zstd")
-            .partitionBy("partition_month")
-            .parquet(fact_root)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        fct.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
+        .partitionBy("partition_month")
+        .parquet(fact_root)
+    )
     written = read_fact(spark, fact_root)
     present = {
         r["partition_month"]

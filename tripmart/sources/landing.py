@@ -53,13 +53,14 @@ def write_months(df: DataFrame, root: str, empty_months: Iterable[str] = ()) ->
     partition, for files whose rows all fell outside their month.
     """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out = df.select(*schemas.LANDED_COLUMNS, F.col("partition_month").alias("month"))
-        _writer(out).mode("overwrite").partitionBy("month").parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out = df.select(*schemas.LANDED_COLUMNS, F.col("partition_month").alias("month"))
+    (
+        _writer(out)
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("month")
+        .parquet(root)
+    )
     empty = spark.createDataFrame([], schemas.LANDED)
     for m in sorted({parse_month(m) for m in empty_months}):
         write_month(empty, root, m)
