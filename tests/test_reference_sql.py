@@ -80,6 +80,11 @@ PAIRS = {
     "station_rebalancing_need": qs.STATION_REBALANCING_NEED_SQL,
     "trip_duration_profile": qs.TRIP_DURATION_PROFILE_SQL,
     "resent_rides_by_month": qs.RESENT_RIDES_BY_MONTH_SQL,
+    "validate_csv_lines": qs.VALIDATE_CSV_LINES_SQL,
+    "read_zip_csv": qs.READ_ZIP_CSV_202404_SQL,
+    "read_csv_pinned": qs.READ_CSV_PINNED_202403_SQL,
+    "land_month_from_csv": qs.LAND_MONTH_FROM_CSV_202402_SQL,
+    "csv_archive_audit": qs.CSV_ARCHIVE_AUDIT_SQL,
 }
 
 # A mean of rounded minutes may land on an exact half and round either way.

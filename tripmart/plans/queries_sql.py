@@ -689,3 +689,100 @@ SELECT file_month, count(*) AS rides,
        count(*) FILTER (WHERE before) AS seen_before,
        count(*) FILTER (WHERE later AND last_end IS DISTINCT FROM e) AS corrected_later
 FROM tagged GROUP BY file_month"""
+
+# CSV members of the archive lines, parsed: every field is preceded by a comma
+# once the line is prefixed with one, so empty fields split correctly.
+_CSV_FIELD = r""",("(?:[^"]|"")*"|[^,]*)"""
+_UNQUOTE = (
+    "CASE WHEN f = '' THEN NULL WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
+    "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END"
+)
+_TS_TEXT = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?"
+_NUM_TEXT = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_CSV_TEXT_COLS = ("ride_id", "rideable_type", "start_station_name", "start_station_id",
+                  "end_station_name", "end_station_id", "member_casual")
+_CSV_TS_COLS = ("started_at", "ended_at")
+_CSV_NUM_COLS = ("start_lat", "start_lng", "end_lat", "end_lng")
+_CSV_ORDER = ("ride_id", "rideable_type", "started_at", "ended_at", "start_station_name",
+              "start_station_id", "end_station_name", "end_station_id", "start_lat", "start_lng",
+              "end_lat", "end_lng", "member_casual")
+
+
+def _csv_bad(c: str) -> str:
+    return f"(coalesce(t_{c}, '') <> '' AND {c} IS NULL)"
+
+
+_CSV_PARSED = f"""
+csv_members AS (
+    SELECT archive, member, line_no, regexp_replace(line, '\\r$', '') AS line
+    FROM trip_csv_lines
+    WHERE lower(member) LIKE '%.csv' AND NOT starts_with(regexp_extract(member, '[^/]*$'), '._')
+),
+csv_headers AS (
+    SELECT archive, member,
+           list_transform(regexp_extract_all(',' || line, '{_CSV_FIELD}', 1), lambda f: {_UNQUOTE}) AS names
+    FROM csv_members WHERE line_no = 1
+),
+csv_data AS (
+    SELECT m.archive, m.member, m.line_no, h.names,
+           list_transform(regexp_extract_all(',' || m.line, '{_CSV_FIELD}', 1), lambda f: {_UNQUOTE}) AS t
+    FROM csv_members m JOIN csv_headers h USING (archive, member)
+    WHERE m.line_no > 1 AND m.line <> ''
+),
+csv_texts AS (
+    SELECT archive, member, line_no, len(t) <> len(names) AS bad_count,
+           {", ".join(f"t[list_position(names, '{c}')] AS t_{c}" for c in _CSV_ORDER)}
+    FROM csv_data
+),
+csv_typed AS (
+    SELECT *,
+           {", ".join(f"CASE WHEN regexp_full_match(t_{c}, '{_TS_TEXT}') THEN TRY_CAST(t_{c} AS TIMESTAMP) END AS {c}" for c in _CSV_TS_COLS)},
+           {", ".join(f"CASE WHEN regexp_full_match(t_{c}, '{_NUM_TEXT}') THEN TRY_CAST(t_{c} AS DOUBLE) END AS {c}" for c in _CSV_NUM_COLS)},
+           {", ".join(f"t_{c} AS {c}" for c in _CSV_TEXT_COLS)}
+    FROM csv_texts
+),
+csv_parsed AS (
+    SELECT archive, member, line_no, {", ".join(_CSV_ORDER)},
+           CASE WHEN bad_count THEN 'field_count'
+                WHEN {" OR ".join(_csv_bad(c) for c in _CSV_TS_COLS)} THEN 'timestamp'
+                WHEN {" OR ".join(_csv_bad(c) for c in _CSV_NUM_COLS)} THEN 'number' END AS reason
+    FROM csv_typed
+),
+csv_archive_state AS (
+    SELECT a.archive,
+           (SELECT count(DISTINCT member) FROM csv_members c WHERE c.archive = a.archive) AS csv_members,
+           (SELECT count(*) FROM csv_parsed p WHERE p.archive = a.archive AND p.reason IS NOT NULL) AS bad
+    FROM (SELECT DISTINCT archive FROM trip_csv_lines) a
+)"""
+
+VALIDATE_CSV_LINES_SQL = f"""WITH {_CSV_PARSED.strip()}
+SELECT archive, member, line_no, reason FROM csv_parsed WHERE reason IS NOT NULL"""
+
+READ_ZIP_CSV_202404_SQL = f"""WITH {_CSV_PARSED.strip()}
+SELECT member, line_no, line FROM csv_members
+WHERE archive = '202404-trips.zip' AND line_no > 1 AND line <> ''"""
+
+READ_CSV_PINNED_202403_SQL = f"""WITH {_CSV_PARSED.strip()}
+SELECT {", ".join(_CSV_ORDER)} FROM csv_parsed
+WHERE archive = '202403-trips.zip'
+  AND (SELECT csv_members > 0 AND bad = 0 FROM csv_archive_state WHERE archive = '202403-trips.zip')"""
+
+LAND_MONTH_FROM_CSV_202402_SQL = f"""WITH {_CSV_PARSED.strip()}
+SELECT {", ".join(_CSV_ORDER)}, '202402' AS partition_month FROM csv_parsed
+WHERE archive = '202402-trips.zip'
+  AND started_at >= TIMESTAMP '2024-02-01' AND started_at < TIMESTAMP '2024-03-01'
+  AND (SELECT csv_members > 0 AND bad = 0 FROM csv_archive_state WHERE archive = '202402-trips.zip')"""
+
+CSV_ARCHIVE_AUDIT_SQL = f"""WITH {_CSV_PARSED.strip()},
+counts AS (
+    SELECT archive, count(*) AS rows_read,
+           count(*) FILTER (WHERE reason IS NULL AND strftime(started_at, '%Y%m') = substr(archive, 1, 6)) AS kept
+    FROM csv_parsed GROUP BY archive
+)
+SELECT substr(s.archive, 1, 6) AS month, CAST(s.csv_members AS BIGINT) AS csv_members,
+       CAST(coalesce(c.rows_read, 0) AS BIGINT) AS rows_read,
+       CASE WHEN s.csv_members = 0 THEN 'no_csv_member' WHEN s.bad > 0 THEN 'malformed' ELSE 'landed' END AS status,
+       CASE WHEN s.csv_members > 0 AND s.bad = 0 THEN CAST(coalesce(c.kept, 0) AS BIGINT) END AS rows_landed,
+       CASE WHEN s.csv_members > 0 AND s.bad = 0 THEN CAST(coalesce(c.rows_read, 0) - coalesce(c.kept, 0) AS BIGINT) END
+           AS rows_outside_month
+FROM csv_archive_state s LEFT JOIN counts c USING (archive)"""
