@@ -85,6 +85,7 @@ PAIRS = {
     "read_csv_pinned": qs.READ_CSV_PINNED_202403_SQL,
     "land_month_from_csv": qs.LAND_MONTH_FROM_CSV_202402_SQL,
     "csv_archive_audit": qs.CSV_ARCHIVE_AUDIT_SQL,
+    "materialize": qs.MATERIALIZE_SQL,
 }
 
 # A mean of rounded minutes may land on an exact half and round either way.

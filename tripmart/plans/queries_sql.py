@@ -786,3 +786,6 @@ SELECT substr(s.archive, 1, 6) AS month, CAST(s.csv_members AS BIGINT) AS csv_me
        CASE WHEN s.csv_members > 0 AND s.bad = 0 THEN CAST(coalesce(c.rows_read, 0) - coalesce(c.kept, 0) AS BIGINT) END
            AS rows_outside_month
 FROM csv_archive_state s LEFT JOIN counts c USING (archive)"""
+
+# A published table reads back as the model it published.
+MATERIALIZE_SQL = DIM_STATION_SQL
