@@ -137,6 +137,7 @@ def test_incremental_fact_in_any_order_with_repeats(spark, workdir):
 
 
 def test_replay_is_idempotent_and_reports_outcomes(spark, workdir):
+    # A made-up request log: a retry logged twice, a padded key, a bad month, a month with no file.
     reqs = spark.createDataFrame(
         [
             (1, pd.Timestamp("2024-02-05 06:00").to_pydatetime(), "2024-01-01", "schedule"),

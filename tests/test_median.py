@@ -8,6 +8,7 @@ from tripmart.operators import aggregates
 
 
 def _data(seed=7):
+    """Made-up station positions for the tests, drawn at random."""
     rng = np.random.default_rng(seed)
     rows = []
     # One hot station with a third of the rows, many small ones, an outlier,
