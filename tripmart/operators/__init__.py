@@ -1,0 +1 @@
+"""DataFrame operators: landing filters, cleaning and flags, aggregates, joins, windows, sets."""

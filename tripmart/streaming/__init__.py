@@ -1,0 +1 @@
+"""Structured Streaming landing and daily flows."""
