@@ -48,3 +48,18 @@ def test_station_dimension_has_no_python(spark, data_dir):
     df.collect()
     plan = _plan(df)
     assert "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_ranked_median_never_gathers_a_key_in_one_partition(spark):
+    from tripmart.operators import aggregates
+
+    # Made-up positions: one hot key and a few small ones.
+    rows = [("hot", float(i % 97), float(i % 89)) for i in range(2000)] + [("a", 1.0, 2.0), ("b", 3.0, 4.0)]
+    df = spark.createDataFrame(rows, "station_id string, lat double, lng double")
+    med = aggregates.median_position(df, max_rows=100)
+    med.collect()
+    plan = _plan(med)
+    assert "rangepartitioning(station_id" in plan
+    assert "Window [sum(_cnt" in plan and "[_pid" in plan
+    assert "SinglePartition" not in plan
+    assert "percentile(" in plan
