@@ -1,12 +1,12 @@
 """Calendar generators and gap detection.
 
 Both work on distinct dates, whose number is bounded by the calendar span
-of the data, never on the fact itself.
+of the data, never on the fact itself, and neither needs an ordered window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import timefns
@@ -49,16 +49,21 @@ def find_date_gaps(
 
     Equivalent to comparing each row with ``lead(col)``: every copy of a
     repeated day but the last is followed by the same day, and the last copy
-    is followed by the next distinct day. Dates are first reduced to distinct
-    values with their counts, so the ordered window only sees one row per
-    distinct day. The last day never appears.
+    is followed by the next distinct day, which is one day later exactly
+    when that day is present. So a distinct day is before a gap when the
+    following day is absent and it is not the last day. Both tests are
+    equi-joins of the distinct days (with a copy shifted by one day, and
+    with their maximum), so no window gathers the calendar in one task.
+    The last day never appears.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    nxt = F.lead(col).over(Window.orderBy(col))
-    counts = counts.withColumn("_next", nxt)
-    gap = (F.col("_next").isNotNull() & (F.datediff("_next", col) != 1)).cast("bigint")
+    has_next = counts.select(F.date_sub(F.col(col), 1).alias("_k"), F.lit(True).alias("_has_next"))
+    last = counts.agg(F.max(col).alias("_last")).select("_last", F.lit(True).alias("_is_last"))
+    flagged = counts.join(has_next, counts[col] == has_next["_k"], "left")
+    flagged = flagged.join(last, flagged[col] == last["_last"], "left")
+    gap = (~F.coalesce("_has_next", F.lit(False)) & ~F.coalesce("_is_last", F.lit(False))).cast("bigint")
     copies = (F.col("_c") - 1) + gap
-    return counts.where(copies > 0).select(
+    return flagged.where(copies > 0).select(
         F.col(col).alias("offending_date"),
         F.lit(reason).alias("reason"),
         F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("_i"),
