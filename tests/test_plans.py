@@ -63,3 +63,10 @@ def test_ranked_median_never_gathers_a_key_in_one_partition(spark):
     assert "Window [sum(_cnt" in plan and "[_pid" in plan
     assert "SinglePartition" not in plan
     assert "percentile(" in plan
+
+
+def test_calendar_gaps_need_no_window(spark, data_dir):
+    df = q.find_date_gaps(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    plan = _plan(df)
+    assert "Window" not in plan and "SinglePartition" not in plan
