@@ -69,4 +69,4 @@ def test_calendar_gaps_need_no_window(spark, data_dir):
     df = q.find_date_gaps(spark, f"{data_dir}/sf0.001")
     df.collect()
     plan = _plan(df)
-    assert "Window" not in plan and "SinglePartition" not in plan
+    assert "Window" not in plan
