@@ -113,3 +113,20 @@ def test_validity_is_null_for_null_durations(spark):
     df = spark.createDataFrame([(86400,), (86401,), (0,), (None,)], "s bigint")
     got = [r[0] for r in df.select(arith.is_valid("s")).collect()]
     assert got == [True, False, False, None]
+
+
+def test_durations_match_naive_datetime_arithmetic(spark):
+    import random
+
+    # Made-up wall-clock pairs, many of them around the spring-forward night.
+    rng = random.Random(5)
+    base = dt.datetime(2024, 3, 10, 1, 0, 0)
+    pairs = []
+    for _ in range(3000):
+        start = base + dt.timedelta(microseconds=rng.randrange(-3 * 86400 * 10**6, 3 * 86400 * 10**6)) // 1000 * 1000
+        end = start + dt.timedelta(microseconds=rng.randrange(-7200 * 10**6, 2 * 86400 * 10**6)) // 1000 * 1000
+        pairs.append((start, end))
+    df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    got = [r.d for r in df.select(timefns.duration_seconds("a", "b").alias("d")).collect()]
+    want = [int((b.replace(microsecond=0) - a.replace(microsecond=0)).total_seconds()) for a, b in pairs]
+    assert got == want
