@@ -18,6 +18,7 @@ def _col(c: str | Column) -> Column:
 
 
 def minutes(seconds: str | Column) -> Column:
+    """Seconds as minutes, a double."""
     return _col(seconds).cast("double") / F.lit(60.0)
 
 
@@ -43,10 +44,12 @@ def rounded_mean(total_hundredths: str | Column, n: str | Column) -> Column:
 
 
 def is_implausible(seconds: str | Column, max_seconds: int = MAX_PLAUSIBLE_SECONDS) -> Column:
+    """Longer than ``max_seconds``; exactly the limit is plausible."""
     return _col(seconds) > F.lit(max_seconds)
 
 
 def is_nonpositive(seconds: str | Column) -> Column:
+    """Zero or negative."""
     return _col(seconds) <= F.lit(0)
 
 

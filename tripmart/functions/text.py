@@ -40,6 +40,7 @@ def strip_spaces(c: str | Column) -> Column:
 
 
 def null_if_empty(c: str | Column) -> Column:
+    """Null for an empty string, the value otherwise."""
     return F.nullif(_col(c), F.lit(""))
 
 

@@ -108,6 +108,7 @@ def month_name(d: str | Column) -> Column:
 
 
 def iso_week(d: str | Column) -> Column:
+    """ISO 8601 week number, 1 to 53."""
     return F.weekofyear(F.to_date(_col(d))).cast("bigint")
 
 

@@ -133,6 +133,7 @@ def heavy_keys(key_counts: DataFrame, keys: Sequence[str], max_rows: int) -> tup
 
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per key, as (keys, n)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -44,10 +44,12 @@ class MonthRejected(Exception):
 
 
 def archive_name(month: str) -> str:
+    """File name of a month's archive, ``YYYYMM-trips.zip``."""
     return f"{timefns.parse_month(month)}-trips.zip"
 
 
 def is_csv_member(member: str | Column = "member") -> Column:
+    """A ``.csv`` member in any case that is not a ``._`` resource fork."""
     m = F.col(member) if isinstance(member, str) else member
     last = F.element_at(F.split(m, "/"), -1)
     return F.lower(m).endswith(".csv") & ~last.startswith("._")
@@ -72,6 +74,7 @@ def data_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
 
 
 def split_fields(line: str | Column) -> Column:
+    """A CSV line split on the commas outside double quotes; empty fields kept."""
     col = F.col(line) if isinstance(line, str) else line
     return F.split(col, FIELD_SEPARATOR, -1)
 

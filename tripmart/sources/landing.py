@@ -28,6 +28,7 @@ _READ_SCHEMA = schemas.struct(
 
 
 def partition_path(root: str, month: str) -> str:
+    """Folder of one month's partition under a landing root."""
     return f"{root.rstrip('/')}/month={parse_month(month)}"
 
 

@@ -10,6 +10,7 @@ from tripmart import schemas
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of a raw table stored as ``<source_dir>/<name>.parquet``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
