@@ -43,7 +43,7 @@ def test_fingerprint_matches_its_definition(text):
 
 
 def test_long_text_is_hashed_whole():
-    text = "same " * 65_600 + " ".join(str(i) for i in range(70_000))
+    text = "same " * 65_600 + "other " * 70_000
     assert sd.fingerprint(text) != sd.fingerprint("same " * 65_600)
     assert sd.fingerprint(text) == plain_fingerprint(text)
 
