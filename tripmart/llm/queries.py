@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import simhash_dedup
+from tripmart.llm import language_id, piece_encoding, simhash_dedup, token_counts, url_rules
 from tripmart.sources.tables import table_path
 
 
@@ -13,6 +15,63 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def _tokenizer_file(name: str) -> bytes:
+    """A vocabulary file from the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def _split(parts: int) -> Column:
+    """The part, from 0, that a document falls in by its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it overflows a context of 2,048 tokens."""
+    tokens = token_counts.token_count_column(F.col("text"), _tokenizer_file("word_bpe_49k.json").decode())
+    return (
+        _table(spark, source_dir, "documents")
+        .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+        .withColumn("over_limit", F.col("n_tokens") > 2048)
+    )
+
+
+def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text decoded from them."""
+    model = _tokenizer_file("piece_bpe_32k.model")
+    docs = _table(spark, source_dir, "documents")
+    ids = docs.select("doc_id", piece_encoding.encode_column(F.col("text"), model).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(piece_encoding.decode_column(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw a fifth of them."""
+    docs = _table(spark, source_dir, "documents").withColumn("held_out", _split(5) == 0)
+    model = language_id.fit(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", language_id.language_column(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+#: Rules for crawled pages: host, beginning of the path, verdict.
+PAGE_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which crawled pages the URL rules let through."""
+    rules = spark.createDataFrame(PAGE_RULES, "rule_host string, rule_path string, verdict string")
+    return url_rules.judge_urls(_table(spark, source_dir, "pages"), rules)
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document, with its fingerprint in hexadecimal."""
     found = simhash_dedup.near_duplicates(_table(spark, source_dir, "documents"), radius=2, shingle_words=3)
