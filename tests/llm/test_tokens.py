@@ -38,11 +38,14 @@ def library():
 
 def test_ids_and_texts_equal_the_library(library):
     with open(f"{folder()}/piece_bpe_32k.model", "rb") as f:
-        codec = piece_encoding.PieceCodec(f.read())
+        model = f.read()
+    codec, back = piece_encoding.PieceCodec(model), piece_encoding.PieceTexts(model)
     texts = odd_texts()
-    for text, ids in zip(texts, codec.encode(texts)):
-        assert ids.tolist() == library.encode(text), repr(text)
-        assert codec.decode(ids.tolist()) == library.decode(ids.tolist()), repr(text)
+    for some in (texts[:50], texts[40:], [None, *texts]):
+        ids, starts = codec.encode(some)
+        for text, a, b in zip(some, starts, starts[1:]):
+            assert ids[a:b].tolist() == library.encode(text or ""), repr(text)
+            assert back.decode(ids[a:b].tolist()) == library.decode(ids[a:b].tolist()), repr(text)
 
 
 @pytest.mark.parametrize("chunk", [7, 40, 1 << 16])
@@ -60,11 +63,9 @@ def test_columns(spark, library):
     with open(f"{folder()}/word_bpe_49k.json", encoding="utf-8") as f:
         definition = f.read()
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "Hello  World")], "doc_id long, text string")
-    ids = docs.select("doc_id", "text", piece_encoding.encode_column(F.col("text"), model).alias("ids"))
-    out = ids.select(
-        "ids",
-        piece_encoding.decode_column(F.col("ids"), model).alias("back"),
-        token_counts.token_count_column(F.col("text"), definition).alias("n"),
-    ).collect()
-    assert [tuple(r) for r in out] == [([], "", 0), ([], "", 0), (library.encode("Hello  World"), "Hello  World", 2)]
-    assert ids.limit(0).collect() == []
+    ids = piece_encoding.encode_texts(docs.withColumn("ids", F.lit("replaced")), model)
+    counts = token_counts.token_count_column(F.col("text"), definition)
+    out = piece_encoding.decode_ids(ids, model).select("doc_id", "ids", "decoded", counts.alias("n"))
+    pieces = library.encode("Hello  World")
+    assert [tuple(r) for r in out.collect()] == [(1, [], "", 0), (2, [], "", 0), (3, pieces, "Hello  World", 2)]
+    assert piece_encoding.decode_ids(ids.limit(0), model).collect() == []

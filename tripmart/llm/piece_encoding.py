@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 SPACE = "▁"
 _UNITS = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 _NO_PAIR = np.int64(1) << 30
 _REMEMBERED_UNITS = 300_000
-#: Characters encoded at once, and the length from which a unit is merged on its own.
-_CHARS_AT_ONCE, _LONG_UNIT = 1 << 22, 1 << 10
+#: Bytes or ids that are worked on at once, and the length from which a unit is merged on its own.
+_AT_ONCE, _LONG_UNIT = 1 << 21, 1 << 10
 
 
 class PieceCodec:
@@ -36,16 +38,12 @@ class PieceCodec:
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = library.get_piece_size()
-        self._texts = [library.id_to_piece(i) for i in range(self.size)]
-        special = [library.is_control(i) or library.is_unknown(i) for i in range(self.size)]
-        plain = [i for i in range(self.size) if not special[i] and not library.is_byte(i)]
-        by_text = {self._texts[i]: i for i in plain}
+        special = (library.is_control, library.is_unknown, library.is_byte)
+        plain = [i for i in range(self.size) if not any(test(i) for test in special)]
+        by_text = {library.id_to_piece(i): i for i in plain}
         if any("\n" in t or SPACE in t.lstrip(SPACE) for t in by_text):
             raise ValueError("pieces of this model reach across words")
         self._byte_ids = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        self._raw = [b"" if special[i] else t.replace(SPACE, " ").encode() for i, t in enumerate(self._texts)]
-        for value, i in enumerate(self._byte_ids):
-            self._raw[i] = bytes([value])
         self._symbols = np.arange(0x110000, dtype=np.int64) + self.size
         for text, i in by_text.items():
             if len(text) == 1:
@@ -66,7 +64,7 @@ class PieceCodec:
         self._keys = np.array(sorted(pairs) + [np.iinfo(np.int64).max], np.int64)
         found = [pairs[k] for k in self._keys[:-1].tolist()] + [(int(_NO_PAIR), 0)]
         self._ranks, self._merged = np.array(found, np.int64).T.copy()
-        self._known: dict[str, list[int]] = {}
+        self._forget()
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = left << 32 | right
@@ -96,7 +94,7 @@ class PieceCodec:
             at = place[at]
             symbols, owner, ranks, merged = symbols[stays], owner[stays], ranks[stays], merged[stays]
             # Only pairs with a merged symbol have changed: the one it begins and the one it ends.
-            changed = np.union1d(at, at[at > 0] - 1)
+            changed = np.concatenate([at, at[at > 0] - 1])
             inside = changed + 1 < symbols.size
             follows = np.minimum(changed + 1, symbols.size - 1)
             inside &= owner[follows] == owner[changed]
@@ -132,87 +130,114 @@ class PieceCodec:
         return np.array([s for s in symbols if s >= 0], np.int64)
 
     def _learn(self, units: list[str]) -> None:
-        """Remember the ids of units that were not known."""
+        """Add the ids of units that were not known to the pool."""
+        long = [u for u in units if len(u) >= _LONG_UNIT]
         short = [u for u in units if len(u) < _LONG_UNIT]
-        found = [(u, self._merge_long(u)) for u in units if len(u) >= _LONG_UNIT]
-        if short:
-            symbols, owner = self._merge_rounds(short)
-            cuts = np.searchsorted(owner, np.arange(1, len(short)))
-            found += zip(short, np.split(symbols, cuts))
-        for unit, symbols in found:
-            ids = symbols.tolist()
-            if symbols.max() >= self.size:
-                ids = [
-                    i
-                    for s in ids
-                    for i in (
-                        [s]
-                        if s < self.size
-                        else self._byte_ids[list(chr(s - self.size).encode("utf-8", "replace"))].tolist()
-                    )
-                ]
-            self._known[unit] = ids
-
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        """Ids of each text, without begin and end ids; none for a null or empty text."""
-        out: list[np.ndarray] = []
-        waiting: list[list[str]] = []
-        chars = 0
-
-        def flush() -> None:
-            nonlocal chars
-            missing = {u for units in waiting for u in units if u not in self._known}
-            if len(self._known) + len(missing) > _REMEMBERED_UNITS:
-                self._known.clear()
-                missing = {u for units in waiting for u in units}
-            if missing:
-                self._learn(list(missing))
-            known = self._known
-            out.extend(np.array([i for u in units for i in known[u]], np.int32) for units in waiting)
-            waiting.clear()
-            chars = 0
-
-        for text in texts:
-            units = _UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else []
-            waiting.append(units)
-            chars += len(text or "")
-            if chars >= _CHARS_AT_ONCE:
-                flush()
-        flush()
-        return out
+        found, owner = self._merge_rounds(short) if short else (np.empty(0, np.int64), np.empty(0, np.int64))
+        apart = [self._merge_long(u) for u in long]
+        symbols = np.concatenate([found, *apart])
+        owner = np.r_[owner, np.repeat(np.arange(len(short), len(units)), [len(a) for a in apart])].astype(np.int64)
+        if (unknown := symbols >= self.size).any():
+            raw = [list(chr(c - self.size).encode("utf-8", "replace")) for c in symbols[unknown].tolist()]
+            times = np.ones(symbols.size, np.int64)
+            times[unknown] = [len(r) for r in raw]
+            symbols, owner, unknown = (np.repeat(x, times) for x in (symbols, owner, unknown))
+            symbols[unknown] = self._byte_ids[np.concatenate(raw)]
+        sizes = np.bincount(owner, minlength=len(units))
+        self._places.update(zip(short + long, range(len(self._sizes), len(self._sizes) + len(units))))
+        self._starts = np.r_[self._starts, self._pool.size + np.cumsum(sizes) - sizes]
+        self._sizes = np.r_[self._sizes, sizes]
+        self._pool = np.r_[self._pool, symbols.astype(np.int32)]
+
+    def _forget(self) -> None:
+        self._places: dict[str, int] = {}
+        self._starts, self._sizes, self._pool = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where in it each text begins and the last ends.
+
+        No begin and end ids are added; a null or empty text has none.
+        """
+        units = [_UNITS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        missing = set().union(*units).difference(self._places)
+        if len(self._places) + len(missing) > _REMEMBERED_UNITS:
+            self._forget()
+            missing = set().union(*units)
+        if missing:
+            self._learn(list(missing))
+        counts = np.fromiter(map(len, units), np.int64, len(units))
+        places = np.fromiter(map(self._places.__getitem__, chain.from_iterable(units)), np.int64, int(counts.sum()))
+        sizes = self._sizes[places]
+        ends = np.r_[0, np.cumsum(sizes)]
+        ids = self._pool[np.repeat(self._starts[places] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[np.r_[0, np.cumsum(counts)]]
+
+
+class PieceTexts:
+    """Texts of a model's ids."""
+
+    def __init__(self, model: bytes):
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._raw = [library.id_to_piece(i).replace(SPACE, " ").encode() for i in range(library.get_piece_size())]
+        for i in range(len(self._raw)):
+            if library.is_control(i):
+                self._raw[i] = b""
+            elif library.is_byte(i):
+                self._raw[i] = bytes([int(library.id_to_piece(i)[3:5], 16)])
 
     def decode(self, ids: Iterable[int]) -> str:
-        """The text of ids: spaces restored, the added first one dropped, bytes joined to characters."""
-        raw = self._raw
-        text = b"".join([raw[i] for i in ids]).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+        """Spaces are restored, the one added in front is dropped, and bytes are joined to characters."""
+        return b"".join(map(self._raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch], name: str, most: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Runs of rows whose values in column ``name`` hold about ``most`` characters or ids, with these values."""
+    for batch in batches:
+        values = batch.column(name)
+        size = pc.binary_length(values) if pa.types.is_string(values.type) else pc.list_value_length(values)
+        run = np.cumsum(size.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                yield batch.slice(a, b - a), values.slice(a, b - a)
+
+
+def _map(frame: DataFrame, name: str, kind: str, rows: Callable) -> DataFrame:
+    """``frame`` with what ``rows`` puts last as column ``name``, replacing any of that name."""
+    kept = frame.drop(name)
+    schema = T.StructType([*kept.schema.fields, T.StructField(name, T._parse_datatype_string(kind))])
+    return frame.mapInArrow(rows, schema)
+
+
+def _append(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    kept = [c for c in batch.schema.names if c != name]
+    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], [*kept, name])
 
 
-def encode_column(text: Column, model: bytes) -> Column:
-    """Ids of each text as an array of ints, exactly as the model's own library gives them.
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` with the ids of column ``text``, exactly as the model's own library gives them.
 
     A null text counts as empty and has no ids. ``model`` is the serialised
-    model, of a vocabulary's size; it travels with the tasks.
+    model, of a vocabulary's size; it travels with the tasks. Column ``ids``
+    comes last and replaces any of that name.
     """
-    made: list[PieceCodec] = []
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        if not made:
-            made.append(PieceCodec(model))
-        return pd.Series(made[0].encode(texts), dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = PieceCodec(model)
+        for batch, texts in _in_parts(batches, text, _AT_ONCE):
+            values, starts = codec.encode(texts.to_pylist())
+            yield _append(batch, ids, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values)))
 
-    return encode(text)
+    return _map(docs, ids, "array<int>", encode)
 
 
-def decode_column(ids: Column, model: bytes) -> Column:
-    """The text of each array of ids; null and empty arrays give an empty text."""
-    made: list[PieceCodec] = []
+def decode_ids(docs: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded") -> DataFrame:
+    """``docs`` with the text of column ``ids``; null and empty arrays give an empty text."""
 
-    @F.pandas_udf("string")
-    def decode(arrays: pd.Series) -> pd.Series:
-        if not made:
-            made.append(PieceCodec(model))
-        return pd.Series(["" if a is None else made[0].decode(a.tolist()) for a in arrays], dtype=object)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = PieceTexts(model)
+        for batch, arrays in _in_parts(batches, ids, _AT_ONCE):
+            found = [texts.decode(a or ()) for a in arrays.to_pylist()]
+            yield _append(batch, text, pa.array(found, pa.string()))
 
-    return decode(ids)
+    return _map(docs, text, "string", decode)

@@ -39,13 +39,12 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
     model = _tokenizer_file("piece_bpe_32k.model")
-    docs = _table(spark, source_dir, "documents")
-    ids = docs.select("doc_id", piece_encoding.encode_column(F.col("text"), model).alias("ids"))
-    return ids.select(
+    ids = piece_encoding.encode_texts(_table(spark, source_dir, "documents").select("doc_id", "text"), model)
+    return piece_encoding.decode_ids(ids.drop("text"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(piece_encoding.decode_column(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
