@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import language_id, piece_encoding, simhash_dedup, token_counts, url_rules
+from tripmart.llm import decontamination, language_id, piece_encoding, private_data, simhash_dedup, token_counts, url_rules
 from tripmart.sources.tables import table_path
 
 
@@ -56,6 +56,29 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the items."""
+    docs, items = _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")
+    return decontamination.find_contamination(docs, items)
+
+
+def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and where each span lies."""
+    found = private_data.find_private_data(_table(spark, source_dir, "documents"))
+    names = F.array(*map(F.lit, private_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        one = lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))
+        return F.array_join(F.transform(spans, one), ",")
+
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+    counts = [
+        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        for k, kind in enumerate(private_data.KINDS[:4])
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 #: Rules for crawled pages: host, beginning of the path, verdict.
 PAGE_RULES = [
     ("net", "/", "block"),
