@@ -122,7 +122,7 @@ def revealing_terms(
         F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together")
     ).where(F.col("contexts") >= least_contexts)
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))).alias("term"))
-    frequency = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
+    frequency = words.groupBy("term").agg(F.count("*").alias("documents"))
     holders = protected.groupBy("value").agg(F.count_distinct("doc_id").alias("holders"))
     share = F.col("together") / F.col("documents")
     bits = F.log2(share * docs.count() / F.col("holders"))

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, language_id, piece_encoding, private_data, simhash_dedup, token_counts, url_rules
+from tripmart.llm import (
+    decontamination,
+    language_id,
+    neighbours,
+    piece_encoding,
+    private_data,
+    simhash_dedup,
+    token_counts,
+    toxicity,
+    url_rules,
+)
 from tripmart.sources.tables import table_path
 
 
@@ -62,6 +72,21 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     return decontamination.find_contamination(docs, items)
 
 
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest rows to every fiftieth embedding."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of a quarter of them."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", (_split(4) == 2).alias("held_out"))
+    labels = _table(spark, source_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity_column(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data of every document: counts by kind, and where each span lies."""
     found = private_data.find_private_data(_table(spark, source_dir, "documents"))
