@@ -82,7 +82,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of a quarter of them."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", (_split(4) == 2).alias("held_out"))
     labels = _table(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.fit(docs.where("not held_out"), labels)
     scored = docs.select("doc_id", "held_out", toxicity.toxicity_column(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
