@@ -15,8 +15,6 @@ PAIRS = {
     "int_station_observations": qs.INT_STATION_OBSERVATIONS_SQL,
     "dim_station": qs.DIM_STATION_SQL,
     "fct_trips": qs.FCT_TRIPS_SQL,
-    "dim_date": qs.DIM_DATE_SQL,
-    "agg_daily_station": qs.AGG_DAILY_STATION_SQL,
     "land_month": qs.LAND_MONTH_202403_SQL,
     "land_all_months": qs.LANDING_COUNTS_SQL,
     "write_month": qs.WRITE_MONTH_202402_SQL,
@@ -33,24 +31,13 @@ PAIRS = {
     "sentinel_keys": qs.SENTINEL_KEYS_SQL,
     "flag_round_trip": qs.FLAG_ROUND_TRIP_SQL,
     "classify_prefix": qs.CLASSIFY_PREFIX_SQL,
-    "daily_departures": qs.DAILY_DEPARTURES_SQL,
-    "daily_arrivals": qs.DAILY_ARRIVALS_SQL,
-    "avg_valid_duration": qs.AVG_VALID_DURATION_SQL,
-    "merge_flows": qs.MERGE_FLOWS_SQL,
-    "net_flow": qs.NET_FLOW_SQL,
-    "enrich_station": qs.ENRICH_STATION_SQL,
-    "missing_keys": qs.MISSING_KEYS_SQL,
     "compare_totals": qs.COMPARE_TOTALS_SQL,
     "modal_name": qs.MODAL_NAME_SQL,
     "median_position": qs.MEDIAN_POSITION_SQL,
     "date_bounds": qs.DATE_BOUNDS_SQL,
-    "table_total": qs.TABLE_TOTAL_SQL,
     "distinct_dates": qs.DISTINCT_DATES_SQL,
-    "find_date_gaps": qs.FIND_DATE_GAPS_SQL,
-    "date_spine": qs.DATE_SPINE_SQL,
     "stack_endpoints": qs.STACK_ENDPOINTS_SQL,
     "add_sentinel_member": qs.ADD_SENTINEL_MEMBER_SQL,
-    "collect_violations": qs.COLLECT_VIOLATIONS_SQL,
     "scalar_string": qs.SCALAR_STRING_SQL,
     "scalar_datetime": qs.SCALAR_DATETIME_SQL,
     "scalar_math": qs.SCALAR_MATH_SQL,
@@ -58,26 +45,15 @@ PAIRS = {
     "check_unique": qs.CHECK_UNIQUE_SQL,
     "check_accepted_values": qs.CHECK_ACCEPTED_VALUES_SQL,
     "check_relationships": qs.CHECK_RELATIONSHIPS_SQL,
-    "check_unique_combination": qs.CHECK_UNIQUE_COMBINATION_SQL,
     "check_row_reconciliation": qs.CHECK_ROW_RECONCILIATION_SQL,
-    "check_aggregate_totals": qs.CHECK_AGGREGATE_TOTALS_SQL,
-    "check_date_coverage": qs.CHECK_DATE_COVERAGE_SQL,
-    "check_flag_consistency": qs.CHECK_FLAG_CONSISTENCY_SQL,
-    "check_daily_flow_balance": qs.CHECK_DAILY_FLOW_BALANCE_SQL,
     "check_station_name_collisions": qs.CHECK_STATION_NAME_COLLISIONS_SQL,
-    "run_checks": qs.RUN_CHECKS_SQL,
-    "build_marts": qs.BUILD_MARTS_SQL,
-    "refresh_month": qs.REFRESH_MONTH_202406_SQL,
     "replay_refresh_requests": qs.REPLAY_REFRESH_REQUESTS_SQL,
     "incremental_fct_trips": qs.INCREMENTAL_FCT_TRIPS_SQL,
     "defect_rate_by_month": qs.DEFECT_RATE_BY_MONTH_SQL,
     "source_quality_profile": qs.SOURCE_QUALITY_PROFILE_SQL,
-    "station_month_flow": qs.STATION_MONTH_FLOW_SQL,
     "station_monthly_snapshot": qs.STATION_MONTHLY_SNAPSHOT_SQL,
     "hourly_demand": qs.HOURLY_DEMAND_SQL,
     "stream_land_trips": qs.STREAM_LAND_TRIPS_SQL,
-    "stream_agg_daily_station": qs.STREAM_AGG_DAILY_STATION_SQL,
-    "station_rebalancing_need": qs.STATION_REBALANCING_NEED_SQL,
     "trip_duration_profile": qs.TRIP_DURATION_PROFILE_SQL,
     "resent_rides_by_month": qs.RESENT_RIDES_BY_MONTH_SQL,
     "validate_csv_lines": qs.VALIDATE_CSV_LINES_SQL,

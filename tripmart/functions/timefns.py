@@ -20,8 +20,8 @@ SECONDS_PER_DAY = 86400
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
 _MONTH_FORMS = (
-    re.compile(r"^(\d{4})(\d{2})$"),  # YYYYMM
-    re.compile(r"^(\d{4})-(\d{2})$"),  # YYYY-MM
+    re.compile(r"([0-9]{4})([0-9]{2})"),  # YYYYMM
+    re.compile(r"([0-9]{4})-([0-9]{2})"),  # YYYY-MM
 )
 
 
@@ -35,7 +35,7 @@ def parse_month(value: str) -> str:
     Raises ``ValueError`` for anything else, including months outside 01-12.
     """
     for form in _MONTH_FORMS:
-        m = form.match(value) if isinstance(value, str) else None
+        m = form.fullmatch(value) if isinstance(value, str) else None
         if m:
             year, month = m.group(1), m.group(2)
             if 1 <= int(month) <= 12:
@@ -45,12 +45,8 @@ def parse_month(value: str) -> str:
 
 def month_bounds(month: str) -> tuple[Column, Column]:
     """First instant of the month and of the next one, as NTZ literals."""
-    yyyymm = parse_month(month)
-    year, mon = int(yyyymm[:4]), int(yyyymm[4:])
-    nxt_year, nxt_mon = (year + 1, 1) if mon == 12 else (year, mon + 1)
-    lo = F.lit(f"{year:04d}-{mon:02d}-01 00:00:00").cast("timestamp_ntz")
-    hi = F.lit(f"{nxt_year:04d}-{nxt_mon:02d}-01 00:00:00").cast("timestamp_ntz")
-    return lo, hi
+    first_day = F.to_date(F.lit(parse_month(month)), "yyyyMM")
+    return first_day.cast("timestamp_ntz"), F.add_months(first_day, 1).cast("timestamp_ntz")
 
 
 def in_month(ts: str | Column, month: str) -> Column:

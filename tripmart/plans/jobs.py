@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,9 +106,12 @@ def build_marts(spark: SparkSession, landing_root: str, marts_root: str) -> Data
     Staging and observations stay lazy views; the four marts are written to
     a new run folder and read back, the 39 tests run over them, and the run
     is published only if every test passes. A failed build leaves the
-    previously published marts in place.
+    previously published marts in place, and so does a landing zone that is
+    missing or holds no trips, which is an error.
     """
     landed = landing.read_landing(spark, landing_root)
+    if landed.isEmpty():
+        raise ValueError(f"no landed trips under {landing_root}")
     run_id = publish.new_run_id()
     results = check_marts(write_marts(spark, landed, marts_root, run_id)).collect()
     if all(r["passed"] for r in results):
@@ -140,7 +142,7 @@ def refresh_month(
 
 
 # Accepted spellings of a requested month.
-MONTH_KEY_FORMS = (r"^\d{4}-\d{2}-01$", r"^\d{4}-\d{2}$", r"^\d{6}$")
+MONTH_KEY_FORMS = (r"\A[0-9]{4}-[0-9]{2}-01\z", r"\A[0-9]{4}-[0-9]{2}\z", r"\A[0-9]{6}\z")
 
 
 def requested_month(key: str = "partition_key"):
@@ -172,26 +174,11 @@ def replay_refresh_requests(
         r["month"]
         for r in reqs.where(F.col("month").isin(file_months)).select("month").distinct().collect()
     ]
+    rows = landing_ops.land_all_rows(records.where(F.col("file_month").isin(wanted)))
+    landed_counts = rows.groupBy(F.col("partition_month").alias("month")).agg(F.count("*").alias("_landed"))
     if wanted:
-        rows = landing_ops.land_all_rows(records.where(F.col("file_month").isin(wanted)))
-        landing.write_months(rows, landing_root)
-        present = {
-            r["partition_month"]
-            for r in landing.read_landing(spark, landing_root)
-            .where(F.col("partition_month").isin(wanted))
-            .select("partition_month")
-            .distinct()
-            .collect()
-        }
-        empty = [m for m in wanted if m not in present]
-        empty_df = spark.createDataFrame([], schemas.LANDED)
-        for m in empty:
-            landing.write_month(empty_df, landing_root, m)
-    landed_counts = (
-        landing.read_landing(spark, landing_root)
-        .groupBy(F.col("partition_month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("_landed"))
-    )
+        landed = {r["month"] for r in landed_counts.collect()}
+        landing.write_months(rows, landing_root, [m for m in wanted if m not in landed])
     out = reqs.join(files, "month", "left").join(landed_counts, "month", "left")
     outcome = (
         F.when(F.col("month").isNull(), "invalid")
@@ -225,6 +212,7 @@ def update_fact_months(landed: DataFrame, fact_root: str, months: Sequence[str])
     spark = landed.sparkSession
     named = list(dict.fromkeys(parse_month(m) for m in months))
     rows = landed.where(F.col("partition_month").isin(named))
+    present = {r["partition_month"] for r in rows.select("partition_month").distinct().collect()}
     fct = models.fct_trips(models.stg_trips(rows), keep=("partition_month",))
     (
         fct.write.mode("overwrite")
@@ -233,14 +221,6 @@ def update_fact_months(landed: DataFrame, fact_root: str, months: Sequence[str])
         .partitionBy("partition_month")
         .parquet(fact_root)
     )
-    written = read_fact(spark, fact_root)
-    present = {
-        r["partition_month"]
-        for r in written.where(F.col("partition_month").isin(named))
-        .select("partition_month")
-        .distinct()
-        .collect()
-    }
     empty = spark.createDataFrame([], schemas.FCT_TRIPS)
     for m in named:
         if m not in present:
@@ -250,10 +230,7 @@ def update_fact_months(landed: DataFrame, fact_root: str, months: Sequence[str])
 
 def read_fact(spark: SparkSession, fact_root: str) -> DataFrame:
     """The month-partitioned fact, with ``partition_month`` kept as text."""
-    try:
-        df = spark.read.schema(FACT_SCHEMA).option("basePath", fact_root).parquet(fact_root)
-    except AnalysisException:
-        return spark.createDataFrame([], FACT_SCHEMA)
+    df = spark.read.schema(FACT_SCHEMA).option("basePath", fact_root).parquet(fact_root)
     return df.select(*FACT_SCHEMA.fieldNames())
 
 

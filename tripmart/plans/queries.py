@@ -54,6 +54,11 @@ def _agg(spark: SparkSession, source_dir: str) -> DataFrame:
 # Models --------------------------------------------------------------------
 
 
+def _as_table(df: DataFrame, name: str) -> DataFrame:
+    """The model written as a fully replaced table and read back."""
+    return publish.materialize(df, name, "table", "marts", new_work_dir(df.sparkSession, "models"))
+
+
 def stg_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged trips over every landed month."""
     return _stg(spark, source_dir)
@@ -66,22 +71,22 @@ def int_station_observations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Station dimension: modal name, exact median position, count, group, plus UNKNOWN."""
-    return _dim_station(spark, source_dir)
+    return _as_table(_dim_station(spark, source_dir), "dim_station")
 
 
 def fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip fact over every landed month: keys, minutes, calendar attributes, flags."""
-    return _fct(spark, source_dir)
+    return _as_table(_fct(spark, source_dir), "fct_trips")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap-free calendar from the first to the last trip date."""
-    return models.dim_date(_fct(spark, source_dir))
+    return _as_table(models.dim_date(_fct(spark, source_dir)), "dim_date")
 
 
 def agg_daily_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily per-station departures, arrivals, net flow, valid-trip mean and mix."""
-    return _agg(spark, source_dir)
+    return _as_table(_agg(spark, source_dir), "agg_daily_station")
 
 
 # Landing and sources -------------------------------------------------------

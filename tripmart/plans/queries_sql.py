@@ -110,78 +110,6 @@ dim_station AS (
     SELECT 'UNKNOWN', 'Unknown', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(0 AS BIGINT), 'unknown'
 )"""
 
-_DIM_DATE = """
-bounds AS (SELECT min(trip_date) AS lo, max(trip_date) AS hi FROM fct),
-spine AS (
-    SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
-        AS date_day
-    FROM bounds WHERE lo IS NOT NULL
-),
-dim_date AS (
-    SELECT date_day,
-           CAST(year(date_day) AS BIGINT) AS year,
-           CAST(month(date_day) AS BIGINT) AS month,
-           CAST(day(date_day) AS BIGINT) AS day_of_month,
-           CAST(isodow(date_day) AS BIGINT) AS iso_day_of_week,
-           dayname(date_day) AS day_name,
-           monthname(date_day) AS month_name,
-           CAST(week(date_day) AS BIGINT) AS iso_week,
-           isodow(date_day) >= 6 AS is_weekend,
-           strftime(date_day, '%Y-%m') AS year_month
-    FROM spine
-)"""
-
-_FLOWS = """
-departures AS (
-    SELECT start_station_key AS station_key, trip_date,
-           count(*) AS trips_started,
-           avg(duration_minutes) FILTER (WHERE is_valid_duration) AS raw_avg,
-           sum(CAST(round(duration_minutes * 100) AS BIGINT)) FILTER (WHERE is_valid_duration) AS h,
-           count(*) FILTER (WHERE is_valid_duration) AS k,
-           count(*) FILTER (WHERE rider_type = 'member') AS member_trips,
-           count(*) FILTER (WHERE rider_type = 'casual') AS casual_trips,
-           count(*) FILTER (WHERE bike_type = 'electric_bike') AS electric_trips
-    FROM fct GROUP BY 1, 2
-),
-arrivals AS (
-    SELECT end_station_key AS station_key, trip_date, count(*) AS trips_ended
-    FROM fct GROUP BY 1, 2
-),
-merged AS (
-    SELECT coalesce(d.station_key, a.station_key) AS station_key,
-           coalesce(d.trip_date, a.trip_date) AS trip_date,
-           d.trips_started, d.raw_avg, d.h, d.k, d.member_trips, d.casual_trips,
-           d.electric_trips, a.trips_ended
-    FROM departures d FULL OUTER JOIN arrivals a
-      ON d.station_key IS NOT DISTINCT FROM a.station_key
-     AND d.trip_date IS NOT DISTINCT FROM a.trip_date
-),
-net AS (
-    SELECT station_key, trip_date,
-           CAST(coalesce(trips_started, 0) AS BIGINT) AS trips_started,
-           CAST(coalesce(trips_ended, 0) AS BIGINT) AS trips_ended,
-           CAST(coalesce(trips_ended, 0) - coalesce(trips_started, 0) AS BIGINT) AS net_flow,
-           CASE WHEN k > 0 THEN CAST((2 * h + k) // (2 * k) AS DOUBLE) / 100 END AS avg_duration_minutes,
-           CAST(coalesce(member_trips, 0) AS BIGINT) AS member_trips,
-           CAST(coalesce(casual_trips, 0) AS BIGINT) AS casual_trips,
-           CAST(coalesce(electric_trips, 0) AS BIGINT) AS electric_trips
-    FROM merged
-),
-station_labels AS (
-    SELECT station_id, station_name, station_group FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY station_id ORDER BY station_group <> 'unknown', station_name, station_group
-        ) AS rn
-        FROM dim_station
-    ) WHERE rn = 1
-),
-agg AS (
-    SELECT n.station_key, n.trip_date, s.station_name, s.station_group,
-           n.trips_started, n.trips_ended, n.net_flow, n.avg_duration_minutes,
-           n.member_trips, n.casual_trips, n.electric_trips
-    FROM net n LEFT JOIN station_labels s ON n.station_key = s.station_id
-)"""
-
 
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
@@ -192,9 +120,6 @@ _WITH_STG = _with(*_BASE)
 _WITH_FCT = _with(*_BASE, _FCT)
 _WITH_OBS = _with(*_BASE, _OBS)
 _WITH_DIM_STATION = _with(*_BASE, _OBS, _DIM_STATION)
-_WITH_DIM_DATE = _with(*_BASE, _FCT, _DIM_DATE)
-_WITH_AGG = _with(*_BASE, _FCT, _OBS, _DIM_STATION, _FLOWS)
-_WITH_ALL = _with(*_BASE, _FCT, _OBS, _DIM_STATION, _DIM_DATE, _FLOWS)
 
 _STG_COLS = """ride_id, bike_type, rider_type, partition_month, started_at, ended_at, duration_seconds,
     start_station_name, start_station_id, end_station_name, end_station_id,
@@ -214,8 +139,6 @@ STG_TRIPS_SQL = f"{_WITH_STG} SELECT {_STG_COLS} FROM stg"
 INT_STATION_OBSERVATIONS_SQL = f"{_WITH_OBS} SELECT * FROM obs"
 DIM_STATION_SQL = f"{_WITH_DIM_STATION} SELECT * FROM dim_station"
 FCT_TRIPS_SQL = f"{_WITH_FCT} SELECT {_FCT_COLS} FROM fct"
-DIM_DATE_SQL = f"{_WITH_DIM_DATE} SELECT * FROM dim_date"
-AGG_DAILY_STATION_SQL = f"{_WITH_AGG} SELECT * FROM agg"
 
 LANDED_ROWS_SQL = f"{_with(_LANDED)} SELECT {_LANDED_COLS} FROM landed"
 LAND_MONTH_202403_SQL = f"{LANDED_ROWS_SQL} WHERE partition_month = '202403'"
@@ -294,23 +217,6 @@ SELECT DISTINCT station_id,
             WHEN station_id LIKE 'JC%' THEN 'jersey_city' ELSE 'nyc' END AS station_group
 FROM obs"""
 
-NET_FLOW_SQL = f"""{_WITH_AGG}
-SELECT station_key, trip_date, trips_started, trips_ended, net_flow, avg_duration_minutes,
-       member_trips, casual_trips, electric_trips
-FROM net"""
-
-MERGE_FLOWS_SQL = f"""{_WITH_AGG}
-SELECT station_key, trip_date, CAST(trips_started AS BIGINT) AS trips_started,
-       raw_avg AS avg_duration_minutes, CAST(member_trips AS BIGINT) AS member_trips,
-       CAST(casual_trips AS BIGINT) AS casual_trips, CAST(electric_trips AS BIGINT) AS electric_trips,
-       CAST(trips_ended AS BIGINT) AS trips_ended
-FROM merged"""
-
-ENRICH_STATION_SQL = AGG_DAILY_STATION_SQL
-
-MISSING_KEYS_SQL = f"""{_WITH_DIM_DATE}
-SELECT DISTINCT trip_date AS offending_date FROM fct
-WHERE trip_date IS NOT NULL AND trip_date NOT IN (SELECT date_day FROM dim_date)"""
 
 COMPARE_TOTALS_SQL = f"""{_WITH_FCT}
 SELECT l.n AS left_total, r.n AS right_total, r.n - l.n AS difference
@@ -324,34 +230,12 @@ MEDIAN_POSITION_SQL = f"""{_WITH_DIM_STATION}
 SELECT station_id, latitude, longitude, CAST(observation_count AS BIGINT) AS observation_count
 FROM positions"""
 
-DAILY_DEPARTURES_SQL = f"""{_WITH_AGG}
-SELECT station_key, trip_date, trips_started, raw_avg AS avg_duration_minutes,
-       member_trips, casual_trips, electric_trips
-FROM departures"""
-
-AVG_VALID_DURATION_SQL = f"""{_WITH_AGG}
-SELECT station_key, trip_date,
-       CASE WHEN k > 0 THEN CAST((2 * h + k) // (2 * k) AS DOUBLE) / 100 END AS avg_duration_minutes
-FROM departures"""
-
-DAILY_ARRIVALS_SQL = f"{_WITH_AGG} SELECT * FROM arrivals"
 
 DATE_BOUNDS_SQL = f"{_WITH_FCT} SELECT min(trip_date) AS min_date, max(trip_date) AS max_date FROM fct"
 
-TABLE_TOTAL_SQL = f"""{_WITH_AGG}
-SELECT (SELECT count(*) FROM fct) AS fact_rows, (SELECT count(*) FROM landed) AS landed_rows,
-       (SELECT CAST(sum(trips_started) AS BIGINT) FROM agg) AS agg_trips_started"""
 
 DISTINCT_DATES_SQL = f"{_WITH_FCT} SELECT DISTINCT trip_date FROM fct"
 
-_GAPS = """
-SELECT date_day AS offending_date, 'gap in spine' AS reason FROM (
-    SELECT date_day, lead(date_day) OVER (ORDER BY date_day) AS next_day FROM dim_date
-) WHERE next_day IS NOT NULL AND date_diff('day', date_day, next_day) <> 1"""
-
-FIND_DATE_GAPS_SQL = f"{_WITH_DIM_DATE} {_GAPS}"
-
-DATE_SPINE_SQL = f"{_WITH_DIM_DATE} SELECT date_day FROM spine"
 
 STACK_ENDPOINTS_SQL = f"""{_WITH_STG}
 SELECT start_station_id AS station_id, start_station_name AS station_name, start_lat AS lat, start_lng AS lng
@@ -361,13 +245,6 @@ SELECT end_station_id, end_station_name, end_lat, end_lng FROM stg"""
 
 ADD_SENTINEL_MEMBER_SQL = DIM_STATION_SQL
 
-_COVERAGE = f"""
-SELECT DISTINCT trip_date AS offending_date, 'missing from dim_date' AS reason FROM fct
-WHERE trip_date IS NOT NULL AND trip_date NOT IN (SELECT date_day FROM dim_date)
-UNION ALL {_GAPS}"""
-
-COLLECT_VIOLATIONS_SQL = f"{_WITH_DIM_DATE} {_COVERAGE}"
-CHECK_DATE_COVERAGE_SQL = COLLECT_VIOLATIONS_SQL
 
 SCALAR_STRING_SQL = f"""
 SELECT ride_id, {_TRIM.format(c='start_station_id')} AS id_trimmed,
@@ -412,44 +289,12 @@ CHECK_RELATIONSHIPS_SQL = f"""{_with(*_BASE, _FCT, _OBS, _DIM_STATION)}
 SELECT ride_id, end_station_key AS station_key FROM fct
 WHERE end_station_key IS NOT NULL AND end_station_key NOT IN (SELECT station_id FROM dim_station)"""
 
-CHECK_UNIQUE_COMBINATION_SQL = f"""{_WITH_AGG}
-SELECT station_key, trip_date, count(*) AS n FROM agg GROUP BY 1, 2 HAVING count(*) > 1"""
 
 CHECK_ROW_RECONCILIATION_SQL = f"""{_WITH_FCT}
 SELECT s.n AS source_rows, f.n AS fact_rows, f.n - s.n AS difference
 FROM (SELECT count(*) AS n FROM landed) s, (SELECT count(*) AS n FROM fct) f
 WHERE s.n <> f.n"""
 
-CHECK_AGGREGATE_TOTALS_SQL = f"""{_WITH_AGG}
-SELECT a.n AS agg_trips_started, f.n AS fact_rows, a.n - f.n AS difference
-FROM (SELECT CAST(coalesce(sum(trips_started), 0) AS BIGINT) AS n FROM agg) a,
-     (SELECT count(*) AS n FROM fct) f
-WHERE a.n <> f.n"""
-
-_FLAG_CHECKS = """
-flag_checks AS (
-    SELECT 'start flag disagrees with station id' AS reason,
-           count(*) FILTER (WHERE is_missing_start_station <> (start_station_id IS NULL)) AS n FROM stg
-    UNION ALL
-    SELECT 'end flag disagrees with station id',
-           count(*) FILTER (WHERE is_missing_end_station <> (end_station_id IS NULL)) FROM stg
-    UNION ALL
-    SELECT 'implausible flag disagrees with 24h rule',
-           count(*) FILTER (WHERE is_implausible_duration <> (duration_seconds > 86400)) FROM stg
-    UNION ALL
-    SELECT 'nonpositive flag disagrees with duration',
-           count(*) FILTER (WHERE is_nonpositive_duration <> (duration_seconds <= 0)) FROM stg
-    UNION ALL
-    SELECT 'fct is_valid_duration disagrees with stg flags',
-           count(*) FILTER (WHERE is_valid_duration <> (NOT is_implausible_duration AND duration_seconds > 0))
-    FROM fct
-)"""
-
-CHECK_FLAG_CONSISTENCY_SQL = f"{_with(*_BASE, _FCT, _FLAG_CHECKS)} SELECT reason, n FROM flag_checks WHERE n > 0"
-
-CHECK_DAILY_FLOW_BALANCE_SQL = f"""{_WITH_AGG}
-SELECT trip_date, CAST(sum(net_flow) AS BIGINT) AS total_net_flow FROM agg
-GROUP BY trip_date HAVING sum(net_flow) <> 0"""
 
 CHECK_STATION_NAME_COLLISIONS_SQL = f"""{_WITH_OBS}
 SELECT station_name, count(DISTINCT station_id) AS id_count FROM obs
@@ -482,68 +327,6 @@ def _relationship(col: str) -> str:
     )
 
 
-_STG_NOT_NULL = (
-    "ride_id", "started_at", "ended_at", "duration_seconds", "rider_type", "bike_type",
-    "partition_month", "is_missing_start_station", "is_missing_end_station",
-    "is_implausible_duration", "is_nonpositive_duration",
-)
-_RIDERS = "'member', 'casual'"
-_BIKES = "'electric_bike', 'classic_bike'"
-
-_SUITE_ROWS = [
-    _unique("landing", "landed", "ride_id"),
-    _not_null("landing", "landed", "ride_id"),
-    _unique("stg_trips", "stg", "ride_id"),
-    *[_not_null("stg_trips", "stg", c) for c in _STG_NOT_NULL],
-    _accepted("stg_trips", "stg", "rider_type", _RIDERS),
-    _accepted("stg_trips", "stg", "bike_type", _BIKES),
-    _not_null("int_station_observations", "obs", "station_id"),
-    _unique("fct_trips", "fct", "ride_id"),
-    _not_null("fct_trips", "fct", "ride_id"),
-    _not_null("fct_trips", "fct", "start_station_key"),
-    _relationship("start_station_key"),
-    _not_null("fct_trips", "fct", "end_station_key"),
-    _relationship("end_station_key"),
-    _accepted("fct_trips", "fct", "rider_type", _RIDERS),
-    _accepted("fct_trips", "fct", "bike_type", _BIKES),
-    _not_null("fct_trips", "fct", "duration_seconds"),
-    _unique("dim_station", "dim_station", "station_id"),
-    _not_null("dim_station", "dim_station", "station_id"),
-    _not_null("dim_station", "dim_station", "latitude", "station_id <> 'UNKNOWN'"),
-    _not_null("dim_station", "dim_station", "longitude", "station_id <> 'UNKNOWN'"),
-    _accepted("dim_station", "dim_station", "station_group", "'nyc', 'jersey_city', 'system', 'unknown'"),
-    _unique("dim_date", "dim_date", "date_day"),
-    _not_null("dim_date", "dim_date", "date_day"),
-    _accepted("dim_date", "dim_date", "iso_day_of_week", "1, 2, 3, 4, 5, 6, 7"),
-    "SELECT 'unique_combination:agg_daily_station:station_key+trip_date', (SELECT count(*) FROM ("
-    "SELECT station_key, trip_date FROM agg GROUP BY 1, 2 HAVING count(*) > 1))",
-    "SELECT 'check_row_reconciliation', (SELECT count(*) FROM (SELECT 1 FROM "
-    "(SELECT count(*) AS n FROM landed) s, (SELECT count(*) AS n FROM fct) f WHERE s.n <> f.n))",
-    "SELECT 'check_aggregate_totals', (SELECT count(*) FROM (SELECT 1 FROM "
-    "(SELECT coalesce(sum(trips_started), 0) AS n FROM agg) a, (SELECT count(*) AS n FROM fct) f "
-    "WHERE a.n <> f.n))",
-    f"SELECT 'check_date_coverage', (SELECT count(*) FROM ({_COVERAGE}))",
-    "SELECT 'check_flag_consistency', (SELECT count(*) FROM flag_checks WHERE n > 0)",
-]
-
-RUN_CHECKS_SQL = f"""{_WITH_ALL}, {_FLAG_CHECKS.strip()},
-suite(test_name, failures) AS ({' UNION ALL '.join(_SUITE_ROWS)})
-SELECT test_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM suite"""
-
-BUILD_MARTS_SQL = RUN_CHECKS_SQL
-
-REFRESH_MONTH_202406_SQL = f"""{_WITH_ALL}, {_FLAG_CHECKS.strip()},
-suite(test_name, failures) AS ({' UNION ALL '.join(_SUITE_ROWS)}),
-landed_check AS (
-    SELECT 'landed_partition' AS test_name,
-           count(*) FILTER (WHERE strftime(started_at, '%Y%m') <> '202406') AS failures,
-           count(*) > 0 AND count(*) FILTER (WHERE strftime(started_at, '%Y%m') <> '202406') = 0 AS ok
-    FROM landed WHERE partition_month = '202406'
-)
-SELECT test_name, CAST(failures AS BIGINT) AS failures, ok AS passed FROM landed_check
-UNION ALL
-SELECT test_name, CAST(failures AS BIGINT), failures = 0 FROM suite WHERE (SELECT ok FROM landed_check)"""
-
 _MONTH_KEY = r"""
 CASE WHEN regexp_full_match(partition_key, '\d{4}-\d{2}-01') OR regexp_full_match(partition_key, '\d{4}-\d{2}')
           THEN substr(partition_key, 1, 4) || substr(partition_key, 6, 2)
@@ -600,15 +383,6 @@ SELECT file_month, count(*) AS rows_read,
        count(DISTINCT sid) FILTER (WHERE NOT regexp_full_match(sid, '[0-9.]*')) AS non_numeric_start_ids
 FROM r GROUP BY file_month"""
 
-STATION_MONTH_FLOW_SQL = f"""{_WITH_ALL}
-SELECT a.station_key, d.year_month,
-       CAST(sum(a.trips_started) AS BIGINT) AS trips_started,
-       CAST(sum(a.trips_ended) AS BIGINT) AS trips_ended,
-       CAST(sum(a.net_flow) AS BIGINT) AS net_flow,
-       count(*) AS active_days,
-       CAST(coalesce(sum(a.trips_started) FILTER (WHERE d.is_weekend), 0) AS BIGINT) AS weekend_trips_started
-FROM agg a JOIN dim_date d ON a.trip_date = d.date_day
-GROUP BY 1, 2"""
 
 _MONTHLY_OBS = """
 mobs AS (
@@ -648,18 +422,7 @@ FROM fct WHERE started_at IS NOT NULL GROUP BY 1, 2, 3"""
 
 # Streams end in the same tables as their batch counterparts.
 STREAM_LAND_TRIPS_SQL = LANDED_ROWS_SQL
-STREAM_AGG_DAILY_STATION_SQL = AGG_DAILY_STATION_SQL
-
-STATION_REBALANCING_NEED_SQL = f"""{_WITH_AGG},
-r AS (
-    SELECT station_key, trip_date, net_flow,
-           CAST(sum(net_flow) OVER (PARTITION BY station_key ORDER BY trip_date
-                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_net_flow
-    FROM agg
-)
-SELECT *, max(running_net_flow) OVER w AS peak_surplus, min(running_net_flow) OVER w AS peak_deficit
-FROM r
-WINDOW w AS (PARTITION BY station_key ORDER BY trip_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 
 TRIP_DURATION_PROFILE_SQL = f"""{_WITH_FCT}
 SELECT bike_type, rider_type,

@@ -68,11 +68,11 @@ def write_months(df: DataFrame, root: str, empty_months: Iterable[str] = ()) ->
 
 
 def read_landing(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
-    """Every landed month, or only ``month``; the filter prunes partitions."""
-    try:
-        df = spark.read.schema(_READ_SCHEMA).option("basePath", root).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.LANDED)
+    """Every landed month, or only ``month``; the filter prunes partitions.
+
+    A month that was never landed has no rows. A missing root is an error.
+    """
+    df = spark.read.schema(_READ_SCHEMA).option("basePath", root).parquet(root)
     if month is not None:
         df = df.where(F.col("month") == parse_month(month))
     return df.select(*schemas.LANDED_COLUMNS)

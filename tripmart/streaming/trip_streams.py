@@ -25,7 +25,8 @@ from tripmart import schemas
 from tripmart.operators import aggregates, joins, landing_ops
 from tripmart.plans import models
 
-SOURCE_PATTERN = "trip_records*.parquet"
+#: One table, or files numbered or dated behind a dash, dot or underscore; each may be a folder of part files.
+SOURCE_PATTERN = "trip_records{,[-._][0-9]*}.parquet"
 
 _LANDED_READ = schemas.struct(
     *[(f.name, f.dataType) for f in schemas.LANDED.fields], ("month", schemas.S)
@@ -48,10 +49,10 @@ def read_trip_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Trip file rows as a stream of new Parquet files in ``source_dir``."""
-    reader = spark.readStream.schema(schemas.TRIP_RECORDS).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schemas.TRIP_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def _start(writer, available_now: bool, once: bool):
