@@ -1,4 +1,4 @@
-"""Exact medians against numpy, on both the one-pass and the ranked path."""
+"""Exact medians against numpy."""
 
 import numpy as np
 import pytest
@@ -33,12 +33,16 @@ def _expected(rows):
     return out
 
 
-@pytest.mark.parametrize("max_rows", [aggregates.HOLISTIC_MAX_ROWS, 100, 1])
-def test_median_position_matches_numpy(spark, max_rows):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_median_position_matches_numpy(spark, reuse):
     rows = _data()
     df = spark.createDataFrame(rows, "station_id string, lat double, lng double").repartition(7)
-    got = {r.station_id: (r.latitude, r.longitude, r.observation_count)
-           for r in aggregates.median_position(df, max_rows=max_rows).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = {r.station_id: (r.latitude, r.longitude, r.observation_count)
+               for r in aggregates.median_position(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
     want = _expected(rows)
     assert set(got) == set(want)
     for k, (lat, lng, n) in want.items():
@@ -61,10 +65,17 @@ def test_ranked_counts_cover_every_rank_once(spark):
         assert all(a[2] == b[1] for a, b in zip(items, items[1:]))
 
 
-def test_heavy_keys_are_found(spark):
-    df = spark.createDataFrame(_data(), "station_id string, lat double, lng double")
-    heavy, n = aggregates.heavy_keys(aggregates.key_counts(df, ["station_id"]), ["station_id"], 1000)
-    assert n == 1 and heavy.collect()[0].station_id == "hub"
+def test_a_hub_of_many_values_is_exact_without_shuffle_reuse(spark):
+    # Made-up positions: one station with 300,000 distinct values, in no order.
+    n = 300_000
+    at = (F.col("id") * 7919) % n
+    df = spark.range(n).select(F.lit("hub").alias("station_id"), at.cast("double").alias("lat"), (-at).cast("double").alias("lng"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = [tuple(r) for r in aggregates.median_position(df).collect()]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == [("hub", (n - 1) / 2, -(n - 1) / 2, n)]
 
 
 def test_modal_name_prefers_count_then_lowest_name(spark):
@@ -88,9 +99,9 @@ def test_approx_median_is_within_the_rank_bound(spark):
         assert lo - n / 100 - 1 <= n / 2 <= hi + n / 100 + 1
 
 
-def test_a_heavy_null_key_is_ranked_too(spark):
+def test_a_null_key_has_a_median_too(spark):
     rows = [(None, float(i), float(-i)) for i in range(50)] + [("a", 1.0, 2.0), ("a", 3.0, 4.0)]
     df = spark.createDataFrame(rows, "station_id string, lat double, lng double")
     got = {r.station_id: (r.latitude, r.longitude, r.observation_count)
-           for r in aggregates.median_position(df, max_rows=10).collect()}
+           for r in aggregates.median_position(df).collect()}
     assert got == {None: (24.5, -24.5, 50), "a": (2.0, 3.0, 2)}

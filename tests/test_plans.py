@@ -56,13 +56,14 @@ def test_ranked_median_never_gathers_a_key_in_one_partition(spark):
     # Made-up positions: one hot key and a few small ones.
     rows = [("hot", float(i % 97), float(i % 89)) for i in range(2000)] + [("a", 1.0, 2.0), ("b", 3.0, 4.0)]
     df = spark.createDataFrame(rows, "station_id string, lat double, lng double")
-    med = aggregates.median_position(df, max_rows=100)
+    slices = aggregates.value_slices(df, ["station_id"], "lat")
+    assert slices.where("station_id = 'hot'").select("_pid").distinct().count() > 1
+    med = aggregates.median_position(df)
     med.collect()
     plan = _plan(med)
-    assert "rangepartitioning(station_id" in plan
     assert "Window [sum(_cnt" in plan and "[_pid" in plan
     assert "SinglePartition" not in plan
-    assert "percentile(" in plan
+    assert "percentile(" not in plan and "median(" not in plan
 
 
 def test_calendar_gaps_need_no_window(spark, data_dir):

@@ -1,11 +1,9 @@
 """Grouped aggregates of observations and trips.
 
 Every aggregate here is decomposable (Spark combines it map-side before the
-shuffle), except the exact median. That one uses Spark's exact percentile
-only for keys whose row count bounds its per-task state, and ranks the
-values of larger keys across partitions, so that no unbounded group is ever
-gathered into one task: a hub station holding a third of all rows is split
-across partitions.
+shuffle), except the exact median. That one ranks values across partitions,
+so that no unbounded group is ever gathered into one task: a hub station
+holding a third of all rows is split across partitions.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import arith
-from tripmart.operators.joins import BROADCAST_MAX_ROWS
+from tripmart.session import checkpoint_root
 
 
 def _partitions(df: DataFrame) -> int:
@@ -32,6 +30,18 @@ def _same_keys(keys: Sequence[str], left: str = "_l", right: str = "_r"):
     return cond
 
 
+def value_slices(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Distinct (keys, value) pairs with their count ``_cnt`` and range partition ``_pid``.
+
+    The result is checkpointed: partitioning the pairs again could cut them
+    elsewhere, so all that depends on ``_pid`` must read one copy.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    ordered = counts.repartitionByRange(_partitions(df), *keys, value)
+    return ordered.withColumn("_pid", F.spark_partition_id()).checkpoint()
+
+
 def ranked_value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Distinct (keys, value) pairs with their counts and global ranks.
 
@@ -45,14 +55,7 @@ def ranked_value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataF
     the key's earlier slices; every step works on bounded slices.
     """
     keys = list(keys)
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-    )
-    ordered = counts.repartitionByRange(_partitions(df), *keys, value).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    ordered = value_slices(df, keys, value)
     slice_w = Window.partitionBy("_pid", *keys)
     ordered = ordered.withColumns(
         {
@@ -115,39 +118,17 @@ def exact_median(
     )
 
 
-# Keys with at most this many rows are reduced with Spark's exact percentile
-# aggregate, whose state per key holds at most one entry per row. Keys above
-# it are ranked across partitions instead.
-HOLISTIC_MAX_ROWS = 1_000_000
-
-
-def heavy_keys(key_counts: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, int]:
-    """Keys of a (keys, n) table with more than ``max_rows`` rows, and how many.
+def median_position(
+    obs: DataFrame, keys: Sequence[str] = ("station_id",), lat: str = "lat", lng: str = "lng"
+) -> DataFrame:
+    """Exact median latitude and longitude, each taken separately, per key.
 
-    A key's distinct values cannot outnumber its rows, so every other key is
-    safe for a one-task exact aggregate. Only keys can reach the driver here,
-    and at most (total rows / max_rows) of them.
+    The input is expected to hold complete observations;
+    ``observation_count`` counts its rows per key. Values are ranked across
+    partitions by :func:`exact_median`, whatever a key's size, so no task
+    holds all values of a station.
     """
-    heavy = key_counts.where(F.col("n") > max_rows).select(*keys)
-    return heavy, heavy.count()
-
-
-def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows per key, as (keys, n)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _split_by_keys(df: DataFrame, heavy: DataFrame, n_heavy: int, keys: list[str]):
-    """Rows of light keys and rows of heavy keys; the key list is broadcast when small."""
-    side = F.broadcast(heavy) if n_heavy <= BROADCAST_MAX_ROWS else heavy
-    left, cond = df.alias("_l"), _same_keys(keys)
-    return (
-        left.join(side.alias("_r"), cond, "left_anti").select("_l.*"),
-        left.join(side.alias("_r"), cond, "left_semi").select("_l.*"),
-    )
-
-
-def _ranked_position(obs: DataFrame, keys: list[str], lat: str, lng: str) -> DataFrame:
+    keys = list(keys)
     stacked = obs.select(
         *keys,
         F.inline(
@@ -165,39 +146,6 @@ def _ranked_position(obs: DataFrame, keys: list[str], lat: str, lng: str) -> Dat
     )
 
 
-def median_position(
-    obs: DataFrame,
-    keys: Sequence[str] = ("station_id",),
-    lat: str = "lat",
-    lng: str = "lng",
-    max_rows: int = HOLISTIC_MAX_ROWS,
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """Exact median latitude and longitude, each taken separately, per key.
-
-    The input is expected to hold complete observations;
-    ``observation_count`` counts its rows per key. Keys with at most
-    ``max_rows`` rows use the built-in exact median in one aggregation;
-    larger keys (a hub station, say) are ranked across partitions by
-    ``exact_median``, so no task ever holds an unbounded set of values.
-    ``counts`` may pass precomputed (keys, n) row counts.
-    """
-    keys = list(keys)
-    heavy, n_heavy = heavy_keys(counts if counts is not None else key_counts(obs, keys), keys, max_rows)
-
-    def holistic(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.median(lat).alias("latitude"),
-            F.median(lng).alias("longitude"),
-            F.count(F.lit(1)).alias("observation_count"),
-        )
-
-    if n_heavy == 0:
-        return holistic(obs)
-    light, big = _split_by_keys(obs, heavy, n_heavy, keys)
-    return holistic(light).unionByName(_ranked_position(big, keys, lat, lng))
-
-
 def approx_median_position(
     obs: DataFrame,
     keys: Sequence[str] = ("station_id",),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.functions import arith, text, timefns
 from tripmart.operators import aggregates, cleaning, joins, sets, windows
-from tripmart.session import checkpoint_root
 
 
 def stg_trips(landed: DataFrame) -> DataFrame:
@@ -40,18 +39,12 @@ def station_aggregates(obs: DataFrame, keys: tuple[str, ...] = ("station_id",))
     """Modal name, exact median position, count and group per key.
 
     Only observations with both coordinates count, for the name as well as
-    for the position. Names are counted per (key, name) once and that small
-    table is checkpointed: it yields the modal name and each key's row count,
-    which decides which keys need the distributed median. The observations
-    are therefore read twice in all, once for names and once for positions.
+    for the position.
     """
     keys = list(keys)
     complete = cleaning.drop_incomplete(obs)
-    checkpoint_root(obs.sparkSession)
-    counted = aggregates.name_counts(complete, keys).checkpoint(eager=True)
-    counts = counted.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    position = aggregates.median_position(complete, keys, counts=counts)
-    names = aggregates.pick_modal_name(counted, keys)
+    position = aggregates.median_position(complete, keys)
+    names = aggregates.modal_name(complete, keys)
     out = position.join(names, keys, "left")
     return cleaning.classify_prefix(out, "station_id").select(
         *keys,
