@@ -31,6 +31,13 @@ def test_versions_start_on_rename_or_move(spark):
     ]
 
 
+def test_slow_moves_add_up(spark):
+    # Made-up monthly snapshots: a dock that moves 89 m every month.
+    rows = [("A", f"20240{m}", "Elm St", 40.7 + 0.0008 * m, -74.0, 1, "nyc") for m in range(1, 7)]
+    got = analytics.station_history(spark.createDataFrame(rows, SNAPSHOT)).orderBy("version")
+    assert [r.valid_from for r in got.collect()] == ["202401", "202403", "202405"]
+
+
 def test_history_from_the_tables_has_one_current_version_per_station(spark, data_dir):
     from tripmart.plans import queries as q
 

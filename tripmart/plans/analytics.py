@@ -3,7 +3,7 @@ station snapshots and history, hourly demand."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import text, timefns
@@ -126,34 +126,29 @@ def station_history(snapshots: DataFrame, move_meters: float = DOCK_MOVE_METERS)
 
     A new version of a station starts in the first month, and whenever its
     modal name changes or its median position moves more than
-    ``move_meters`` from the previous month's. Each version carries the name
+    ``move_meters`` from where the version began, be it in small steps. Each version carries the name
     and position of its first month, its validity as [valid_from,
     valid_to) in ``YYYYMM`` months (valid_to is null for the current
     version), the months and observations it covers, and a current flag.
-    Windows are per station over one row per month.
+    What is gathered per station is one small row per month.
     """
-    by_station = Window.partitionBy("station_id").orderBy("partition_month")
-    s = snapshots.withColumns(
-        {
-            "_prev_name": F.lag("station_name").over(by_station),
-            "_prev_lat": F.lag("latitude").over(by_station),
-            "_prev_lng": F.lag("longitude").over(by_station),
-            "_first": F.row_number().over(by_station) == 1,
-        }
-    )
-    renamed = ~F.col("station_name").eqNullSafe(F.col("_prev_name"))
-    moved = F.coalesce(
-        _distance_m(F.col("_prev_lat"), F.col("_prev_lng"), F.col("latitude"), F.col("longitude"))
-        > F.lit(move_meters),
-        F.lit(False),
+    month = F.struct(
+        "partition_month", "station_name", "latitude", "longitude", "observation_count", "station_group"
     )
-    s = s.withColumn("_starts", F.col("_first") | renamed | moved)
-    s = s.withColumn(
-        "version",
-        F.sum(F.col("_starts").cast("bigint")).over(
-            by_station.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+    s = snapshots.groupBy("station_id").agg(F.sort_array(F.collect_list(month)).alias("_months"))
+
+    def add_start(starts: Column, now: Column) -> Column:
+        began = F.element_at(starts, -1)
+        away = _distance_m(began["latitude"], began["longitude"], now["latitude"], now["longitude"])
+        changed = ~now["station_name"].eqNullSafe(began["station_name"]) | F.coalesce(away > move_meters, F.lit(False))
+        return F.when(changed, F.concat(starts, F.array(now))).otherwise(starts)
+
+    later = F.slice("_months", F.lit(2), F.size("_months"))
+    s = s.withColumn("_starts", F.aggregate(later, F.slice("_months", 1, 1), add_start))
+    s = s.select("station_id", "_starts.partition_month", F.inline("_months")).toDF(
+        "station_id", "_starts", *snapshots.select(month.alias("m")).select("m.*").columns
     )
+    s = s.withColumn("version", F.size(F.filter("_starts", lambda m: m <= F.col("partition_month"))))
     versions = s.groupBy("station_id", "version").agg(
         F.min("partition_month").alias("valid_from"),
         F.min_by("station_name", "partition_month").alias("station_name"),
