@@ -113,12 +113,12 @@ DOCK_MOVE_METERS = 100.0
 _EARTH_RADIUS_M = 6371008.8
 
 
-def _distance_m(lat1, lng1, lat2, lng2):
+def distance_m(lat1, lng1, lat2, lng2, radius_m: float = _EARTH_RADIUS_M):
     """Haversine distance in metres between two positions in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * _EARTH_RADIUS_M) * F.asin(F.sqrt(a))
+    return F.lit(2 * radius_m) * F.asin(F.sqrt(a))
 
 
 def station_history(snapshots: DataFrame, move_meters: float = DOCK_MOVE_METERS) -> DataFrame:
@@ -139,7 +139,7 @@ def station_history(snapshots: DataFrame, move_meters: float = DOCK_MOVE_METERS)
 
     def add_start(starts: Column, now: Column) -> Column:
         began = F.element_at(starts, -1)
-        away = _distance_m(began["latitude"], began["longitude"], now["latitude"], now["longitude"])
+        away = distance_m(began["latitude"], began["longitude"], now["latitude"], now["longitude"])
         changed = ~now["station_name"].eqNullSafe(began["station_name"]) | F.coalesce(away > move_meters, F.lit(False))
         return F.when(changed, F.concat(starts, F.array(now))).otherwise(starts)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.functions.timefns import in_month, parse_month
 from tripmart.operators import landing_ops
-from tripmart.plans import models, quality
+from tripmart.plans import models, quality, screening
 from tripmart.sources import csv_lines, landing, publish
 
 AUDIT_SCHEMA = "month string, rows_read bigint, rows_landed bigint, rows_outside_month bigint"
@@ -112,7 +112,12 @@ def build_marts(spark: SparkSession, landing_root: str, marts_root: str) -> Data
     landed = landing.read_landing(spark, landing_root)
     if landed.isEmpty():
         raise ValueError(f"no landed trips under {landing_root}")
-    run_id = publish.new_run_id()
+    return _publish_if_passed(landed, marts_root, publish.new_run_id())
+
+
+def _publish_if_passed(landed: DataFrame, marts_root: str, run_id: str) -> DataFrame:
+    """Write a run's marts, test them, and publish the run if every test passes."""
+    spark = landed.sparkSession
     results = check_marts(write_marts(spark, landed, marts_root, run_id)).collect()
     if all(r["passed"] for r in results):
         publish.publish_run(spark, marts_root, run_id)
@@ -121,6 +126,25 @@ def build_marts(spark: SparkSession, landing_root: str, marts_root: str) -> Data
     )
 
 
+SCREENED = schemas.struct(*[(f.name, f.dataType) for f in schemas.LANDED.fields], ("reason", schemas.S))
+
+
+def publish_clean_marts(landed: DataFrame, marts_root: str) -> tuple[DataFrame, DataFrame]:
+    """Quarantine the trips the data tests reject, then build, test and publish the rest.
+
+    The screened trips are written once, in a folder for each reason, and the
+    marts are built from the stored rows without one. Returns the quarantined
+    rows with their reason, and the test results. Earlier marts stay if a
+    test still fails.
+    """
+    run_id = publish.new_run_id()
+    path = publish.run_path(marts_root, run_id, "screened_trips")
+    screening.screen_trips(landed).write.partitionBy("reason").option("compression", "zstd").parquet(path)
+    screened = landed.sparkSession.read.schema(SCREENED).parquet(path)
+    kept = screened.where("reason is null").select(*schemas.LANDED_COLUMNS)
+    return screened.where("reason is not null"), _publish_if_passed(kept, marts_root, run_id)
+
+
 def refresh_month(
     spark: SparkSession, records: DataFrame, landing_root: str, marts_root: str, month: str
 ) -> DataFrame:

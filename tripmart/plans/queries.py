@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.functions import arith, text, timefns
 from tripmart.operators import aggregates, cleaning, joins, landing_ops, sets, windows
-from tripmart.plans import analytics, jobs, models, quality
+from tripmart.plans import analytics, jobs, models, network, quality
 from tripmart.session import new_work_dir
 from tripmart.streaming import trip_streams
 from tripmart.sources import csv_lines, landing, publish, tables
@@ -633,3 +633,31 @@ def trip_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def resent_rides_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per monthly file, rides sent again later, seen before, or corrected."""
     return analytics.resent_rides_by_month(_records(spark, source_dir))
+
+
+# The network in use ----------------------------------------------------------
+
+
+def route_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, return trips and median minutes for every pair of stations."""
+    return network.route_summary(_fct(spark, source_dir))
+
+
+def bikes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Peak and mean number of bikes out at the same time in each hour."""
+    return network.bikes_in_use(_fct(spark, source_dir))
+
+
+def weather_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trips beside the weather, and the trips a linear fit expects; the fit is logged."""
+    return network.weather_demand(_fct(spark, source_dir), tables.read_weather_observations(spark, source_dir))[0]
+
+
+def dock_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each dock, checked against the trips of its time."""
+    return network.dock_history_audit(_stg(spark, source_dir), tables.read_dock_feed(spark, source_dir))
+
+
+def publish_clean_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined trips with their reason, after publishing marts built from the others."""
+    return jobs.publish_clean_marts(_landed(spark, source_dir), new_work_dir(spark, "clean-marts"))[0]

@@ -55,6 +55,12 @@ REFRESH_REQUESTS = struct(
     ("request_id", I64), ("requested_at", TS), ("partition_key", S), ("trigger", S)
 )
 
+DOCK_FEED = struct(("station_id", S), ("name", S), ("lat", F64), ("lng", F64), ("valid_from", TS))
+
+WEATHER_OBSERVATIONS = struct(
+    ("weather_station", S), ("observed_on", D), ("element", S), ("value", I64), ("quality_flag", S)
+)
+
 STG_TRIPS = struct(
     ("ride_id", S),
     ("bike_type", S),

@@ -35,3 +35,13 @@ def read_refresh_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet(
         spark, table_path(source_dir, "refresh_requests"), schemas.REFRESH_REQUESTS
     )
+
+
+def read_dock_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published records of every dock: name and position from a time on."""
+    return read_parquet(spark, table_path(source_dir, "dock_feed"), schemas.DOCK_FEED)
+
+
+def read_weather_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily readings of the weather stations in the area."""
+    return read_parquet(spark, table_path(source_dir, "weather_observations"), schemas.WEATHER_OBSERVATIONS)
