@@ -159,8 +159,30 @@ def test_zip_archives_round_trip(spark, data_dir, workdir):
     assert_same_rows(got, src)
 
 
-def test_salted_header_join_gives_the_same_rows(lines, expected, monkeypatch):
-    monkeypatch.setattr(csv_lines, "HEADER_BROADCAST_MAX", 0)
-    got = csv_lines.read_csv_pinned(lines, "202402").toPandas()
-    want = expected[expected.archive == "202402-trips.zip"][schemas.TRIP_COLUMNS].reset_index(drop=True)
-    assert_same_rows(got, want)
+def test_months_land_from_a_folder_of_archives(spark, workdir):
+    # Made-up archives: a good month in two members, a month with bytes that are no text, and one without CSV.
+    header = ",".join(schemas.TRIP_COLUMNS)
+    line = '"{}","classic_bike",2024-0{}-05 08:00:00,2024-0{}-05 08:10:00,"A, \u00e9","1","B","2",40,-74,40,-74,"member"'
+    good = [f"{header}\r\n{line.format(r, m, m)}\r\n".encode() for r, m in (("r1", 1), ("r2", 1), ("r3", 2))]
+    members = {
+        "202401-trips.zip": {"a/x.csv": good[0], "b/x.CSV": good[1], "c.csv": good[2].rstrip(b"\n")},
+        "202402-trips.zip": {"x.csv": good[2] + b"\xff" + good[2].split(b"\n")[1]},
+        "202403-trips.zip": {"notes.txt": b"\xff\n"},
+        "other.zip": {"x.csv": good[0]},
+    }
+    for archive, files in members.items():
+        with zipfile.ZipFile(f"{workdir}/{archive}", "w") as zf:
+            for i, (name, content) in enumerate(files.items()):
+                zf.writestr(name, content, zipfile.ZIP_DEFLATED if i else zipfile.ZIP_STORED)
+    for _ in range(2):
+        report = jobs.land_zip_archives(spark, workdir, f"{workdir}/landing").collect()
+        assert sorted(map(tuple, report)) == [
+            ("202401", "landed", 3, 2, 1),
+            ("202402", "malformed", 2, None, None),
+            ("202403", "no_csv_member", 0, None, None),
+        ]
+        got = landing.read_landing(spark, f"{workdir}/landing").collect()
+        assert sorted((r.ride_id, r.start_station_name, r.partition_month) for r in got) == [
+            ("r1", "A, \u00e9", "202401"),
+            ("r2", "A, \u00e9", "202401"),
+        ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.timefns import parse_month
 from tripmart.operators import landing_ops
-from tripmart.plans import jobs
+from tripmart.plans import jobs, models
 from tripmart.sources import landing, publish, tables
 from tripmart.streaming import trip_streams
 
@@ -55,3 +55,31 @@ def test_month_that_lands_nothing_ends_up_empty(spark, data_dir, workdir):
 def test_month_keys_are_exact(key):
     with pytest.raises(ValueError):
         parse_month(key)
+
+
+def test_a_stopped_switch_leaves_the_old_month(spark, data_dir, workdir, monkeypatch):
+    landed = landing_ops.land_all_rows(tables.read_trip_records(spark, f"{data_dir}/sf0.001"))
+    before = jobs.update_fact_months(landed, workdir, ["202401"]).count()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(publish, "publish_months", stop)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.update_fact_months(landed.limit(1), workdir, ["202401"])
+    assert jobs.read_fact(spark, workdir).count() == before > 1
+
+
+def test_view_follows_the_landing_zone(spark, data_dir, workdir):
+    records = tables.read_trip_records(spark, f"{data_dir}/sf0.001")
+    jobs.land_month(records, workdir, "202401")
+
+    def stations():
+        return models.dim_station(models.int_station_observations(models.stg_trips(landing.read_landing(spark, workdir))))
+
+    read = publish.publish_view(stations, "dim_station", "marts")
+    first = read().agg(F.sum("observation_count")).first()[0]
+    jobs.land_month(records, workdir, "202402")
+    jobs.land_month(records, workdir, "202401")
+    assert read().agg(F.sum("observation_count")).first()[0] > first
+    assert spark.table("marts__dim_station").count() == stations().count()

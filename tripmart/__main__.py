@@ -25,8 +25,8 @@ from tripmart.sources import csv_lines, tables
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tripmart", description="Bike-share trip marts on Spark")
-    p.add_argument("command", choices=["land", "backfill", "build", "refresh", "replay", "land-csv", "audit-csv"])
-    p.add_argument("--source", help="folder of raw Parquet tables")
+    p.add_argument("command", choices=["land", "backfill", "build", "refresh", "replay", "land-csv", "land-zip", "audit-csv"])
+    p.add_argument("--source", help="folder of raw Parquet tables, or of zip archives for land-zip")
     p.add_argument("--landing", help="landing root")
     p.add_argument("--marts", help="marts root")
     p.add_argument("--month", help="month as YYYYMM or YYYY-MM")
@@ -56,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "land-csv":
         report = jobs.land_month_from_csv(tables.read_csv_lines(spark, args.source), args.landing, args.month)
         ok = report.collect()[0]["status"] == "landed"
+    elif args.command == "land-zip":
+        report = jobs.land_zip_archives(spark, args.source, args.landing)
     else:
         report = csv_lines.archive_audit(tables.read_csv_lines(spark, args.source))
     report.show(100, truncate=False)

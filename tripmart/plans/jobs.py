@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.functions.timefns import in_month, parse_month
+from tripmart.functions.timefns import in_month, in_own_month, parse_month
 from tripmart.operators import landing_ops
 from tripmart.plans import models, quality, screening
-from tripmart.sources import csv_lines, landing, publish
+from tripmart.session import new_work_dir
+from tripmart.sources import archives, csv_lines, landing, publish
 
 AUDIT_SCHEMA = "month string, rows_read bigint, rows_landed bigint, rows_outside_month bigint"
 
@@ -229,58 +230,81 @@ def update_fact_months(landed: DataFrame, fact_root: str, months: Sequence[str])
 
     ``landed`` holds landed rows with ``partition_month``. Repeats in
     ``months`` change nothing: a month's fact rows depend only on its landed
-    rows. All named months are rewritten in one job with dynamic partition
-    overwrite, so other months' rows are never touched; a named month
-    without landed rows is emptied. Returns the whole fact read back.
+    rows. The months are written to a new run folder and then switched by one
+    entry in the fact's log, so a stop at any point leaves the old months
+    readable. A named month without landed rows is emptied. Returns the whole
+    fact read back.
     """
     spark = landed.sparkSession
     named = list(dict.fromkeys(parse_month(m) for m in months))
     rows = landed.where(F.col("partition_month").isin(named))
-    present = {r["partition_month"] for r in rows.select("partition_month").distinct().collect()}
+    run_id = publish.new_run_id()
+    path = publish.run_path(fact_root, run_id)
     fct = models.fct_trips(models.stg_trips(rows), keep=("partition_month",))
-    (
-        fct.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy("partition_month")
-        .parquet(fact_root)
-    )
-    empty = spark.createDataFrame([], schemas.FCT_TRIPS)
-    for m in named:
-        if m not in present:
-            empty.write.mode("overwrite").parquet(f"{fact_root.rstrip('/')}/partition_month={m}")
+    fct.write.option("compression", "zstd").partitionBy("partition_month").parquet(path)
+    present = spark.read.schema(FACT_SCHEMA).parquet(path).select("partition_month").distinct().collect()
+    publish.publish_months(spark, fact_root, run_id, named, {r["partition_month"] for r in present})
     return read_fact(spark, fact_root)
 
 
 def read_fact(spark: SparkSession, fact_root: str) -> DataFrame:
-    """The month-partitioned fact, with ``partition_month`` kept as text."""
-    df = spark.read.schema(FACT_SCHEMA).option("basePath", fact_root).parquet(fact_root)
+    """The month-partitioned fact as last switched, with ``partition_month`` kept as text."""
+    paths = [
+        f"{publish.run_path(fact_root, run_id)}/partition_month={month}"
+        for month, run_id in publish.published_months(spark, fact_root).items()
+    ]
+    if not paths:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    df = spark.read.schema(FACT_SCHEMA).option("basePath", f"{fact_root.rstrip('/')}/runs").parquet(*paths)
     return df.select(*FACT_SCHEMA.fieldNames())
 
 
-def land_month_from_csv(lines: DataFrame, root: str, month: str) -> DataFrame:
-    """Land one month from the lines of its zip archive.
+ARCHIVE_REPORT = "month string, status string, rows_read bigint, rows_landed bigint, rows_outside_month bigint"
+
+
+def land_csv_months(lines: DataFrame, root: str) -> DataFrame:
+    """Land every month whose archive's lines are in ``lines``; each line is parsed once.
 
-    The whole month is rejected, and nothing is written, when the archive
-    has no CSV member or any data line is malformed. Otherwise the parsed
-    rows are trimmed to the month, tagged and written as its partition.
-    Returns (month, status, rows_read, rows_landed).
+    A month without a CSV member or with a malformed line lands nothing, and
+    its partition stays as it was; the others land all the same. Returns each
+    month's status, and the rows read, landed and outside the month.
     """
-    m = parse_month(month)
     spark = lines.sparkSession
-    schema = "month string, status string, rows_read bigint, rows_landed bigint"
-    try:
-        rows = csv_lines.read_csv_pinned(lines, m)
-    except csv_lines.MonthRejected as rejected:
-        return spark.createDataFrame([(m, rejected.reason, None, None)], schema)
-    seen = Observation(f"land_csv_{m}")
-    rows = rows.observe(
-        seen,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(in_month("started_at", m)).alias("rows_landed"),
-    )
-    landing.write_month(landing_ops.tag_partition(landing_ops.trim_to_month(rows, m), m), root, m)
-    got = seen.get
+    lines = lines.where(F.col("archive").rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])-trips\.zip\z"))
+    path = new_work_dir(spark, "parsed-lines")
+    csv_lines.parse_lines(lines).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    audit = csv_lines.archive_audit(lines, parsed).collect()
+    landed = {r["month"]: r["rows_landed"] for r in audit if r["status"] == "landed"}
+    if landed:
+        month = F.substring("archive", 1, 6)
+        rows = parsed.where(month.isin(list(landed)) & in_own_month("started_at", month)).withColumn("partition_month", month)
+        landing.write_months(rows, root, [m for m, n in landed.items() if not n])
     return spark.createDataFrame(
-        [(m, "landed", int(got.get("rows_read", 0) or 0), int(got.get("rows_landed", 0) or 0))], schema
+        [(r["month"], r["status"], r["rows_read"], r["rows_landed"], r["rows_outside_month"]) for r in audit], ARCHIVE_REPORT
     )
+
+
+def land_zip_archives(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Land every ``YYYYMM-trips.zip`` of a folder and report on each month.
+
+    The archives are inflated once, into a table of lines that all later
+    steps read.
+    """
+    path = new_work_dir(spark, "archive-lines")
+    archives.read_zip_archives(spark, folder).write.parquet(path)
+    return land_csv_months(spark.read.schema(schemas.CSV_LINES).parquet(path), root)
+
+
+def land_month_from_csv(lines: DataFrame, root: str, month: str) -> DataFrame:
+    """Land one month from the lines of its zip archive.
+
+    The whole month is rejected, and nothing is written, when the archive is
+    missing, has no CSV member or holds a malformed line. Returns the month's
+    row of :func:`land_csv_months`.
+    """
+    m = parse_month(month)
+    report = land_csv_months(lines.where(F.col("archive") == csv_lines.archive_name(m)), root)
+    if report.isEmpty():
+        return lines.sparkSession.createDataFrame([(m, "no_csv_member", 0, None, None)], ARCHIVE_REPORT)
+    return report

@@ -1,17 +1,19 @@
 """Reading monthly zip archives into a table of member lines.
 
-Spark has no zip codec, and an archive cannot be split. Archives are read
-with the ``binaryFile`` source, one archive per task, and each task streams
-its members out line by line in bounded Arrow batches, so many archives are
-read in parallel and no member is ever held whole as rows. Everything after
-this step works on the lines table.
+Spark has no zip codec. One task per archive cuts it into its members, still
+compressed, which are then dealt over all tasks; each task inflates its
+members piece by piece and hands on their lines in bounded batches. Everything
+after this step works on the lines table. An archive may hold up to 2 GiB,
+the most that one value can take in Spark.
 """
 
 from __future__ import annotations
 
 import io
 import posixpath
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,41 +22,55 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart import schemas
 
 BATCH_ROWS = 8192
+_PIECE = 1 << 16
+_MEMBERS = "archive string, member string, stored boolean, crc long, content binary"
+# Fixed part of the header before a member's bytes; the lengths of its name and extra field end it.
+_LOCAL_HEADER, _LENGTHS_AT = 30, 26
 
 
-def _lines_of(archive: str, content: bytes, batch_rows: int) -> Iterator[pd.DataFrame]:
-    buf: dict[str, list] = {"archive": [], "member": [], "line_no": [], "line": []}
-
-    def flush() -> pd.DataFrame:
-        out = pd.DataFrame(buf)
-        for v in buf.values():
-            v.clear()
-        return out
-
+def _members(archive: str, content: bytes) -> Iterator[tuple]:
+    """Each member's name, whether it is stored plainly, its checksum and its bytes as they lie in the archive."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         for info in zf.infolist():
             if info.is_dir():
                 continue
-            with zf.open(info) as fh:
-                for n, raw in enumerate(fh, start=1):
-                    if raw.endswith(b"\n"):
-                        raw = raw[:-1]
-                    buf["archive"].append(archive)
-                    buf["member"].append(info.filename)
-                    buf["line_no"].append(n)
-                    buf["line"].append(raw.decode("utf-8", errors="replace"))
-                    if len(buf["line"]) >= batch_rows:
-                        yield flush()
-    if buf["line"]:
-        yield flush()
+            if info.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) or info.flag_bits & 1:
+                raise ValueError(f"{archive}: {info.filename} is encrypted or compressed in an unknown way")
+            name, extra = struct.unpack_from("<HH", content, info.header_offset + _LENGTHS_AT)
+            start = info.header_offset + _LOCAL_HEADER + name + extra
+            stored = info.compress_type == zipfile.ZIP_STORED
+            yield archive, info.filename, stored, info.CRC, content[start : start + info.compress_size]
+
+
+def _lines(content: bytes, stored: bool, crc: int) -> Iterator[bytes]:
+    """The member's lines, ended by ``\\n`` alone; raises if the member is damaged."""
+    inflate = None if stored else zlib.decompressobj(-zlib.MAX_WBITS)
+    seen, rest = 0, b""
+    for at in range(0, len(content), _PIECE):
+        piece = content[at : at + _PIECE]
+        piece = inflate.decompress(piece) if inflate else piece
+        seen = zlib.crc32(piece, seen)
+        *whole, rest = (rest + piece).split(b"\n")
+        yield from whole
+    if seen != crc:
+        raise ValueError("a member of the archive is damaged")
+    if rest:
+        yield rest
+
+
+def _text(line: bytes) -> str | None:
+    try:
+        return line.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
 
 
 def read_zip_archives(spark: SparkSession, path: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Lines of every member of the ``.zip`` archives under ``path``.
 
     One row per line: archive file name, member path inside the archive,
-    1-based line number and the text without its ``\\n``. Bytes that are not
-    UTF-8 (resource forks, binary junk) are replaced, never fatal.
+    1-based line number and the text without its ``\\n``. A line whose bytes
+    are not UTF-8 has null as its text.
     """
     files = (
         spark.read.format("binaryFile")
@@ -64,9 +80,27 @@ def read_zip_archives(spark: SparkSession, path: str, batch_rows: int = BATCH_RO
         .select("path", "content")
     )
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for p, content in zip(batch["path"], batch["content"]):
-                yield from _lines_of(posixpath.basename(p), bytes(content), batch_rows)
+                for member in _members(posixpath.basename(p), bytes(content)):
+                    yield pd.DataFrame([member], columns=["archive", "member", "stored", "crc", "content"])
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for m in batch.itertuples():
+                texts, first = [], 1
+                for line in _lines(bytes(m.content), m.stored, m.crc):
+                    texts.append(_text(line))
+                    if len(texts) == batch_rows:
+                        yield _rows(m, first, texts)
+                        texts, first = [], first + batch_rows
+                if texts:
+                    yield _rows(m, first, texts)
+
+    def _rows(m, first: int, texts: list) -> pd.DataFrame:
+        numbers = range(first, first + len(texts))
+        return pd.DataFrame({"archive": m.archive, "member": m.member, "line_no": numbers, "line": pd.Series(texts, dtype=object)})
 
-    return files.mapInPandas(expand, schemas.CSV_LINES)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.mapInPandas(cut, _MEMBERS).repartition(tasks).mapInPandas(expand, schemas.CSV_LINES)

@@ -8,11 +8,10 @@ quoting: text in double quotes with ``""`` for a quote, an empty unquoted
 field is null. Timestamps read ``YYYY-MM-DD HH:MM:SS`` with an optional
 fraction, coordinates are numbers, everything else stays text exactly.
 
-Parsing is built from column expressions (split on commas outside quotes,
-header lookup, typed casts), so it runs inside whole-stage code generation.
-Each data line meets its member's header through a join on the member: the
-header table is broadcast when it is small, and otherwise salted, because a
-single member can hold a whole month of lines.
+Parsing is built from column expressions: split on commas outside quotes,
+header lookup, typed casts. Each data line meets its member's header through a
+join on the member. Adaptive execution broadcasts the headers when their
+measured size allows it and otherwise splits a member that holds a whole month.
 """
 
 from __future__ import annotations
@@ -30,10 +29,6 @@ NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 TIMESTAMP_COLUMNS = ("started_at", "ended_at")
 NUMBER_COLUMNS = ("start_lat", "start_lng", "end_lat", "end_lng")
 
-# Header tables up to this many members are broadcast; larger ones are salted.
-HEADER_BROADCAST_MAX = 100_000
-HEADER_SALTS = 64
-
 
 class MonthRejected(Exception):
     """A monthly archive has no CSV member or holds a malformed line."""
@@ -68,9 +63,9 @@ def member_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
 
 
 def data_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
-    """Non-empty lines after the header of CSV members."""
+    """Non-empty lines after the header of CSV members; null stands for bytes that are no text."""
     df = member_lines(lines, month)
-    return df.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    return df.where((F.col("line_no") > 1) & (F.col("line").isNull() | (F.col("line") != "")))
 
 
 def split_fields(line: str | Column) -> Column:
@@ -93,28 +88,18 @@ def headers(lines: DataFrame) -> DataFrame:
     return head.select("archive", "member", names.alias("_names"))
 
 
-def _attach_headers(rows: DataFrame, head: DataFrame) -> DataFrame:
-    n_members = head.count()
-    if n_members <= HEADER_BROADCAST_MAX:
-        return rows.join(F.broadcast(head), ["archive", "member"])
-    salts = F.explode(F.sequence(F.lit(0), F.lit(HEADER_SALTS - 1))).alias("_salt")
-    salted_head = head.select("*", salts)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(HEADER_SALTS)).cast("int"))
-    return salted_rows.join(salted_head, ["archive", "member", "_salt"]).drop("_salt")
-
-
 def parse_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
     """Every data line of CSV members, typed, with the reason it is malformed.
 
     Columns: archive, member, line_no, the 13 trip columns, and ``reason``:
-    null for a good line, else ``field_count`` (not as many fields as the
-    header), ``timestamp`` (a non-empty time that does not parse, including
+    null for a good line, else ``encoding`` (the line or its header is not
+    UTF-8), ``field_count`` (not as many fields as the header), ``timestamp`` (a non-empty time that does not parse, including
     impossible dates and hours) or ``number`` (a non-empty coordinate that
     is not a number), checked in that order.
     """
     scope = lines if month is None else lines.where(F.col("archive") == archive_name(month))
     rows = data_lines(scope).withColumn("_fields", split_fields("line"))
-    joined = _attach_headers(rows, headers(scope))
+    joined = rows.join(headers(scope), ["archive", "member"])
 
     # All fields are unquoted once, by one lambda over the field array, so
     # each column's text is a small lookup that later checks can repeat.
@@ -124,6 +109,7 @@ def parse_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
         "line_no",
         F.transform("_fields", unquote).alias("_t"),
         "_names",
+        (F.col("_fields").isNull() | F.col("_names").isNull()).alias("_no_text"),
         (F.size("_fields") != F.size("_names")).alias("_bad_count"),
     )
 
@@ -148,7 +134,8 @@ def parse_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
     for name in NUMBER_COLUMNS[1:]:
         bad_number = bad_number | bad(name)
     reason = (
-        F.when(F.col("_bad_count"), "field_count")
+        F.when(F.col("_no_text"), "encoding")
+        .when(F.col("_bad_count"), "field_count")
         .when(bad_time, "timestamp")
         .when(bad_number, "number")
     )
@@ -203,18 +190,18 @@ def read_zip_csv(lines: DataFrame, month: str) -> DataFrame:
     return data_lines(lines, m).select("member", "line_no", "line")
 
 
-def archive_audit(lines: DataFrame) -> DataFrame:
+def archive_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per archive: CSV members, data lines read, status and landing counts.
 
     ``status`` is ``no_csv_member``, ``malformed`` (some data line is
     malformed, so the month would be rejected) or ``landed``; the landed and
     outside counts are given only for landed archives. Two aggregations
-    over the lines, no landing needed.
+    over the lines, no landing needed. ``parsed`` saves parsing them again.
     """
     archives = lines.groupBy("archive").agg(
         F.count_distinct(F.when(is_csv_member(), F.col("member"))).alias("csv_members")
     )
-    parsed = parse_lines(lines).withColumn("_month", F.substring("archive", 1, 6))
+    parsed = (parse_lines(lines) if parsed is None else parsed).withColumn("_month", F.substring("archive", 1, 6))
     counts = parsed.groupBy("archive").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reason").isNotNull()).alias("_bad"),

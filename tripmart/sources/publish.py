@@ -1,7 +1,7 @@
 """Publishing models as views or tables, and atomic publication of marts.
 
-A view is a lazy temporary view that recomputes from the landed rows on
-every read. A table is written as Parquet, fully replacing what was there.
+A view is a temporary view; :func:`publish_view` renews it from the landed rows
+on every read. A table is written as Parquet, fully replacing what was there.
 
 Marts are published as a set. Each build writes its marts into a new run
 folder; only when every test has passed is the run id appended to a small
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -93,3 +94,35 @@ def read_published(spark: SparkSession, marts_root: str, name: str) -> DataFrame
     if run_id is None:
         return None
     return spark.read.parquet(run_path(marts_root, run_id, name))
+
+
+_MONTH_LOG = "partition_month string, run_id string, has_rows boolean, published_at timestamp_ntz"
+
+
+def publish_months(spark: SparkSession, root: str, run_id: str, months: Iterable[str], present: set[str]) -> None:
+    """Make a run's months the current ones, all at once; those not ``present`` become empty."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entries = [(m, run_id, m in present, now) for m in months]
+    spark.createDataFrame(entries, _MONTH_LOG).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/months")
+
+
+def published_months(spark: SparkSession, root: str) -> dict[str, str]:
+    """The run that holds each month's current rows; months without rows are left out."""
+    log = spark.read.schema(_MONTH_LOG).parquet(f"{root.rstrip('/')}/months")
+    latest = log.groupBy("partition_month").agg(F.max(F.struct("published_at", "run_id", "has_rows")).alias("last"))
+    return {r["partition_month"]: r["last"]["run_id"] for r in latest.where("last.has_rows").collect()}
+
+
+def publish_view(build: Callable[[], DataFrame], name: str, schema: str) -> Callable[[], DataFrame]:
+    """Publish a model as a view that follows its inputs; returns its reader.
+
+    A temporary view keeps the files and checkpoints its plan was made with.
+    Each call of the reader therefore builds the model again, from the rows
+    landed by then, and renews the temporary view ``<schema>__<name>``.
+    """
+
+    def read() -> DataFrame:
+        return materialize(build(), name, "view", schema)
+
+    read()
+    return read
