@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 _WORDS = re.compile(r"[^\W\d_]+")
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_TOKENS = 300_000
+_TOKENS_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
@@ -73,39 +74,67 @@ def fit(labelled: DataFrame, documents: int = 20_000, words: int = 100_000, gram
 
 
 class Scorer:
-    """Scores texts with a model and remembers unseen words, a bounded number of them."""
+    """Scores texts with a model and remembers the tokens it met, a bounded number of them.
+
+    A token is what stands between white space. The log frequencies of its
+    words are added up once, so a text costs one look-up per token.
+    """
 
     def __init__(self, model: LanguageModel):
         self._model = model
-        self._reset()
-
-    def _reset(self) -> None:
-        self._rows = self._model.logs
-        self._places = dict(self._model.words)
-
-    def _back_off(self, word: str) -> np.ndarray:
-        """Mean log frequency of the word's longest known parts."""
+        self._places: dict[str, int] = {}
+        # A row for each token: the sum for each language, and the number of words.
+        self._rows = np.zeros((_REMEMBERED_TOKENS, len(model.languages) + 1), np.float32)
+
+    def _parts(self, word: str) -> list[int]:
+        """Rows of a known word, or else of its longest known parts."""
+        place = self._model.words.get(word)
+        if place is not None:
+            return [place]
         grams = self._model.grams
         for n in range(min(LONGEST_GRAM, len(word)), 0, -1):
             found = [g for i in range(len(word) - n + 1) if (g := grams.get(word[i : i + n])) is not None]
             if found:
-                return self._model.logs[found].mean(axis=0)
-        return np.zeros(len(self._model.languages), np.float32)
+                return found
+        return []
+
+    def _remember(self, tokens: list[str]) -> None:
+        """Add a row for each token; the parts of an unknown word share its weight."""
+        owners, places, weights = [], [], []
+        first = len(self._places)
+        rows = self._rows[first : first + len(tokens)]
+        for i, token in enumerate(tokens):
+            words = _WORDS.findall(token.lower())
+            rows[i, -1] = len(words)
+            for word in words:
+                parts = self._parts(word)
+                owners += [i] * len(parts)
+                places += parts
+                weights += [1 / len(parts)] * len(parts) if parts else []
+        logs = self._model.logs[np.array(places, np.int64)] * np.array(weights)[:, None]
+        for language in range(logs.shape[1]):
+            rows[:, language] = np.bincount(np.array(owners, np.int64), logs[:, language], len(tokens))
+        self._places.update(zip(tokens, range(first, first + len(tokens))))
+
+    def _sums(self, tokens: list[str]) -> np.ndarray:
+        if new := list(set(tokens).difference(self._places)):
+            self._remember(new)
+        places = np.fromiter(map(self._places.__getitem__, tokens), np.int64, len(tokens))
+        return self._rows[places].sum(axis=0, dtype=np.float64)
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for null or no letter."""
-        words = _WORDS.findall((text or "").lower())
-        if not words or not self._model.languages:
+        tokens = (text or "").split()
+        totals = np.zeros(len(self._model.languages) + 1)
+        for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+            if len(self._places) + _TOKENS_AT_ONCE > _REMEMBERED_TOKENS:
+                self._places.clear()
+            totals += self._sums(tokens[start : start + _TOKENS_AT_ONCE])
+        logs, words = totals[:-1], totals[-1]
+        if not words or not len(logs):
             return UNDETERMINED, 0.0
-        if len(self._places) > _REMEMBERED_WORDS:
-            self._reset()
-        if new := list({w for w in words if w not in self._places}):
-            self._places.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-            self._rows = np.vstack([self._rows, [self._back_off(w) for w in new]])
-        places = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
-        totals = self._rows[places].sum(axis=0, dtype=np.float64)
-        best = int(totals.argmax())
-        return self._model.languages[best], float(1 / np.exp(totals - totals[best]).sum())
+        best = int(logs.argmax())
+        return self._model.languages[best], float(1 / np.exp(logs - logs[best]).sum())
 
 
 def language_column(text: Column, model: LanguageModel) -> Column:
