@@ -35,7 +35,7 @@ def plain(text):
 
 def texts():
     rng = random.Random(6)
-    parts = ["a.b@c-d.example", "_x@y.z", "@", ".", "..", "é", "😀", " ", "-", "+", "(", ")", "1", "25", "256", "0010", "1.2.3.4"]
+    parts = ["a.b@c-d.example", "_x@y.z", "@", ".", "..", "é", "😀", " ", "-", "+", "(", ")", "1", "25", "256", "0010", "1.2.3.4", "0", "10.0.0.1"]
     parts += ["4111 1111 1111 1111", "5500-0000-0000-0004", "+1 (202) 555-0143", "word", "\n", "%", "1.2.3.4.5.6.7.8", "٣"]
     return [None, "", "@" * 50, "a@b.c_d@e.f"] + ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1500)]
 
