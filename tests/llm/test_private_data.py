@@ -74,6 +74,15 @@ def test_word_that_gives_a_value_away(spark):
     assert found[12] == [] and found[200] == [(0, 13, 27)]
 
 
+def test_word_far_from_the_value(spark):
+    body = " we thank you for your order and will send it soon" * 5
+    rows = [(i, f"Quillon{body} w{i} q@mail.example") for i in range(4)] + [(10 + i, f"hello{body} {i}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in pd.find_private_data(docs).collect()}
+    assert found[0] == [(4, 0), (0, len(rows[0][1]) - 14)]
+    assert found[12] == []
+
+
 def test_masking(spark):
     docs = spark.createDataFrame([(1, "to a@b.cd, 1.2.3.4!", 5), (2, None, 6), (3, "clean", 7), (None, "a@b.cd", 8)], "doc_id long, text string, spans int")
     got = sorted(pd.mask_private_data(docs).collect(), key=lambda r: r.spans)

@@ -1,7 +1,7 @@
 """Personal data in texts: patterns, and words that give protected values away.
 
 Email addresses, IP addresses, card and phone numbers are found by pattern. A
-word that keeps turning up beside one such value, and seldom elsewhere, tells
+word that keeps turning up in documents with one such value, and seldom elsewhere, tells
 readers whose value was removed. How much a word reveals is estimated from the
 whole corpus, and words over the threshold are marked as well.
 """
@@ -27,7 +27,6 @@ _PATTERNS = {
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _WORD = r"\p{L}{3,}"
-_NEAR_CHARS = 60
 
 
 def _luhn(digits: Column) -> Column:
@@ -105,33 +104,42 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _terms(text: Column) -> Column:
+    """Distinct words of a text in lower case, without those inside email addresses."""
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, _PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(_WORD), 0))
+
+
 def revealing_terms(
     docs: DataFrame, protected: DataFrame, least_contexts: int = 3, least_share: float = 0.5, least_bits: float = 3.0
 ) -> DataFrame:
     """``term, value``: words that reveal a protected value.
 
-    ``protected`` has ``doc_id, value, near``, the text around each value. A word
-    reveals a value if it stands near it in ``least_contexts`` different contexts
-    (copies of one text count once), if at least ``least_share`` of the documents with the word have it near
+    ``protected`` has ``context, values, terms`` for each document with such values: a hash of its text, and
+    what the text holds. A word reveals a value if ``least_contexts`` different texts hold both
+    (copies of one text count once), if at least ``least_share`` of the documents with the word hold
     the value, and if the word makes the value ``least_bits`` bits likelier than it is in the corpus.
     """
-    near = protected.select(
-        "doc_id", "value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("near"), F.lit(_WORD), 0))).alias("term")
-    )
-    together = near.groupBy("term", "value").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together")
-    ).where(F.col("contexts") >= least_contexts)
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))).alias("term"))
-    frequency = words.groupBy("term").agg(F.count("*").alias("documents"))
-    holders = protected.groupBy("value").agg(F.count_distinct("doc_id").alias("holders"))
+    total, lift = docs.count(), 2.0**least_bits
+    held = protected.select("context", F.explode("values").alias("value")).groupBy("context", "value").agg(F.count("*").alias("copies"))
+    # No word can reveal a value that is in too few texts or too many documents.
+    holders = held.groupBy("value").agg(F.count("*").alias("contexts"), F.sum("copies").alias("holders"))
+    holders = holders.where((F.col("contexts") >= least_contexts) & (F.col("holders") * lift <= total)).drop("contexts")
+    path = new_work_dir(docs.sparkSession, "protected-values")
+    held.join(holders, "value").write.parquet(f"{path}/held")
+    held = docs.sparkSession.read.parquet(f"{path}/held")
+    most = held.agg(F.max("holders")).first()[0] or 0
+
+    # Nor can a word do so that is in more documents than the most frequent value allows.
+    frequency = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+    frequency = frequency.where((F.col("documents") >= least_contexts) & (F.col("documents") * least_share <= most))
+    texts = protected.select("context", "terms").join(held.select("context").distinct(), "context", "left_semi").dropDuplicates(["context"])
+    words = texts.select("context", F.explode("terms").alias("term")).join(frequency, "term")
+    both = words.join(held, "context").where(F.col("documents") * least_share <= F.col("holders"))
+    both = both.groupBy("term", "value", "documents", "holders").agg(F.count("*").alias("contexts"), F.sum("copies").alias("together"))
     share = F.col("together") / F.col("documents")
-    bits = F.log2(share * docs.count() / F.col("holders"))
-    return (
-        together.join(frequency, "term")
-        .join(holders, "value")
-        .where((share >= least_share) & (bits >= least_bits))
-        .select("term", "value")
-    )
+    telling = (F.col("contexts") >= least_contexts) & (share >= least_share) & (share * total >= F.col("holders") * lift)
+    return both.where(telling).select("term", "value")
 
 
 def find_private_data(docs: DataFrame, **thresholds: float) -> DataFrame:
@@ -151,20 +159,12 @@ def find_private_data(docs: DataFrame, **thresholds: float) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    around = lambda s: F.concat(
-        F.substring("text", F.greatest(s["start"] - _NEAR_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(_NEAR_CHARS))),
-        F.lit(" "),
-        F.substring("text", s["end"] + 1, F.lit(_NEAR_CHARS)),
-    )
-    base = stored(
-        docs.select("doc_id", "text", pattern_spans(F.col("text")).alias("spans")).select(
-            "doc_id", "spans", F.transform("spans", around).alias("near")
-        ),
-        "patterns",
-    )
-    protected = base.select("doc_id", F.inline(F.arrays_zip(F.col("spans.value").alias("value"), "near")))
+    found = docs.select("doc_id", "text", pattern_spans(F.col("text")).alias("spans"))
+    terms = F.when(F.size("spans") > 0, _terms(F.col("text")))
+    base = stored(found.select("doc_id", "spans", F.xxhash64("text").alias("context"), terms.alias("terms")), "patterns")
+    protected = base.where("size(spans) > 0").select("context", F.array_distinct("spans.value").alias("values"), "terms")
     terms = stored(revealing_terms(docs, protected, **thresholds).select("term").distinct(), "terms")
-    words = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))).alias("term"))
+    words = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
     marked = stored(words.join(terms, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms")), "marked")
     any_term = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     extra = docs.join(marked, "doc_id").select("doc_id", _spans(F.lower("text"), any_term, 4).alias("extra")).dropDuplicates(["doc_id"])
