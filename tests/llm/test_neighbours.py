@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from tripmart.llm import neighbours
 from tripmart.llm.neighbours import nearest
 
 
@@ -41,3 +42,18 @@ def test_ties_and_odd_vectors(spark):
     assert got == brute_force(rows)
     assert found(frame.where("vec_id in (50, 51)")) == {50: [51]}
     assert found(frame.limit(0)) == {} == found(frame.where("vec_id = 501"))
+
+
+def test_queries_are_ranked_in_bounded_parts(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i * 50, rng.normal(size=4).tolist()) for i in range(300)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    rank = neighbours._rank
+
+    def bounded(asked, held, k):
+        assert len(asked) <= 60
+        return rank(asked, held, k)
+
+    monkeypatch.setattr(neighbours, "_rank", bounded)
+    monkeypatch.setattr(neighbours, "QUERY_PART", 20, raising=False)
+    assert found(frame, share=1.0) == brute_force(rows)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Rows with one code of the first half that are ranked in one task, about.
 PART = 8192
+#: Queries that are ranked in one task, about. Each further part of them takes a copy of all rows.
+QUERY_PART = 32_768
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -130,25 +132,36 @@ def nearest(
     in_first = np.bincount([c // width_2 for c in sizes], weights=list(sizes.values()), minlength=codes)
     parts = np.maximum(1, np.ceil(in_first / PART)).astype(int).tolist()
 
+    asked = usable(queries).where(F.size("embedding") == width)
+    query_parts = max(1, -(-asked.count() // QUERY_PART))
+
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for each first code and part that a query visits, with the second codes."""
+        """A row for each first code and part that a query visits, with the second codes, in frames of bounded size."""
+        columns = ["vec_id", "embedding", "first", "part", "codes"]
         for frame in frames:
             out = []
             for vec_id, vector, first, second in zip(frame["vec_id"], frame["embedding"], *(both(frame) if len(frame) else ((), ()))):
                 cells = np.sort(nearest_cells(first, second, sizes, enough))
                 for own in np.split(cells, np.flatnonzero(np.diff(cells // width_2)) + 1):
                     code = int(own[0]) // width_2
-                    out += [(vec_id, vector, code, p, own % width_2) for p in range(parts[code])]
-            yield pd.DataFrame(out, columns=["vec_id", "embedding", "first", "part", "codes"])
+                    for p in range(parts[code]):
+                        out.append((vec_id, vector, code, p, own % width_2))
+                        if len(out) >= QUERY_PART:
+                            yield pd.DataFrame(out, columns=columns)
+                            out = []
+            yield pd.DataFrame(out, columns=columns)
 
     def rank(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return pd.concat([none, *_rank(asked, held, k)]) if len(asked) and len(held) else none
 
-    asked = usable(queries).where(F.size("embedding") == width)
     asked = asked.mapInPandas(visit, "vec_id long, embedding array<double>, first long, part long, codes array<long>")
     part = F.pmod("vec_id", F.element_at(F.array(*map(F.lit, parts)), F.col("first").cast("int") + 1).cast("long"))
-    found = asked.groupBy("first", "part").cogroup(indexed.withColumn("part", part).groupBy("first", "part"))
+    # By a hash, since the ids asked for can be multiples of some number.
+    asked = asked.withColumn("query_part", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)).cast("int"))
+    held = indexed.withColumn("part", part).withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))))
+    group = ["first", "part", "query_part"]
+    found = asked.groupBy(*group).cogroup(held.groupBy(*group))
     found = found.applyInPandas(rank, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
