@@ -16,6 +16,11 @@ def test_held_out_accuracy(spark, data_dir):
     kept = language_id.keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert kept.count() > 0.97 * docs.count()
+    # Made up for the test: the first words of two documents in different languages, put together.
+    texts = {r.lang: r.text.split()[:60] for r in docs.where("length(text) > 600").collect()}
+    mixed = [(" ".join(texts[a] + texts[b]),) for a in texts for b in texts if a < b]
+    left = language_id.keep_identified(spark.createDataFrame(mixed, "text string"), model).count()
+    assert len(mixed) >= 6 and left <= len(mixed) // 3
 
 
 def test_words_come_before_their_parts(spark):

@@ -122,15 +122,24 @@ class Scorer:
         places = np.fromiter(map(self._places.__getitem__, tokens), np.int64, len(tokens))
         return self._rows[places].sum(axis=0, dtype=np.float64)
 
-    def __call__(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for null or no letter."""
+    def _totals(self, text: str | None) -> tuple[np.ndarray, float]:
+        """Log frequencies of all words added up for each language, and the number of words."""
         tokens = (text or "").split()
         totals = np.zeros(len(self._model.languages) + 1)
         for start in range(0, len(tokens), _TOKENS_AT_ONCE):
             if len(self._places) + _TOKENS_AT_ONCE > _REMEMBERED_TOKENS:
                 self._places.clear()
             totals += self._sums(tokens[start : start + _TOKENS_AT_ONCE])
-        logs, words = totals[:-1], totals[-1]
+        return totals[:-1], float(totals[-1])
+
+    def certainty(self, text: str | None) -> float:
+        """Probability of the likeliest language by the text's average word, so that length adds nothing to it."""
+        logs, words = self._totals(text)
+        return float(1 / np.exp((logs - logs.max()) / words).sum()) if words and len(logs) else 0.0
+
+    def __call__(self, text: str | None) -> tuple[str, float]:
+        """The likeliest language and its probability; ``und`` and 0 for null or no letter."""
+        logs, words = self._totals(text)
         if not words or not len(logs):
             return UNDETERMINED, 0.0
         best = int(logs.argmax())
@@ -150,8 +159,19 @@ def language_column(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without texts that have no letter or whose language stays in doubt; columns as they were."""
-    found = language_column(F.col("text"), model)
-    judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
-    return judged.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= least_score)).select("doc.*")
+def keep_identified(docs: DataFrame, model: LanguageModel, least_certainty: float = 0.7) -> DataFrame:
+    """``docs`` without texts that have no letter or whose language stays in doubt; columns as they were.
+
+    Doubt is judged by the average word. Texts in two languages and in ones that were never learned mostly
+    stay below 0.7, and nearly all texts in one learned language are above it.
+    """
+    made: list[Scorer] = []
+
+    @F.pandas_udf("double")
+    def certainty(texts: pd.Series) -> pd.Series:
+        if not made:
+            made.append(Scorer(model))
+        return texts.map(made[0].certainty).astype(float)
+
+    judged = docs.select(F.struct("*").alias("doc"), certainty(F.coalesce("text", F.lit(""))).alias("certainty"))
+    return judged.where(F.col("certainty") >= least_certainty).select("doc.*")
