@@ -54,3 +54,11 @@ def test_every_window(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in want}
     assert find_contamination(frame.limit(0), bench).collect() == []
     assert find_contamination(frame, bench.limit(0)).collect() == []
+
+
+def test_documents_without_an_id(spark):
+    item = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, f"so {item} it goes"), (None, "nothing of the kind is in this text"), (1, item)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_contamination(docs, bench).collect()} == {(None, 7), (1, 7)}
+    assert [r.text for r in drop_contaminated(docs, bench).collect()] == ["nothing of the kind is in this text"]

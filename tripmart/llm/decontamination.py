@@ -51,15 +51,13 @@ def _blocks(fp: Column) -> Column:
     )
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id, item_id, similarity`` for each item that a document holds.
+def _key(docs: DataFrame) -> Column:
+    """Names a document, also one without a doc_id."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
 
-    ``items`` has ``item_id, text``. Similarity is the weighted Jaccard of five-word shingles, that is
-    shared shingles over all shingles, repeats counted, of the item and the best window where
-    it would lie if words that both share were in place; windows end where the text does. Case and marks don't count. Texts of fewer than five words, null ones among
-    them, neither hold nor are an item. Each distinct window is fingerprinted and compared once,
-    however many documents hold it. Other columns are ignored.
-    """
+
+def _held_items(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """``key, doc_id, item_id, similarity`` for each window that is similar to an item."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "contamination")
 
@@ -74,19 +72,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, similarity: float = 0.
 
     # Where a document shares words with an item, and where the item would then begin.
     sought = item_shingles.select("h", "size", F.col("pos").alias("item_pos")).distinct()
-    split = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    starts = _shingles(split, "words", "doc_id").join(sought, "h").select(
-        "doc_id", "size", (F.col("pos") - F.col("item_pos")).alias("start")
+    split = docs.select(_key(docs).alias("key"), "doc_id", _words(F.col("text")).alias("words"))
+    starts = _shingles(split, "words", "key").join(sought, "h").select(
+        "key", "size", (F.col("pos") - F.col("item_pos")).alias("start")
     )
-    starts = starts.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("size", "start")).alias("starts"))
+    starts = starts.distinct().groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("starts"))
     starts = stored(starts, "starts")
     zero = F.lit(0)
     window = lambda s: F.struct(
         s["size"].alias("size"),
         F.slice("words", F.greatest(s["start"], zero) + 1, s["size"] + F.least(s["start"], zero)).alias("words"),
     )
-    cut = split.join(starts, "doc_id").select("doc_id", F.explode(F.transform("starts", window)).alias("w"))
-    windows = stored(cut.select("doc_id", F.xxhash64("w.size", "w.words").alias("window"), "w.size", "w.words"), "windows")
+    cut = split.join(starts, "key").select("key", "doc_id", F.explode(F.transform("starts", window)).alias("w"))
+    windows = stored(cut.select("key", "doc_id", F.xxhash64("w.size", "w.words").alias("window"), "w.size", "w.words"), "windows")
     distinct = windows.dropDuplicates(["window"])
     shingles = stored(_shingles(distinct, "words", "window", "size"), "window-shingles")
 
@@ -106,10 +104,23 @@ def find_contamination(docs: DataFrame, items: DataFrame, similarity: float = 0.
     found = shared.join(distinct.select("window", length.alias("n")), "window").join(items.select("item_id", length.alias("item_n")), "item_id")
     found = found.withColumn("similarity", F.col("shared") / (F.col("n") + F.col("item_n") - F.col("shared")))
     found = found.where(F.col("similarity") >= similarity).select("window", "item_id", "similarity")
-    return windows.select("doc_id", "window").join(found, "window").groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
+    return windows.select("key", "doc_id", "window").join(found, "window").select("key", "doc_id", "item_id", "similarity")
+
+
+def find_contamination(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``doc_id, item_id, similarity`` for each item that a document holds.
+
+    ``items`` has ``item_id, text``. Similarity is the weighted Jaccard of five-word shingles, that is
+    shared shingles over all shingles, repeats counted, of the item and the best window where
+    it would lie if words that both share were in place; windows end where the text does. Case and marks don't count. Texts of fewer than five words, null ones among
+    them, neither hold nor are an item. Each distinct window is fingerprinted and compared once,
+    however many documents hold it. Documents without a doc_id share one row for each item. Other columns are ignored.
+    """
+    held = _held_items(docs, items, similarity)
+    return held.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` without those that hold an item of the benchmark; columns as they were."""
-    found = find_contamination(docs, items, similarity).select(F.col("doc_id").alias("held")).distinct()
-    return docs.join(found, docs["doc_id"] == found["held"], "left_anti")
+    found = _held_items(docs, items, similarity).select(F.col("key").alias("held")).distinct()
+    return docs.join(found, _key(docs) == found["held"], "left_anti")
