@@ -13,7 +13,9 @@ from tripmart.llm import (
     neighbours,
     piece_encoding,
     private_data,
+    ranked_search,
     simhash_dedup,
+    token_alignment,
     token_counts,
     toxicity,
     url_rules,
@@ -123,3 +125,14 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document, with its fingerprint in hexadecimal."""
     found = simhash_dedup.near_duplicates(_table(spark, source_dir, "documents"), radius=2, shingle_words=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def matched_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer's tokens match in every document."""
+    definition, model = _tokenizer_file("byte_bpe_50k.json").decode(), _tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, source_dir, "documents"), definition, model)
+
+
+def documents_for_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), k=20)
