@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripmart.llm.piece_encoding import SPACE, PieceCodec
+from tripmart.llm.piece_encoding import SPACE
 from tripmart.session import new_work_dir
 
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, signs and spaces.
@@ -34,6 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _TEXT_AT_ONCE = 1 << 21
 _LINKS_A_BLOCK = 1 << 21
+_PROBE = 8
 
 
 def _byte_letters() -> dict[str, int]:
@@ -43,6 +45,10 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _joined(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64), np.fromiter(map(len, found), np.int64, len(found))
+
+
 class ByteTokens:
     """A byte-level BPE tokenizer, from its JSON definition; special strings in a text are plain text."""
 
@@ -73,46 +79,43 @@ class ByteTokens:
 
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each."""
-        found = [self._ids(t) for t in texts]
-        return np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64), np.fromiter(map(len, found), np.int64, len(found))
+        return _joined([self._ids(t) for t in texts])
 
 
 class PieceTokens:
     """A SentencePiece BPE model, which adds the space before a text by itself."""
 
     def __init__(self, model: bytes):
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = enumerate(library.id_to_piece(list(range(library.get_piece_size()))))
-        self.raw = [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in pieces]
-        self._codec = PieceCodec(model)
+        self._library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = enumerate(self._library.id_to_piece(list(range(self._library.get_piece_size()))))
+        self.raw = [bytes([int(p[3:5], 16)]) if self._library.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in pieces]
 
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, starts = self._codec.encode(texts)
-        return ids.astype(np.int64), np.diff(starts)
+        return _joined([np.array(ids, np.int64) for ids in self._library.encode(list(texts), num_threads=1)])
 
 
 def shared_ends(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where two ascending arrays of ends, whose last values are equal, hold the same value: indices in each."""
     a, b = left.tolist(), right.tolist()
-    left_bytes, right_bytes = left.tobytes(), right.tobytes()
-    step = left.itemsize
+    left_bytes, right_bytes = (ends.astype("<u4").tobytes() for ends in (left, right))
     firsts, shifts, lengths = [], [], []
     i, shift, size = 0, 0, len(a)
     while i < size:
-        if a[i] == b[i + shift]:
-            start, width, grows = i, 1, True
-            i += 1
-            while width and i < size:
-                at, other = step * i, step * (i + shift)
-                if left_bytes[at : at + step * width] == right_bytes[other : other + step * width]:
-                    i = min(size, i + width)
-                    width = width * 2 if grows else width // 2
-                else:
-                    grows, width = False, width // 2
+        start, width = i, _PROBE
+        while i < size:
+            at, other = 4 * i, 4 * (i + shift)
+            differs = int.from_bytes(left_bytes[at : at + 4 * width], "little") ^ int.from_bytes(right_bytes[other : other + 4 * width], "little")
+            if differs:
+                # The lowest bit that differs lies in the first end that does.
+                i += (differs & -differs).bit_length() - 1 >> 5
+                break
+            i = min(size, i + width)
+            width *= 2
+        if i > start:
             firsts.append(start)
             shifts.append(shift)
             lengths.append(i - start)
-        else:
+        if i < size:
             j = i + shift
             x, y = a[i], b[j]
             while x != y:
@@ -161,7 +164,7 @@ class Aligner:
         """Whether the tokens of each text spell it."""
         joined = memoryview(self._raw[side].take(pa.array(ids)).buffers()[2] or b"").cast("B")
         starts = np.r_[0, np.cumsum(self._lengths[side][ids])][np.r_[0, np.cumsum(sizes)]].tolist()
-        return np.array([joined[a:b] == t for a, b, t in zip(starts, starts[1:], texts)], bool)
+        return np.array([joined[a:b].tobytes() == t for a, b, t in zip(starts, starts[1:], texts)], bool)
 
     def align(self, texts: list[str | None]) -> Alignment:
         """Null and empty texts, and those that a tokenizer does not give back byte by byte, have no tokens."""
@@ -215,22 +218,17 @@ def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array
 def _block(number: int, ids: list[pa.Array], parts: list[tuple[Alignment, list[str]]]) -> Iterator[pa.RecordBatch]:
     """A row for each document of a block, and one with the block's distinct pairs of ids and their counts.
 
-    Documents name their links by place in the block's pairs, in ascending order and each as the
-    difference from the one before, which leaves little to shuffle.
+    Documents name their links by place in the block's pairs.
     """
     joined = lambda name: np.concatenate([getattr(found, name) for found, _ in parts])
     pairs = np.concatenate([f.left[f.left_ends] << 32 | f.right[f.right_ends] for f, _ in parts])
     groups = joined("groups")
-    distinct, places, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    owners = np.repeat(np.arange(groups.size), groups)
-    ordered = np.sort(owners << 32 | places) & 0xFFFFFFFF
-    steps = np.diff(ordered, prepend=0)
-    firsts = (np.cumsum(groups) - groups)[groups > 0]
-    steps[firsts] = ordered[firsts]
+    places, distinct = pd.factorize(pairs)
+    counts = np.bincount(places, minlength=distinct.size)
     documents = {
         "kind": ["document"] * groups.size,
         "block": [number] * groups.size,
-        "links": _lists(steps, groups, pa.int32()),
+        "links": _lists(places, groups, pa.int32()),
         "n_a": joined("left_sizes"),
         "n_b": joined("right_sizes"),
         "n_groups": groups,
@@ -270,7 +268,7 @@ def _judge(documents: pa.Table, pairs: pa.Table) -> pa.Table:
     count, best = np.zeros((2, 0 if size is None else size + 1), np.int64)
     place = pairs["place"].to_numpy()
     count[place], best[place] = pairs["count"].to_numpy(), pairs["best"].to_numpy()
-    links = [np.cumsum(steps) for steps in documents["links"].to_numpy()]
+    links = documents["links"].to_numpy()
     found = documents.drop_columns(["block", "links"])
     found = found.append_column("n_links", pa.array([a.size for a in links], pa.int64()))
     found = found.append_column("n_best", pa.array([int(best[a].sum()) for a in links], pa.int64()))
