@@ -1,7 +1,10 @@
 """CSV members of archive lines, against a character-level parser written here."""
 
 import datetime as dt
+import os
+import random
 import re
+import shutil
 import zipfile
 
 import pandas as pd
@@ -159,6 +162,55 @@ def test_zip_archives_round_trip(spark, data_dir, workdir):
     assert_same_rows(got, src)
 
 
+def test_archives_in_many_splits(spark, workdir):
+    # Made-up archives of several splits, with stored and compressed members, one twice, an empty one and a comment.
+    rng = random.Random(8)
+    noise = bytes(rng.choices(range(256), k=90_000))
+    text = "".join(f"{rng.random()},{i}\n" for i in range(9000)).encode()
+    want = []
+    for archive, ending in (("a.zip", b""), ("b.zip", b"end\n"), ("c.zip", b"\n\n")):
+        with zipfile.ZipFile(f"{workdir}/{archive}", "w") as zf:
+            for name, content in (("x/", b""), ("n.bin", noise), ("t.csv", text), ("none", b""), ("x/t.csv", text[:-1]), ("last", b"\n\nz")):
+                zf.writestr(name, content, zipfile.ZIP_DEFLATED if len(name) % 2 else zipfile.ZIP_STORED)
+                parts = content.split(b"\n")
+                want += [(archive, name, i, _decoded(p)) for i, p in enumerate(parts[:-1] if parts[-1] == b"" else parts, 1)]
+            zf.comment = ending
+    os.makedirs(f"{workdir}/old")
+    shutil.copy(f"{workdir}/a.zip", f"{workdir}/old/a.zip")
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pieces = archives.read_pieces(spark, f"{workdir}/*.zip").toPandas().sort_values("start")
+        got = archives.read_zip_archives(spark, workdir, batch_rows=1000).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for archive, part in pieces.groupby("archive"):
+        with open(f"{workdir}/{archive}", "rb") as f:
+            assert b"".join(map(bytes, part.content)) == f.read()
+    order = lambda r: tuple(r)[:3]
+    assert sorted(map(tuple, got), key=order) == sorted(want, key=order)
+
+
+def test_damaged_archives_are_refused(spark, workdir):
+    with zipfile.ZipFile(f"{workdir}/a.zip", "w") as zf:
+        zf.writestr("x.csv", b"a,b\n" * 100)
+    with open(f"{workdir}/a.zip", "r+b") as f:
+        f.seek(60)
+        f.write(b"!")
+    with pytest.raises(Exception, match="damaged"):
+        archives.read_zip_archives(spark, workdir).collect()
+
+
+def _decoded(line: bytes):
+    try:
+        return line.decode()
+    except UnicodeDecodeError:
+        return None
+
+
 def test_months_land_from_a_folder_of_archives(spark, workdir):
     # Made-up archives: a good month in two members, a month with bytes that are no text, and one without CSV.
     header = ",".join(schemas.TRIP_COLUMNS)
