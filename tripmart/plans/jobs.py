@@ -265,7 +265,7 @@ ARCHIVE_REPORT = "month string, status string, rows_read bigint, rows_landed big
 def land_csv_months(lines: DataFrame, root: str) -> DataFrame:
     """Land every month whose archive's lines are in ``lines``; each line is parsed once.
 
-    A month without a CSV member or with a malformed line lands nothing, and
+    A month without a CSV member, with a wrong header or with a malformed line lands nothing, and
     its partition stays as it was; the others land all the same. Returns each
     month's status, and the rows read, landed and outside the month.
     """
@@ -300,7 +300,7 @@ def land_month_from_csv(lines: DataFrame, root: str, month: str) -> DataFrame:
     """Land one month from the lines of its zip archive.
 
     The whole month is rejected, and nothing is written, when the archive is
-    missing, has no CSV member or holds a malformed line. Returns the month's
+    missing, has no CSV member, a wrong header or a malformed line. Returns the month's
     row of :func:`land_csv_months`.
     """
     m = parse_month(month)
@@ -308,3 +308,30 @@ def land_month_from_csv(lines: DataFrame, root: str, month: str) -> DataFrame:
     if report.isEmpty():
         return lines.sparkSession.createDataFrame([(m, "no_csv_member", 0, None, None)], ARCHIVE_REPORT)
     return report
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that one table has more often than the other, as many times, with ``change``: ``removed`` or ``added``.
+
+    Rows are compared as wholes, nulls as equal, in one aggregation.
+    """
+    columns = before.columns
+    signed = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
+    counted = signed.groupBy(*columns).agg(F.sum("_n").cast("int").alias("_n")).where(F.col("_n") != 0)
+    change = F.when(F.col("_n") > 0, "added").otherwise("removed")
+    return counted.withColumn("change", F.explode(F.array_repeat(change, F.abs("_n")))).select(*columns, "change")
+
+
+def restate_months(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Replace landed months by their republished archives; returns each archive's report and the changed rows.
+
+    All months switch at once when their new rows are complete, so readers see the old months or the new ones,
+    never some of each. Months whose archive is rejected stay as they are, with the reason in the report.
+    Only months that were replaced are compared. Restating them again changes nothing.
+    """
+    spark = lines.sparkSession
+    before = landing.current_version(spark, root)
+    report = land_csv_months(lines, root)
+    after = landing.current_version(spark, root)
+    months = [m for m in after if after[m] != before.get(m)]
+    return report, changed_rows(*(landing.read_version(spark, root, version, months) for version in (before, after)))

@@ -1,9 +1,9 @@
 """Parsing trip CSV members from the lines of monthly archives.
 
 A CSV member's name ends in ``.csv`` (any case) and its last path segment
-does not start with ``._`` (resource forks). Line 1 is the header; fields
-bind by header name, so members may order their columns differently. A
-trailing ``\\r`` is dropped and empty lines are ignored. Fields follow CSV
+does not start with ``._`` (resource forks). Line 1 is the header. It must
+name each of the 13 trip columns once and nothing else, in any order, since fields bind
+by name; a byte order mark before it is ignored. A trailing ``\\r`` is dropped and empty lines are ignored. Fields follow CSV
 quoting: text in double quotes with ``""`` for a quote, an empty unquoted
 field is null. Timestamps read ``YYYY-MM-DD HH:MM:SS`` with an optional
 fraction, coordinates are numbers, everything else stays text exactly.
@@ -31,7 +31,7 @@ NUMBER_COLUMNS = ("start_lat", "start_lng", "end_lat", "end_lng")
 
 
 class MonthRejected(Exception):
-    """A monthly archive has no CSV member or holds a malformed line."""
+    """A monthly archive has no CSV member, or one with a wrong header or a malformed line."""
 
     def __init__(self, month: str, reason: str):
         super().__init__(f"{month}: {reason}")
@@ -54,6 +54,16 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def _header_names(line: Column) -> Column:
+    """Names of a header line, without a byte order mark."""
+    return F.transform(split_fields(F.regexp_replace(line, "^\ufeff", "")), unquote)
+
+
+def is_trip_header(names: Column) -> Column:
+    """Whether a header names every trip column once and no other."""
+    return F.coalesce(F.array_sort(names) == F.array(*map(F.lit, sorted(schemas.TRIP_COLUMNS))), F.lit(False))
+
+
 def member_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
     """Lines of CSV members (of one month's archive, if given), ``\\r`` removed."""
     df = lines
@@ -84,8 +94,7 @@ def unquote(field: Column) -> Column:
 def headers(lines: DataFrame) -> DataFrame:
     """(archive, member, names) for every CSV member's header line."""
     head = member_lines(lines).where(F.col("line_no") == 1)
-    names = F.transform(split_fields("line"), unquote)
-    return head.select("archive", "member", names.alias("_names"))
+    return head.select("archive", "member", _header_names(F.col("line")).alias("_names"))
 
 
 def parse_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
@@ -93,7 +102,7 @@ def parse_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
 
     Columns: archive, member, line_no, the 13 trip columns, and ``reason``:
     null for a good line, else ``encoding`` (the line or its header is not
-    UTF-8), ``field_count`` (not as many fields as the header), ``timestamp`` (a non-empty time that does not parse, including
+    UTF-8), ``header`` (the header does not name the trip columns), ``field_count`` (not as many fields as the header), ``timestamp`` (a non-empty time that does not parse, including
     impossible dates and hours) or ``number`` (a non-empty coordinate that
     is not a number), checked in that order.
     """
@@ -110,6 +119,7 @@ def parse_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
         F.transform("_fields", unquote).alias("_t"),
         "_names",
         (F.col("_fields").isNull() | F.col("_names").isNull()).alias("_no_text"),
+        (~is_trip_header(F.col("_names"))).alias("_bad_header"),
         (F.size("_fields") != F.size("_names")).alias("_bad_count"),
     )
 
@@ -135,6 +145,7 @@ def parse_lines(lines: DataFrame, month: str | None = None) -> DataFrame:
         bad_number = bad_number | bad(name)
     reason = (
         F.when(F.col("_no_text"), "encoding")
+        .when(F.col("_bad_header"), "header")
         .when(F.col("_bad_count"), "field_count")
         .when(bad_time, "timestamp")
         .when(bad_number, "number")
@@ -155,27 +166,22 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def month_status(lines: DataFrame, month: str) -> tuple[int, int]:
-    """(CSV members, malformed data lines) of one month's archive."""
-    members = member_lines(lines, month).select("member").distinct().count()
-    if members == 0:
-        return 0, 0
-    bad = parse_lines(lines, month).where(F.col("reason").isNotNull()).count()
-    return int(members), int(bad)
+def month_status(lines: DataFrame, month: str) -> str | None:
+    """Why one month's archive is rejected, or None: ``no_csv_member``, ``wrong_header`` or ``malformed``."""
+    report = archive_audit(lines.where(F.col("archive") == archive_name(month))).first()
+    status = report["status"] if report else "no_csv_member"
+    return None if status == "landed" else status
 
 
 def read_csv_pinned(lines: DataFrame, month: str) -> DataFrame:
     """All data lines of one month's CSV members as typed trip rows.
 
-    Raises ``MonthRejected`` when the archive has no CSV member or any line
-    is malformed; no month trimming is applied.
+    Raises ``MonthRejected`` when the archive has no CSV member, a header is
+    wrong or any line is malformed; no month trimming is applied.
     """
     m = timefns.parse_month(month)
-    members, bad = month_status(lines, m)
-    if members == 0:
-        raise MonthRejected(m, "no_csv_member")
-    if bad:
-        raise MonthRejected(m, "malformed")
+    if reason := month_status(lines, m):
+        raise MonthRejected(m, reason)
     return parse_lines(lines, m).select(*schemas.TRIP_COLUMNS)
 
 
@@ -193,13 +199,16 @@ def read_zip_csv(lines: DataFrame, month: str) -> DataFrame:
 def archive_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per archive: CSV members, data lines read, status and landing counts.
 
-    ``status`` is ``no_csv_member``, ``malformed`` (some data line is
-    malformed, so the month would be rejected) or ``landed``; the landed and
+    ``status`` is ``no_csv_member``, ``wrong_header`` (a member's header does not
+    name the trip columns), ``malformed`` (some data line is
+    malformed; both reject the month) or ``landed``; the landed and
     outside counts are given only for landed archives. Two aggregations
     over the lines, no landing needed. ``parsed`` saves parsing them again.
     """
+    head = is_csv_member() & (F.col("line_no") == 1)
     archives = lines.groupBy("archive").agg(
-        F.count_distinct(F.when(is_csv_member(), F.col("member"))).alias("csv_members")
+        F.count_distinct(F.when(is_csv_member(), F.col("member"))).alias("csv_members"),
+        F.count_if(head & ~F.when(head, is_trip_header(_header_names(_strip_cr(F.col("line")))))).alias("_headers"),
     )
     parsed = (parse_lines(lines) if parsed is None else parsed).withColumn("_month", F.substring("archive", 1, 6))
     counts = parsed.groupBy("archive").agg(
@@ -210,6 +219,7 @@ def archive_audit(lines: DataFrame, parsed: DataFrame | None = None) -> DataFram
     out = archives.join(counts, "archive", "left")
     status = (
         F.when(F.col("csv_members") == 0, "no_csv_member")
+        .when(F.col("_headers") > 0, "wrong_header")
         .when(F.coalesce("_bad", F.lit(0)) > 0, "malformed")
         .otherwise("landed")
     )

@@ -106,11 +106,16 @@ def publish_months(spark: SparkSession, root: str, run_id: str, months: Iterable
     spark.createDataFrame(entries, _MONTH_LOG).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/months")
 
 
+def month_runs(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """The run that holds each published month's current rows; None for a month without rows."""
+    log = spark.read.schema(_MONTH_LOG).parquet(f"{root.rstrip('/')}/months")
+    latest = log.groupBy("partition_month").agg(F.max(F.struct("published_at", "run_id", "has_rows")).alias("last")).collect()
+    return {r["partition_month"]: r["last"]["run_id"] if r["last"]["has_rows"] else None for r in latest}
+
+
 def published_months(spark: SparkSession, root: str) -> dict[str, str]:
     """The run that holds each month's current rows; months without rows are left out."""
-    log = spark.read.schema(_MONTH_LOG).parquet(f"{root.rstrip('/')}/months")
-    latest = log.groupBy("partition_month").agg(F.max(F.struct("published_at", "run_id", "has_rows")).alias("last"))
-    return {r["partition_month"]: r["last"]["run_id"] for r in latest.where("last.has_rows").collect()}
+    return {month: run_id for month, run_id in month_runs(spark, root).items() if run_id}
 
 
 def publish_view(build: Callable[[], DataFrame], name: str, schema: str) -> Callable[[], DataFrame]:
