@@ -87,3 +87,19 @@ def test_masking(spark):
     docs = spark.createDataFrame([(1, "to a@b.cd, 1.2.3.4!", 5), (2, None, 6), (3, "clean", 7), (None, "a@b.cd", 8)], "doc_id long, text string, spans int")
     got = sorted(pd.mask_private_data(docs).collect(), key=lambda r: r.spans)
     assert [tuple(r) for r in got] == [(1, "to [email], [ip]!", 5), (2, None, 6), (3, "clean", 7), (None, "[email]", 8)]
+
+
+def test_rows_that_share_an_id_are_masked_each(spark):
+    rows = [(1, "nothing here"), (1, "mail a@b.cd now"), (1, "mail a@b.cd now"), (1, "write to x.y@b.cd"), (None, "ip 10.0.0.1"), (None, "plain"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = ["nothing here", "mail [email] now", "mail [email] now", "write to [email]", "ip [ip]", "plain"]
+    assert sorted(r.text for r in pd.mask_private_data(docs).where("text is not null").collect()) == sorted(want)
+    assert pd.mask_private_data(docs).where("text is null").count() == 1
+
+
+def test_terms_are_cut_out_where_they_stand(spark):
+    # Lower case would make two letters of the first, and so shift all that follows.
+    rows = [(i, f"\u0130\u0130 {i} Quillfeather, q@x.yz \u0130") for i in range(5)] + [(9, "\u0130 by QUILLFEATHER. \u0130")]
+    rows += [(10 + i, f"other text number {i}") for i in range(60)]
+    masked = pd.mask_private_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 10").collect()
+    assert {r.doc_id: r.text for r in masked} == {i: f"\u0130\u0130 {i} [term], [email] \u0130" for i in range(5)} | {9: "\u0130 by [term]. \u0130"}

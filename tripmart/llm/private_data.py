@@ -104,10 +104,15 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _lower(text: Column) -> Column:
+    """``text`` in lower case, each character at its place: the one capital that would become two letters is replaced first."""
+    return F.lower(F.replace(text, F.lit("\u0130"), F.lit("I")))
+
+
 def _terms(text: Column) -> Column:
     """Distinct words of a text in lower case, without those inside email addresses."""
     outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, _PATTERNS["email"], " ")).otherwise(text)
-    return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(_WORD), 0))
+    return F.array_distinct(F.regexp_extract_all(_lower(outside), F.lit(_WORD), 0))
 
 
 def revealing_terms(
@@ -142,16 +147,15 @@ def revealing_terms(
     return both.where(telling).select("term", "value")
 
 
-def find_private_data(docs: DataFrame, **thresholds: float) -> DataFrame:
-    """``doc_id, spans`` for each document: what its patterns match, and words that reveal such values.
+def _same_text(a: DataFrame, b: DataFrame) -> Column:
+    """Whether rows of two frames have one doc_id, or none, and one text. Rows that share an id can differ in text."""
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["context"] == b["context"])
 
-    Spans are ``start, kind, end``, in characters, ``kind`` being a place in :data:`KINDS`. Terms are
-    marked wherever they stand, unless they overlap a pattern's span. A null text has none.
-    ``thresholds`` are those of :func:`revealing_terms`. Other columns are ignored; documents
-    without a doc_id get pattern spans only.
-    """
+
+def _find(docs: DataFrame, **thresholds: float) -> DataFrame:
+    """``doc_id, context, spans`` for each document, ``context`` being a hash of its text."""
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("context"))
     folder = new_work_dir(spark, "private-data")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -159,28 +163,41 @@ def find_private_data(docs: DataFrame, **thresholds: float) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    found = docs.select("doc_id", "text", pattern_spans(F.col("text")).alias("spans"))
+    found = docs.withColumn("spans", pattern_spans(F.col("text")))
     terms = F.when(F.size("spans") > 0, _terms(F.col("text")))
-    base = stored(found.select("doc_id", "spans", F.xxhash64("text").alias("context"), terms.alias("terms")), "patterns")
+    base = stored(found.select("doc_id", "context", "spans", terms.alias("terms")), "patterns")
     protected = base.where("size(spans) > 0").select("context", F.array_distinct("spans.value").alias("values"), "terms")
     terms = stored(revealing_terms(docs, protected, **thresholds).select("term").distinct(), "terms")
-    words = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
-    marked = stored(words.join(terms, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms")), "marked")
+    words = docs.select("doc_id", "context", F.explode(_terms(F.col("text"))).alias("term"))
+    marked = words.join(terms, "term").groupBy("doc_id", "context").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    marked = stored(marked, "marked")
     any_term = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    extra = docs.join(marked, "doc_id").select("doc_id", _spans(F.lower("text"), any_term, 4).alias("extra")).dropDuplicates(["doc_id"])
+    extra = docs.join(marked, _same_text(docs, marked)).select(marked["doc_id"], marked["context"], _spans(_lower(docs["text"]), any_term, 4).alias("extra"))
+    extra = extra.dropDuplicates(["doc_id", "context"])
     apart = lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
     both = F.concat("spans", F.filter(F.coalesce("extra", F.array().cast(_SPANS)), apart))
-    return base.join(extra, "doc_id", "left").select("doc_id", F.array_sort(both).alias("spans"))
+    return base.join(extra, _same_text(base, extra), "left").select(base["doc_id"], base["context"], F.array_sort(both).alias("spans"))
+
+
+def find_private_data(docs: DataFrame, **thresholds: float) -> DataFrame:
+    """``doc_id, spans`` for each document: what its patterns match, and words that reveal such values.
+
+    Spans are ``start, kind, end``, in characters, ``kind`` being a place in :data:`KINDS`. Terms are
+    marked wherever they stand, unless they overlap a pattern's span. A null text has none.
+    ``thresholds`` are those of :func:`revealing_terms`. Other columns are ignored. Rows that share a
+    doc_id, or have none, are judged each by its own text.
+    """
+    return _find(docs, **thresholds).drop("context")
 
 
 def mask_private_data(docs: DataFrame, **thresholds: float) -> DataFrame:
     """``docs`` with each span of :func:`find_private_data` replaced by its kind in brackets, as ``[email]``.
 
-    Columns are as they were. A doc_id is taken to name one text.
+    Columns are as they were.
     """
     folder = new_work_dir(docs.sparkSession, "private-spans")
-    found = find_private_data(docs, **thresholds).where("size(spans) > 0").dropDuplicates(["doc_id"])
-    found.select(F.struct("doc_id", "spans").alias("private")).write.parquet(folder)
+    found = _find(docs, **thresholds).where("size(spans) > 0").dropDuplicates(["doc_id", "context"])
+    found.select(F.struct("doc_id", "context", "spans").alias("private")).write.parquet(folder)
     private = docs.sparkSession.read.parquet(folder)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     text = docs["text"]
@@ -193,7 +210,7 @@ def mask_private_data(docs: DataFrame, **thresholds: float) -> DataFrame:
 
     rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
     masked = lambda spans: F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
-    nameless = F.when(docs["doc_id"].isNull(), pattern_spans(text))
-    spans = F.coalesce(private["private.spans"], nameless, F.array().cast(_SPANS))
+    spans = F.coalesce(private["private.spans"], F.array().cast(_SPANS))
     columns = [_let(spans, masked).alias(c) if c == "text" else docs[c] for c in docs.columns]
-    return docs.join(private, docs["doc_id"] == private["private.doc_id"], "left").select(*columns)
+    own = docs["doc_id"].eqNullSafe(private["private.doc_id"]) & (F.xxhash64(text) == private["private.context"])
+    return docs.join(private, own, "left").select(*columns)
