@@ -33,6 +33,7 @@ def test_words_come_before_their_parts(spark):
     assert score("Bandi")[0] == "y"
     assert score(None) == score("") == score("12 _ %") == ("und", 0.0)
     assert score("漢字")[1] == 0.5
+    assert score("10² ½ ① Ⅳ") == ("und", 0.0) and score("hand²")[0] == "x"
 
 
 def test_no_labels(spark):

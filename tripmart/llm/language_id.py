@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-_WORDS = re.compile(r"[^\W\d_]+")
+# Signs such as a superscript two or a Roman numeral, which regular expressions take for letters.
+_NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 _REMEMBERED_TOKENS = 300_000
 _TOKENS_AT_ONCE = 50_000
 
