@@ -51,18 +51,30 @@ def test_median_position_matches_numpy(spark, reuse):
         assert got[k][2] == n
 
 
-def test_ranked_counts_cover_every_rank_once(spark):
-    rows = _data(3)
-    df = spark.createDataFrame(rows, "station_id string, lat double, lng double")
-    ranked = aggregates.ranked_value_counts(df, ["station_id"], "lat").collect()
-    by_key = {}
-    for r in ranked:
-        by_key.setdefault(r.station_id, []).append((r.lat, r._lo, r._hi, r._n))
-    for key, items in by_key.items():
-        items.sort()
-        n = items[0][3]
-        assert items[0][1] == 0 and items[-1][2] == n
-        assert all(a[2] == b[1] for a, b in zip(items, items[1:]))
+@pytest.mark.parametrize("scale", [1e-9, 1.0, 1e12])
+def test_medians_of_any_values(spark, scale):
+    # Made-up values: both signs, zeros, repeats, whole and tiny numbers, and infinities.
+    rng = np.random.default_rng(int(np.log10(scale)) + 20)
+    rows = [(k, float(v)) for k in range(60) for v in np.round(rng.normal(0, 3, rng.integers(1, 40)), k % 4) * scale]
+    rows += [(60, float("inf")), (60, 1.0), (60, 2.0), (61, float("-inf")), (62, 0.0), (62, -0.0), (63, None)]
+    df = spark.createDataFrame(rows, "k int, v double").repartition(5)
+    got = {r.k: (r.v, r.n) for r in aggregates.exact_median(df, ["k"], "v").collect()}
+    for k in range(63):
+        values = sorted(v for key, v in rows if key == k)
+        low, high = values[(len(values) - 1) // 2], values[len(values) // 2]
+        assert got[k][1] == len(values)
+        assert got[k][0] == pytest.approx(low if low == high else (low + high) / 2, rel=1e-12)
+    assert 63 not in got
+
+
+def test_a_median_runs_nothing_before_it_is_asked_for(spark):
+    started = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("median-plan", "")
+    try:
+        aggregates.median_position(spark.range(9).selectExpr("id station_id", "double(id) lat", "double(id) lng"))
+        assert list(started.getJobIdsForGroup("median-plan")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_a_hub_of_many_values_is_exact_without_shuffle_reuse(spark):

@@ -50,19 +50,18 @@ def test_station_dimension_has_no_python(spark, data_dir):
     assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
-def test_ranked_median_never_gathers_a_key_in_one_partition(spark):
+def test_median_ranks_only_what_is_near_the_middle(spark):
     from tripmart.operators import aggregates
 
     # Made-up positions: one hot key and a few small ones.
-    rows = [("hot", float(i % 97), float(i % 89)) for i in range(2000)] + [("a", 1.0, 2.0), ("b", 3.0, 4.0)]
+    rows = [("hot", 40 + i / 1e5, -74 - i / 1e5) for i in range(2000)] + [("a", 1.0, 2.0), ("b", 3.0, 4.0)]
     df = spark.createDataFrame(rows, "station_id string, lat double, lng double")
-    slices = aggregates.value_slices(df, ["station_id"], "lat")
-    assert slices.where("station_id = 'hot'").select("_pid").distinct().count() > 1
+    bins = df.groupBy("station_id", aggregates._bin("lat").alias("bin")).count()
+    assert bins.where("station_id = 'hot'").agg({"count": "max"}).first()[0] <= 2
     med = aggregates.median_position(df)
     med.collect()
     plan = _plan(med)
-    assert "Window [sum(_cnt" in plan and "[_pid" in plan
-    assert "SinglePartition" not in plan
+    assert "ShuffledHashJoin" in plan and "SinglePartition" not in plan
     assert "percentile(" not in plan and "median(" not in plan
 
 

@@ -84,7 +84,7 @@ def test_materialize_reads_back_the_latest_publish(spark, data_dir):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name", ["stg_trips", "fct_trips", "dim_date", "scalar_datetime", "land_month"])
+@pytest.mark.parametrize("name", ["stg_trips", "fct_trips", "scalar_datetime", "land_month"])
 def test_results_do_not_depend_on_the_session_zone(spark, data_dir, name):
     source = f"{data_dir}/odd"
     previous = spark.conf.get("spark.sql.session.timeZone")

@@ -1,9 +1,8 @@
 """Grouped aggregates of observations and trips.
 
 Every aggregate here is decomposable (Spark combines it map-side before the
-shuffle), except the exact median. That one ranks values across partitions,
-so that no unbounded group is ever gathered into one task: a hub station
-holding a third of all rows is split across partitions.
+shuffle). The exact median ranks only the values near the middle, which a merged
+histogram finds, so that no unbounded group is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -14,11 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import arith
-from tripmart.session import checkpoint_root
-
-
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _same_keys(keys: Sequence[str], left: str = "_l", right: str = "_r"):
@@ -30,63 +24,26 @@ def _same_keys(keys: Sequence[str], left: str = "_l", right: str = "_r"):
     return cond
 
 
-def value_slices(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Distinct (keys, value) pairs with their count ``_cnt`` and range partition ``_pid``.
+#: Histogram bins for each factor of e between values, fine enough to part positions a few centimetres from each other.
+_BINS = 1 << 26
 
-    The result is checkpointed: partitioning the pairs again could cut them
-    elsewhere, so all that depends on ``_pid`` must read one copy.
-    """
-    checkpoint_root(df.sparkSession)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ordered = counts.repartitionByRange(_partitions(df), *keys, value)
-    return ordered.withColumn("_pid", F.spark_partition_id()).checkpoint()
 
+def _bin(value: str):
+    """A whole number that never falls as ``value`` rises; NaN counts as the largest value."""
+    v = F.col(value).cast("double")
+    return F.when(F.isnan(v), F.lit((1 << 63) - 1)).otherwise(F.floor(F.signum(v) * F.log1p(F.abs(v)) * _BINS))
 
-def ranked_value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Distinct (keys, value) pairs with their counts and global ranks.
 
-    Output columns: keys, value, ``_cnt``, ``_lo`` (rows of the key with a
-    smaller value), ``_hi`` (``_lo + _cnt``) and ``_n`` (rows of the key).
-    Null values are ignored.
+def _middle(counts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """Of ``counts`` (with ``_c`` rows each, ``_before`` rows below its group and ``_n`` in all), those that hold a middle row.
 
-    The pairs are range-partitioned on (keys, value), so a key with many
-    distinct values spans several partitions. Running sums are taken inside
-    each (partition, key) slice, and each slice is offset by the totals of
-    the key's earlier slices; every step works on bounded slices.
+    ``_first`` and ``_second`` tell which of the two middle rows, which are one and the same for an odd number.
     """
-    keys = list(keys)
-    ordered = value_slices(df, keys, value)
-    slice_w = Window.partitionBy("_pid", *keys)
-    ordered = ordered.withColumns(
-        {
-            "_run": F.sum("_cnt").over(
-                slice_w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-            "_ptot": F.sum("_cnt").over(slice_w),
-        }
-    )
-    slices = ordered.groupBy("_pid", *keys).agg(F.max("_ptot").alias("_ptot"))
-    by_key = Window.partitionBy(*keys)
-    slices = slices.withColumns(
-        {
-            "_off": F.coalesce(
-                F.sum("_ptot").over(
-                    by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-            "_n": F.sum("_ptot").over(by_key),
-        }
-    ).drop("_ptot")
-    ranked = ordered.alias("_l").join(slices.alias("_r"), _same_keys(["_pid", *keys]))
-    return ranked.select(
-        *[F.col(f"_l.{k}").alias(k) for k in keys],
-        F.col(f"_l.{value}").alias(value),
-        "_cnt",
-        (F.col("_off") + F.col("_run") - F.col("_cnt")).alias("_lo"),
-        (F.col("_off") + F.col("_run")).alias("_hi"),
-        "_n",
-    )
+    upto = F.sum("_c").over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.withColumn("_upto", F.col("_before") + upto).withColumn("_before", F.col("_upto") - F.col("_c"))
+    holds = lambda rank: (F.col("_before") <= rank) & (rank < F.col("_upto"))
+    first, second = holds(F.floor((F.col("_n") - 1) / 2)), holds(F.floor(F.col("_n") / 2))
+    return placed.withColumns({"_first": first, "_second": second}).where("_first or _second")
 
 
 def exact_median(
@@ -96,24 +53,29 @@ def exact_median(
 
     The middle value, or the mean of the two middle values for an even count.
     Also returns the number of non-null values as ``count_out``.
+
+    A histogram per key, merged from those of all tasks, tells which bin or two hold the
+    middle. Only the values of these bins are then ranked, each with its count. So neither a hub's
+    rows nor its different values are ever sorted in one place, and nothing runs before the result is asked for.
     """
     out = out or value
     keys = list(keys)
-    r = ranked_value_counts(df, keys, value)
-    r1 = F.floor((F.col("_n") - 1) / 2)
-    r2 = F.floor(F.col("_n") / 2)
-
-    def covers(rank):
-        return (F.col("_lo") <= rank) & (rank < F.col("_hi"))
-
-    picked = r.where(covers(r1) | covers(r2)).groupBy(*keys).agg(
-        F.max(F.when(covers(r1), F.col(value))).alias("_v1"),
-        F.max(F.when(covers(r2), F.col(value))).alias("_v2"),
+    binned = df.where(F.col(value).isNotNull()).select(*keys, value, _bin(value).alias("_bin"))
+    bins = binned.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_c"))
+    bins = bins.withColumns({"_n": F.sum("_c").over(Window.partitionBy(*keys)), "_before": F.lit(0)})
+    middle = _middle(bins, keys, "_bin").select(*keys, "_bin", "_before", "_n")
+    counts = binned.groupBy(*keys, "_bin", value).agg(F.count(F.lit(1)).alias("_c"))
+    held = counts.alias("_l").join(middle.hint("shuffle_hash").alias("_r"), _same_keys([*keys, "_bin"]))
+    ranked = _middle(held.select("_l.*", "_r._before", "_r._n"), [*keys, "_bin"], value)
+    picked = ranked.groupBy(*keys).agg(
+        F.max(F.when(F.col("_first"), F.col(value))).alias("_v1"),
+        F.max(F.when(F.col("_second"), F.col(value))).alias("_v2"),
         F.max("_n").alias(count_out),
     )
+    between = F.col("_v1") + (F.col("_v2") - F.col("_v1")) * F.lit(0.5)
     return picked.select(
         *keys,
-        (F.col("_v1") + (F.col("_v2") - F.col("_v1")) * F.lit(0.5)).alias(out),
+        F.when(F.col("_v1") == F.col("_v2"), F.col("_v1")).otherwise(between).alias(out),
         F.col(count_out).cast("bigint"),
     )
 
@@ -124,9 +86,7 @@ def median_position(
     """Exact median latitude and longitude, each taken separately, per key.
 
     The input is expected to hold complete observations;
-    ``observation_count`` counts its rows per key. Values are ranked across
-    partitions by :func:`exact_median`, whatever a key's size, so no task
-    holds all values of a station.
+    ``observation_count`` counts its rows per key.
     """
     keys = list(keys)
     stacked = obs.select(

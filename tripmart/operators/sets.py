@@ -38,10 +38,13 @@ def stack_endpoints(
 
 
 def add_sentinel_member(dim: DataFrame, row: tuple = SENTINEL_STATION) -> DataFrame:
-    """Append the sentinel row, even when a real row already has its key."""
-    spark = dim.sparkSession
-    sentinel = spark.createDataFrame([row], schemas.DIM_STATION)
-    return dim.select(*schemas.DIM_STATION.fieldNames()).unionByName(sentinel)
+    """Append the sentinel row, even when a real row already has its key.
+
+    ``dim`` has the columns of the station dimension, or some of them.
+    """
+    sentinel = dim.sparkSession.createDataFrame([row], schemas.DIM_STATION)
+    columns = [c for c in schemas.DIM_STATION.fieldNames() if c in dim.columns]
+    return dim.select(*columns).unionByName(sentinel.select(*columns))
 
 
 def collect_violations(labelled: Iterable[DataFrame]) -> DataFrame:

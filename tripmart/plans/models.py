@@ -61,6 +61,12 @@ def dim_station(obs: DataFrame) -> DataFrame:
     return sets.add_sentinel_member(station_aggregates(obs))
 
 
+def station_labels(obs: DataFrame) -> DataFrame:
+    """Name and group of every member of the station dimension, without positions, which take much longer to find."""
+    names = cleaning.classify_prefix(aggregates.modal_name(cleaning.drop_incomplete(obs)), "station_id")
+    return sets.add_sentinel_member(names.select("station_id", "station_name", "station_group"))
+
+
 def fct_trips(stg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per staged trip with keys, minutes, calendar and flags.
 
@@ -99,14 +105,16 @@ def dim_date(fct: DataFrame) -> DataFrame:
 
 
 def agg_daily_station(
-    fct: DataFrame, dim_station_df: DataFrame, dim_rows: int | None = None
+    fct: DataFrame, stations: DataFrame, dim_rows: int | None = None
 ) -> DataFrame:
     """Departures, arrivals, net flow, mean valid minutes and mix per station-day.
 
+    ``stations`` is the station dimension, or its labels alone (:func:`station_labels`).
+
     Arrivals count on the trip's start date, so net flow sums to zero per day.
     """
     flows = aggregates.daily_station_flows(fct)
-    return joins.enrich_station(flows, dim_station_df, dim_rows)
+    return joins.enrich_station(flows, stations, dim_rows)
 
 
 def build_models(landed: DataFrame) -> dict[str, DataFrame]:
@@ -121,5 +129,5 @@ def build_models(landed: DataFrame) -> dict[str, DataFrame]:
         "fct_trips": fct,
         "dim_station": dim_s,
         "dim_date": dim_date(fct),
-        "agg_daily_station": agg_daily_station(fct, dim_s),
+        "agg_daily_station": agg_daily_station(fct, station_labels(obs)),
     }

@@ -47,14 +47,25 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
     )
 
 
+#: Up to so many missing keys, their rows are found by a filter; beyond, by a join.
+_KEYS_IN_FILTER = 1000
+
+
 def check_relationships(
     child: DataFrame, col: str, parent: DataFrame, key: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Child rows whose non-null ``col`` has no equal ``key`` in the parent."""
-    keys = parent.select(F.col(key).alias("_parent_key")).distinct()
-    rows = child.where(F.col(col).isNotNull())
-    missing = rows.join(keys, rows[col] == keys["_parent_key"], "left_anti")
-    return missing.select(*keep, F.col(col).alias("station_key"))
+    """Child rows whose non-null ``col`` has no equal ``key`` in the parent.
+
+    The distinct keys are compared first, which runs at once. Only rows with a missing key are then looked
+    for, so the many rows of a hub are never shuffled to be compared.
+    """
+    missing = joins.missing_keys(child, parent, col, key, "_missing")
+    first = [r["_missing"] for r in missing.limit(_KEYS_IN_FILTER + 1).collect()]
+    if len(first) <= _KEYS_IN_FILTER:
+        rows = child.where(F.col(col).isin(first))
+    else:
+        rows = child.join(missing, child[col] == missing["_missing"], "left_semi")
+    return rows.select(*keep, F.col(col).alias("station_key"))
 
 
 def check_unique_combination(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -389,32 +400,37 @@ SUITE_ORDER = (
 )
 
 
+def _as_rows(counts: DataFrame, tests: Sequence[tuple[str, Column, Column]]) -> DataFrame:
+    """(t, rows, values) for each test, from the one row that holds all their counts."""
+    rows = [F.struct(F.lit(t).alias("t"), rows.cast("bigint").alias("rows"), values.cast("bigint").alias("values")) for t, rows, values in tests]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def _violations(df: DataFrame, tests: Sequence[tuple[str, Column, Column | None]]) -> DataFrame:
-    """(t, rows, values) for every test some row violates, in one scan.
+    """(t, rows, values) for every test: rows that violate it and, if it names a value, their different values.
 
-    Each row emits one small entry per test it violates (the test name and
-    the offending value, if any); only violations are shuffled, and they are
-    counted per value and then per test.
+    One scan counts all tests. Rows are grouped by the offending values, which nearly all
+    lack, so the groups are few and are merged map-side.
     """
-    entries = F.array(
-        *[
-            F.when(
-                F.coalesce(cond, F.lit(False)),
-                F.struct(
-                    F.lit(name).alias("t"),
-                    (value.cast("string") if value is not None else F.lit(None).cast("string")).alias("v"),
-                ),
-            )
-            for name, cond, value in tests
-        ]
-    )
-    found = df.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
-    per_value = found.groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v")).agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    return per_value.groupBy("t").agg(
-        F.sum("c").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("values")
-    )
+    fails = [F.coalesce(cond, F.lit(False)) for _, cond, _ in tests]
+    valued = [i for i, (_, _, value) in enumerate(tests) if value is not None]
+    groups = df.groupBy(*[F.when(fails[i], tests[i][2].cast("string")).alias(f"_v{i}") for i in valued])
+    counts = groups.agg(*[F.count_if(c).alias(f"_c{i}") for i, c in enumerate(fails)])
+    totals = [F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(tests))]
+    totals = counts.agg(*totals, *[F.count_distinct(f"_v{i}").alias(f"_v{i}") for i in valued])
+    return _as_rows(totals, [(t, F.col(f"_c{i}"), F.col(f"_v{i}") if i in valued else F.lit(None)) for i, (t, _, _) in enumerate(tests)])
+
+
+def _repeated_rides(relations: dict[str, DataFrame]) -> DataFrame:
+    """(t, rows, values) for the uniqueness of ride IDs in several relations, through one shuffle of the IDs."""
+    names = list(relations)
+    held = [
+        df.where(F.col("ride_id").isNotNull()).select("ride_id", *[F.lit(int(n == name)).alias(n) for n in names])
+        for name, df in relations.items()
+    ]
+    counts = sets.collect_violations(held).groupBy("ride_id").agg(*[F.sum(n).alias(n) for n in names])
+    repeated = counts.agg(*[F.count_if(F.col(n) > 1).alias(n) for n in names])
+    return _as_rows(repeated, [(f"unique:{n}:ride_id", F.col(n), F.lit(None)) for n in names])
 
 
 def _not_null(model: str, cols: Sequence[str], scope: Column | None = None):
@@ -453,8 +469,8 @@ def run_checks(
     """One row per test of the 39: test_name, failures, passed.
 
     Row-level tests of each relation (not-null, accepted values, flag rules,
-    relationships and the row count) share one scan of it; uniqueness tests
-    group on their key; the calendar checks work on distinct dates. The
+    relationships and the row count) share one scan and one aggregate of it; the ride IDs
+    of all relations are shuffled once; the calendar checks work on distinct dates. The
     station keys of the fact meet the dimension's keys through joins that
     broadcast the dimension when its row count is known to be small. All
     counts come back in one job as at most one row per test, and the result
@@ -525,10 +541,8 @@ def run_checks(
     counted = [
         coverage.select(F.lit("check_date_coverage").alias("t"), "rows", F.lit(None).cast("bigint").alias("values"))
     ]
+    counted.append(_repeated_rides({"landing": landed, "stg_trips": stg, "fct_trips": fct}))
     for name, df, cols, skip in (
-        ("unique:landing:ride_id", landed, ["ride_id"], True),
-        ("unique:stg_trips:ride_id", stg, ["ride_id"], True),
-        ("unique:fct_trips:ride_id", fct, ["ride_id"], True),
         ("unique:dim_station:station_id", dim_station, ["station_id"], True),
         ("unique:dim_date:date_day", dim_date, ["date_day"], True),
         ("unique_combination:agg_daily_station:station_key+trip_date", agg, ["station_key", "trip_date"], False),

@@ -47,8 +47,12 @@ def _dim_station(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.dim_station(_obs(spark, source_dir))
 
 
+def _labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.station_labels(_obs(spark, source_dir))
+
+
 def _agg(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.agg_daily_station(_fct(spark, source_dir), _dim_station(spark, source_dir))
+    return models.agg_daily_station(_fct(spark, source_dir), _labels(spark, source_dir))
 
 
 # Models --------------------------------------------------------------------
@@ -268,7 +272,7 @@ def net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enrich_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zero-filled station-day flows labelled from the station dimension."""
-    return joins.enrich_station(_net_flow(spark, source_dir), _dim_station(spark, source_dir))
+    return joins.enrich_station(_net_flow(spark, source_dir), _labels(spark, source_dir))
 
 
 def missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,7 +429,7 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose end station key is not in dim_station."""
     return quality.check_relationships(
-        _fct(spark, source_dir), "end_station_key", _dim_station(spark, source_dir), "station_id", keep=("ride_id",)
+        _fct(spark, source_dir), "end_station_key", _labels(spark, source_dir), "station_id", keep=("ride_id",)
     )
 
 
@@ -531,7 +535,7 @@ def source_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_month_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly per-station departures, arrivals, net flow and weekend share."""
     fct = _fct(spark, source_dir)
-    agg = models.agg_daily_station(fct, _dim_station(spark, source_dir))
+    agg = models.agg_daily_station(fct, _labels(spark, source_dir))
     return analytics.station_month_flow(agg, models.dim_date(fct))
 
 

@@ -177,5 +177,5 @@ def current_flows(spark: SparkSession, changes_root: str, snapshots_root: str |
 
 def daily_station_table(flows: DataFrame, landed: DataFrame) -> DataFrame:
     """Daily flows labelled from a station dimension built over ``landed``."""
-    dim = models.dim_station(models.int_station_observations(models.stg_trips(landed)))
+    dim = models.station_labels(models.int_station_observations(models.stg_trips(landed)))
     return joins.enrich_station(flows, dim)
