@@ -17,13 +17,22 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-# Signs such as a superscript two or a Roman numeral, which regular expressions take for letters.
-_NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 _REMEMBERED_TOKENS = 300_000
 _TOKENS_AT_ONCE = 50_000
 
 
+def _letters_only(token: str) -> list[str]:
+    """Runs of letters in a token, in lower case.
+
+    The expression also takes a superscript two or a Roman numeral for letters; words with such signs are cut there.
+    """
+    words = _WORDS.findall(token.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for word in words for c in f"{word} ").split()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log frequencies by language of words and of word parts; a row of ``logs`` for each."""
@@ -106,7 +115,7 @@ class Scorer:
         first = len(self._places)
         rows = self._rows[first : first + len(tokens)]
         for i, token in enumerate(tokens):
-            words = _WORDS.findall(token.lower())
+            words = _letters_only(token)
             rows[i, -1] = len(words)
             for word in words:
                 parts = self._parts(word)
