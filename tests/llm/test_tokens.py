@@ -48,13 +48,33 @@ def test_ids_and_texts_equal_the_library(library):
             assert back.decode(ids[a:b].tolist()) == library.decode(ids[a:b].tolist()), repr(text)
 
 
-@pytest.mark.parametrize("chunk", [7, 40, 1 << 16])
-def test_counts_equal_the_library(chunk):
-    tokenizer = Tokenizer.from_file(f"{folder()}/word_bpe_49k.json")
-    words = token_counts.WordTokens(tokenizer)
-    for text in odd_texts():
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("chunk", [7, 40, 300, 1 << 16])
+def test_counts_equal_the_library(name, chunk):
+    tokenizer = Tokenizer.from_file(f"{folder()}/{name}")
+    count = token_counts.TokenCounter(Tokenizer.from_file(f"{folder()}/{name}"), chunk, overlap_chars=8)
+    texts = odd_texts()
+    joined = ["".join(texts[i : i + 30]) for i in range(0, 300, 30)]
+    marks = ["x" + "\u0301\u0323" * 40 + " y", "12345678901234567890 " * 20, "\u0130I\u0307" * 90, "中文，字" * 200]
+    for text in texts + joined + marks:
         want = len(tokenizer.encode(text, add_special_tokens=False))
-        assert token_counts.count_tokens(text, words, chunk, overlap_chars=2) == want, repr(text)
+        assert count(text) == want, repr(text)
+
+
+def test_chunks_are_spliced_not_encoded_whole(monkeypatch):
+    sizes = []
+
+    class Watched(token_counts._Chunk):
+        def __init__(self, tokenizer, text, begin, stop):
+            super().__init__(tokenizer, text, begin, stop)
+            sizes.append(self.stop - begin)
+
+    monkeypatch.setattr(token_counts, "_Chunk", Watched)
+    tokenizer = Tokenizer.from_file(f"{folder()}/byte_bpe_50k.json")
+    text = "Some words, and then 1234 more of them.\n" * 1000
+    want = len(tokenizer.encode(text, add_special_tokens=False))
+    assert token_counts.TokenCounter(tokenizer, 2000, overlap_chars=100)(text) == want
+    assert len(sizes) > 15 and max(sizes) < 2500
 
 
 def test_columns(spark, library):
