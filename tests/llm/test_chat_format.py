@@ -1,9 +1,14 @@
 """Formatted conversations read back to what went in. All turns here are made up for the test."""
 
 import hashlib
+import os
 import random
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
 from tripmart.llm import chat_format
 
 
@@ -63,6 +68,24 @@ def test_windows_keep_to_the_budget(spark):
     assert [w.repeated for w in sorted(windows, key=lambda w: w.window)] == [0] + [3] * (len(windows) - 1)
 
 
+@pytest.mark.parametrize("exact", [False, True])
+def test_no_script_or_word_breaks_the_budget(spark, exact):
+    tokenizer = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    size = lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+    rng = random.Random(8)
+    texts = ["\u4f60\u597d\u4e16\u754c" * 20, "internationally" * 40, "\U0001f600" * 30, "yes", "a b " * 9, "\u4e2d" * 130]
+    rows = [(c, t, "system" if t == 0 else "user", "Be brief." if t == 0 else rng.choice(texts)) for c in range(6) for t in range(40)]
+    rows = [(*row, size(row[3])) for row in rows] + [(9, 0, "system", "s", 1), (9, 1, "user", "\u4e2d" * 900, size("\u4e2d" * 900))]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, n long")
+    windows = chat_format.format_windows(frame, budget=420, history_tokens=60, tokens=F.col("n") if exact else None).collect()
+    for w in windows:
+        turns = [block.split("\n", 1)[1].removesuffix("<|im_end|>\n") for block in w.text.split("<|im_start|>")[1:]]
+        assert len(turns) > w.repeated
+        assert sum(map(size, turns)) <= 420 or (w.conv_id == 9 and len(turns) == 2)
+    assert [w.window for w in windows if w.conv_id == 9] == [0]
+    assert sum(w.text.count("<|im_start|>") - w.repeated for w in windows) == len(rows)
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat_format.conversation_digests(frame).collect() == []

@@ -34,12 +34,21 @@ def _escape_role(role: Column) -> Column:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """Words and single marks in a text, a stand-in for a tokenizer's count."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")), F.lit(0))
+    """A stand-in for a tokenizer's count that seldom falls short of it.
+
+    Three letters a-z make a token, any other ASCII character is one, and the rest counts as many as it has
+    bytes, which no byte-level tokenizer exceeds.
+    """
+    more_bytes = F.octet_length(text) - F.length(text)
+    return F.coalesce(F.regexp_count(text, F.lit(r"[A-Za-z]{1,3}|[^\sA-Za-z]")) + more_bytes, F.lit(0))
 
 
 def format_windows(
-    conversations: DataFrame, budget: int = 2048, history_turns: int = 2, history_tokens: int = 256
+    conversations: DataFrame,
+    budget: int = 2048,
+    history_turns: int = 2,
+    history_tokens: int = 256,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """``conv_id, window, text, repeated, loss`` for each window of each conversation.
 
@@ -47,29 +56,38 @@ def format_windows(
     ``loss`` lists the ``start`` and ``length`` in characters of new assistant texts.
     Prefix sums of the turns' tokens deal new turns to windows: half of what the
     system turn and history leave of ``budget`` is a window's share, and it takes
-    each turn that begins within its share. So a window keeps to the budget unless a
-    single turn is longer than a share; turns are never cut.
+    each turn that begins within its share. A turn longer than a share has a window of its own, with
+    history only if that fits. Turns are never cut, so a window exceeds the budget only
+    where the system turn and a single other turn do.
+
+    ``tokens`` counts the tokens of a turn's text, for windows that fit a certain
+    tokenizer exactly; :func:`estimated_tokens` is used without it. The template's marks are not counted.
 
     Turns go by ``turn``, then role and text; rows that repeat a turn all count.
     A null role or text is empty. Other columns are ignored.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    turns = conversations.select("conv_id", "turn", "role", "text", estimated_tokens(F.col("text")).alias("tokens"))
+    counted = estimated_tokens(F.col("text")) if tokens is None else F.coalesce(tokens, F.lit(0))
+    turns = conversations.select("conv_id", "turn", "role", "text", counted.alias("tokens"))
     turns = turns.withColumn("place", F.row_number().over(order))
     system = (F.col("place") == 1) & F.col("role").eqNullSafe("system")
     turns = turns.withColumn("system", F.first(F.when(system, F.col("tokens")).otherwise(0)).over(order))
     turns = turns.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0)) - F.when(system, 0).otherwise(F.col("system")))
     share = F.greatest(F.floor((budget - history_tokens - F.col("system")) / 2), F.lit(1))
-    turns = turns.withColumn("window", F.floor(F.col("before") / share))
+    turns = turns.withColumns({"slot": F.floor(F.col("before") / share), "long": ~system & (F.col("tokens") > share)})
+    last = lambda column: F.lag(column).over(order)
+    first_turn = (F.col("place") == 1) | last(system)
+    begins = ~first_turn & ((F.col("slot") > last("slot")) | F.col("long") | last("long"))
+    turns = turns.withColumn("begins", begins).withColumn("window", F.count_if("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
     # A turn is history where one of the next turns opens a later window.
     opens = []
     for ahead in range(1, history_turns + 1):
-        window = F.lead("window", ahead).over(order)
-        last = F.lead("window", ahead - 1).over(order) if ahead > 1 else F.col("window")
-        near = F.lead("before", ahead).over(order) - F.col("before") <= history_tokens
-        opens.append(F.when(~system & (window > last) & near, window))
+        then = lambda column: F.lead(column, ahead).over(order)
+        repeated = then("before") - F.col("before")
+        fits = (repeated <= history_tokens) & (repeated + then("tokens") + F.col("system") <= budget)
+        opens.append(F.when(~system & then("begins") & fits, then("window")))
     turns = turns.withColumn("opens", F.array_compact(F.array(*opens)))
     final = F.max("window").over(Window.partitionBy("conv_id"))
     turns = turns.withColumn("opens", F.when(system & (final > 0), F.sequence(F.lit(1).cast("long"), final)).otherwise(F.col("opens")))
