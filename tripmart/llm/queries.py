@@ -98,11 +98,11 @@ def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
         one = lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))
         return F.array_join(F.transform(spans, one), ",")
 
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     base = F.filter("spans", lambda s: s["kind"] < 4)
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(private_data.KINDS[:4])
-    ]
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(private_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
