@@ -1,5 +1,7 @@
 """Toxicity on the corpus's own held-out labels, and words disguised for the test."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from tripmart.llm import toxicity
@@ -31,3 +33,27 @@ def test_no_labels(spark):
     rows = spark.createDataFrame([(1, None, None)], "doc_id long, text string, toxic int")
     model = toxicity.fit(rows, rows)
     assert rows.select(toxicity.toxicity_column(F.col("text"), model)).first()[0] == 0
+
+
+def test_every_label_teaches(spark):
+    """Rare words, made up for the test, each in as few toxic documents as suffice."""
+    name = F.translate(F.lpad((F.col("id") % 1000).cast("string"), 3, "0"), "0123456789", "abcdefghkm")
+    toxic = F.col("id") < 4000
+    text = F.when(toxic, F.concat(F.lit("you qu"), name)).otherwise("you there")
+    rows = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"), toxic.cast("int").alias("toxic"))
+    model = toxicity.fit(rows.drop("toxic"), rows, least_chance=0.6)
+    assert len(model.words) == 1000
+    assert model.base == 4000 / 60_000
+    # Each of the words begins with q.
+    assert abs(model.letters["^^^q"] - 1000 * 10 * math.log1p(4)) < 1
+
+
+def test_letters_of_large_scripts(spark):
+    """Insults and harmless words made up for the test, spaced out."""
+    texts = [(i, "傻瓜 你好", 1) for i in range(8)] + [(i, "你好 世界", 0) for i in range(8, 40)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.fit(rows.drop("toxic"), rows)
+    assert set(model.words) == {"傻瓜"}
+    assert not any("世" in run for run in model.letters)
+    score = toxicity.Scorer(model)
+    assert score("傻 瓜 你 好") > 0.5 > score("你 好 世 界")

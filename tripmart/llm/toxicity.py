@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 #: Letters that a sign can stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il"}
 _HISTORY = 3
+# From here on scripts have thousands of letters. Those in no word that is sought count as one, so that
+# the runs to remember stay few.
+_LARGE_SCRIPTS, _OTHER = "\u2e80", "\u3013"
 _BEAM = 64
 _WORDS = re.compile(r"[^\W\d_]+")
 # A token of letters, digits and signs that has a look-alike and a letter.
@@ -44,46 +48,60 @@ class ToxicityModel:
     base: float
 
 
-def _letter_counts(words: dict[str, float]) -> dict[str, float]:
-    """Weights of letter runs up to four long, word ends included."""
+def _large_letters(words: Iterable[str]) -> list[str]:
+    """Letters of large scripts in ``words``."""
+    return sorted({letter for word in words for letter in word if letter >= _LARGE_SCRIPTS})
+
+
+def _letter_counts(words: DataFrame, large: list[str]) -> dict[str, float]:
+    """Weights of letter runs up to four long, word ends included, over ``words(word, weight)``.
+
+    Runs of four are added up first; they hold all shorter ones. ``large`` names the letters of large scripts that count as themselves.
+    """
+    counted = lambda letter: F.when((letter < _LARGE_SCRIPTS) | letter.isin(large), letter).otherwise(F.lit(_OTHER))
+    letters = F.transform(F.split("word", ""), counted)
+    text = F.concat(F.lit("^" * _HISTORY), F.array_join(letters, ""), F.lit("$"))
+    runs = words.select("weight", F.length("word").alias("size"), text.alias("text")).select(
+        "weight", F.explode(F.transform(F.sequence(F.lit(1), F.col("size") + 1), lambda i: F.substring("text", i, _HISTORY + 1))).alias("run")
+    )
+    # Whole thousandths add up to the same sum in any order.
+    sums = runs.groupBy("run").agg(F.sum(F.round(F.col("weight") * 1000).cast("long")).alias("weight"))
     counts: Counter[str] = Counter()
-    for word, weight in words.items():
-        text = "^" * _HISTORY + word + "$"
-        for end in range(_HISTORY, len(text)):
-            for start in range(end - _HISTORY, end + 1):
-                counts[text[start : end + 1]] += weight
-                counts[text[start:end] + "\0"] += weight
-    return dict(counts)
-
-
-def fit(
-    docs: DataFrame, labels: DataFrame, documents: int = 40_000, words: int = 50_000, least_documents: int = 4, least_chance: float = 0.7
-) -> ToxicityModel:
-    """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
-
-    About ``documents`` labels, chosen by a hash of doc_id, are used; so few travel to the texts, not the texts to them. The ``words`` most telling words of
-    those in ``least_documents`` toxic documents or more, which make a document toxic with a chance
-    over ``least_chance``, are kept, and as many frequent ones teach the letters. Learnt from two thirds of
+    for run, weight in sums.toLocalIterator():
+        for start in range(_HISTORY + 1):
+            counts[run[start:]] += weight
+            counts[run[start:-1] + "\0"] += weight
+    return {run: weight / 1000 for run, weight in counts.items()}
+
+
+def fit(docs: DataFrame, labels: DataFrame, least_documents: int = 4, least_chance: float = 0.7) -> ToxicityModel:
+    """Learn from all of ``docs(doc_id, text)`` that have a label in ``labels(doc_id, toxic)``.
+
+    Words in ``least_documents`` toxic documents or more, which make a document toxic with a chance
+    over ``least_chance``, are sought, and every word teaches the letters. Only a text's distinct words travel to its label.
+    Learnt from two thirds of
     such labels and judged on the rest, 0.7 was the highest chance that still found over 95 of 100 toxic documents.
     """
-    labels = labels.where("toxic is not null").select("doc_id", "toxic")
-    share = min(1.0, documents / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    chosen = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    base = chosen.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    unit = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)))
-    counts = chosen.select((F.col("toxic") == 1).cast("int").alias("toxic"), unit.alias("word")).groupBy("word")
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), 0))
+    # The empty word stands in every document, and so counts them.
+    units = docs.select("doc_id", F.array_join(F.array_append(words, F.lit("")), " ").alias("words"))
+    labels = labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"))
+    # Labels grow with the texts, so they are never sent whole to every executor.
+    labelled = units.join(labels.hint("shuffle_hash"), "doc_id")
+    counts = labelled.select("toxic", F.explode(F.split("words", " ")).alias("word")).groupBy("word")
     counts = counts.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).persist()
     try:
+        every = counts.where("word = ''").first()
+        base = every.t / every.n if every else 0.0
         chance = (F.col("t") + 2 * base) / (F.col("n") + 2)
-        telling = counts.where((F.col("t") >= least_documents) & (chance > least_chance)).select("word", chance.alias("p"), "n")
-        telling = telling.orderBy(F.desc("p"), "word").limit(words).collect()
-        frequent = counts.orderBy(F.desc("n"), "word").limit(words).collect()
+        judged = counts.where("word != ''").select("word", "n", chance.alias("p"), ((F.col("t") >= least_documents) & (chance > least_chance)).alias("telling"))
+        telling = {r.word: r.p for r in judged.where("telling").select("word", "p").collect()}
+        # Words count by how many documents hold them, dampened; those sought count most.
+        weight = F.log1p("n") * F.when(F.col("telling"), 10).otherwise(1)
+        letters = _letter_counts(judged.select("word", weight.alias("weight")), _large_letters(telling))
     finally:
         counts.unpersist()
-    # Words count by how many documents hold them, dampened; those sought count most.
-    weights = {r.word: math.log1p(r.n) for r in frequent} | {r.word: 10 * math.log1p(r.n) for r in telling}
-    return ToxicityModel({r.word: r.p for r in telling}, _letter_counts(weights), base)
+    return ToxicityModel(telling, letters, base)
 
 
 class Scorer:
@@ -91,6 +109,7 @@ class Scorer:
 
     def __init__(self, model: ToxicityModel):
         self._model = model
+        self._large = set(_large_letters(model.words))
         self._cost = lru_cache(200_000)(self._letter_cost)
         self._remembered = lru_cache(100_000)(self._restore)
 
@@ -98,6 +117,10 @@ class Scorer:
         """The likeliest words behind a token. Those of short tokens are remembered."""
         return self._remembered(token) if len(token) <= _REMEMBERED_LENGTH else self._restore(token)
 
+    def _letter(self, letter: str) -> str:
+        """What a letter counts as in runs."""
+        return letter if letter < _LARGE_SCRIPTS or letter in self._large else _OTHER
+
     def _letter_cost(self, history: str, letter: str) -> float:
         """Log probability of a letter, mixed from long to short histories."""
         chance, letters = 1e-4, self._model.letters
@@ -126,7 +149,8 @@ class Scorer:
             ahead: dict[str, tuple[float, tuple | None]] = {}
             for history, (score, path) in states.items():
                 for letter in LOOK_ALIKES.get(sign, sign):
-                    key, found = (history + letter)[-_HISTORY:], score + self._cost(history, letter)
+                    counted = self._letter(letter)
+                    key, found = (history + counted)[-_HISTORY:], score + self._cost(history, counted)
                     if key not in ahead or found > ahead[key][0]:
                         ahead[key] = found, (path, letter)
                 if sign == before and history != start and (history not in ahead or score > ahead[history][0]):
