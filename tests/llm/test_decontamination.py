@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from tripmart.llm.decontamination import drop_contaminated, find_contamination
+from tripmart.llm.decontamination import _fingerprints, drop_contaminated, find_contamination
 
 
 def shingles(words):
@@ -62,3 +62,14 @@ def test_documents_without_an_id(spark):
     bench = spark.createDataFrame([(7, item)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_contamination(docs, bench).collect()} == {(None, 7), (1, 7)}
     assert [r.text for r in drop_contaminated(docs, bench).collect()] == ["nothing of the kind is in this text"]
+
+
+def test_fingerprints_have_small_plans(spark):
+    rng = random.Random(3)
+    hashes = {key: [rng.getrandbits(64) - (1 << 63) for _ in range(key)] for key in range(1, 9)}
+    rows = spark.createDataFrame([(key, h) for key, hs in hashes.items() for h in hs], "key int, h long")
+    found = _fingerprints(rows, "key")
+    for key, fp, length in found.collect():
+        assert length == key
+        assert fp % (1 << 64) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes[key]) > key)
+    assert len(found._jdf.queryExecution().optimizedPlan().toString()) < 2000

@@ -33,14 +33,15 @@ def _shingles(frame: DataFrame, words: str, *keep: str) -> DataFrame:
     )
 
 
-def _fingerprints(shingles: DataFrame, key: str) -> DataFrame:
-    """``key, fp``: bit by bit what most of a text's shingles have."""
-    ones = [F.sum(F.shiftright("h", b).bitwiseAND(F.lit(1))).alias(f"b{b}") for b in range(64)]
-    bits = [F.when(F.col(f"b{b}") * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long")) for b in range(64)]
-    fp = bits[0]
-    for bit in bits[1:]:
-        fp = fp.bitwiseOR(bit)
-    return shingles.groupBy(key).agg(F.count("*").alias("n"), *ones).select(key, fp.alias("fp"))
+def _fingerprints(shingles: DataFrame, *key: str) -> DataFrame:
+    """``key, fp, length``: bit by bit what most of a text's shingles have, and their number."""
+    # One expression for all bits: a column for each would make plans that take much of the driver's memory.
+    def add_bit(fp: Column, bit: Column) -> Column:
+        ones = F.size(F.filter("hashes", lambda h: F.getbit(h, bit) == 1))
+        return F.when(ones * 2 > F.size("hashes"), fp.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).otherwise(fp)
+
+    fp = F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add_bit)
+    return shingles.groupBy(*key).agg(F.collect_list("h").alias("hashes")).select(*key, fp.alias("fp"), F.size("hashes").alias("length"))
 
 
 def _blocks(fp: Column) -> Column:
@@ -88,21 +89,18 @@ def _held_items(docs: DataFrame, items: DataFrame, similarity: float) -> DataFra
     distinct = windows.dropDuplicates(["window"])
     shingles = stored(_shingles(distinct, "words", "window", "size"), "window-shingles")
 
-    index = _fingerprints(item_shingles, "item_id").join(items.select("item_id", "size"), "item_id")
+    index = _fingerprints(item_shingles, "item_id", "size")
     index = index.select("item_id", "size", F.col("fp").alias("item_fp"), F.explode(_blocks(F.col("fp"))).alias("block"))
-    probes = _fingerprints(shingles, "window").join(distinct.select("window", "size"), "window")
-    probes = probes.select("window", "size", "fp", F.explode(_blocks(F.col("fp"))).alias("block"))
+    probes = _fingerprints(shingles, "window", "size")
+    probes = probes.select("window", "size", "length", "fp", F.explode(_blocks(F.col("fp"))).alias("block"))
     near = probes.join(index, ["size", "block"]).where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS)
-    near = near.select("window", "item_id").distinct()
+    near = near.select("window", "item_id", "length", (F.col("size") - SHINGLE_WORDS + 1).alias("item_length")).distinct()
 
     weights = shingles.groupBy("window", "h").agg(F.count("*").alias("n"))
     item_weights = item_shingles.groupBy("item_id", "h").agg(F.count("*").alias("item_n"))
-    shared = (
-        near.join(weights, "window").join(item_weights, ["item_id", "h"]).groupBy("window", "item_id").agg(F.sum(F.least("n", "item_n")).alias("shared"))
-    )
-    length = F.size("words") - SHINGLE_WORDS + 1
-    found = shared.join(distinct.select("window", length.alias("n")), "window").join(items.select("item_id", length.alias("item_n")), "item_id")
-    found = found.withColumn("similarity", F.col("shared") / (F.col("n") + F.col("item_n") - F.col("shared")))
+    found = near.join(weights, "window").join(item_weights, ["item_id", "h"]).groupBy("window", "item_id", "length", "item_length")
+    found = found.agg(F.sum(F.least("n", "item_n")).alias("shared"))
+    found = found.withColumn("similarity", F.col("shared") / (F.col("length") + F.col("item_length") - F.col("shared")))
     found = found.where(F.col("similarity") >= similarity).select("window", "item_id", "similarity")
     return windows.select("key", "doc_id", "window").join(found, "window").select("key", "doc_id", "item_id", "similarity")
 
