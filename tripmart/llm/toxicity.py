@@ -79,8 +79,7 @@ def fit(docs: DataFrame, labels: DataFrame, least_documents: int = 4, least_chan
 
     Words in ``least_documents`` toxic documents or more, which make a document toxic with a chance
     over ``least_chance``, are sought, and every word teaches the letters. Only a text's distinct words travel to its label.
-    Learnt from two thirds of
-    such labels and judged on the rest, 0.7 was the highest chance that still found over 95 of 100 toxic documents.
+    Learnt from two thirds of such labels and judged on the rest, 0.7 was the highest chance that still found over 95 of 100 toxic documents.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), 0))
     # The empty word stands in every document, and so counts them.
